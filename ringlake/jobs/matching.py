@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from ringlake.operators.frames import stack
 from ringlake.operators.joins import skew_join
+from ringlake.plans.billing import PAYMENT_TERM_DAYS
 from ringlake.plans.feeds import INVOICES, PAYMENTS
 from ringlake.sources.extracts import stream_extract
 from ringlake.streaming.runs import catch_up
 from ringlake.tables.lake import writing_to
 from ringlake.tables.table import Batch, Table
 
-PAYMENT_TERM_DAYS = 30
-
 _INVOICE = ("invoice_id", "customer_id", "invoice_date", "invoice_amount")
 _PAYMENT = ("invoice_id", "payment_id", "payment_time", "payment_amount")
 
