@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DoubleType, StringType, StructField, Str
 RESCUED = "_rescued_data"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAILED = "_failed"
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_STRING_BODY}":)|("){_STRING_BODY}(")'
@@ -62,26 +63,29 @@ def parse_records(
     field null. With `rescue`, `_rescued_data` keeps what did not fit: the mistyped and undeclared
     members as a JSON object, or the whole text if it was no object.
     """
-    text, record = F.col(column), F.col("_record")
-    as_sent = StructType([_as_sent(field) for field in schema]).add("_failed", StringType())
-    options = _STRICT | {"columnNameOfCorruptRecord": "_failed"}
-    parsed = evaluate_once(lines, "_record", F.from_json(text, as_sent, options)).withColumn(
-        "_malformed",
-        record.isNull() | (record["_failed"].isNotNull() & object_members(text).isNull()),
-    )
-    fields = [
-        F.when(~F.col("_malformed"), _typed(record[field.name], field.dataType)).alias(
-            field.name, metadata=field.metadata
-        )
-        for field in schema
-    ]
-    typed = parsed.select("*", *fields)
-    rescued = [_rescued_members(text, record, schema).alias(RESCUED)] if rescue else []
+    text, record, sent = F.col(column), F.col("_record"), F.col("_sent")
+    flagged = StructType([*schema, StructField(_FAILED, StringType())])
+    parsed = F.from_json(text, flagged, _STRICT | {"columnNameOfCorruptRecord": _FAILED})
+    fits = record.isNotNull() & record[_FAILED].isNull()
+
+    # Only the few objects that do not fit are read again, to judge each member on its own.
+    as_sent = F.from_json(text, StructType([_as_sent(field) for field in schema]), _STRICT)
+    misfit = F.when(~fits & object_members(text).isNotNull(), as_sent)
+    rows = evaluate_once(evaluate_once(lines, "_record", parsed), "_sent", misfit)
+
+    def value(field: StructField) -> Column:
+        judged = _typed(sent[field.name], field.dataType)
+        chosen = F.when(fits, record[field.name]).otherwise(judged)
+        return chosen.alias(field.name, metadata=field.metadata)
+
+    leftovers = F.when(fits | sent.isNotNull(), _rescued_members(text, sent, schema))
+    rescued = [leftovers.otherwise(text).alias(RESCUED)] if rescue else []
+    typed = rows.select("*", *map(value, schema))
     return typed.select(*schema.names, *rescued, *lines.drop(column).columns)
 
 
 def _as_sent(field: StructField) -> StructField:
-    """Numbers are first read as variants, which remember the JSON type that was sent."""
+    """Numbers are read as variants, which remember the JSON type that was sent."""
     is_text = isinstance(field.dataType, StringType)
     return StructField(field.name, StringType() if is_text else VariantType())
 
@@ -95,21 +99,19 @@ def _typed(sent: Column, data_type: DataType) -> Column:
     return F.when(sent_type == "BIGINT", sent.try_cast(data_type))
 
 
-def _rescued_members(text: Column, record: Column, schema: StructType) -> Column:
+def _rescued_members(text: Column, sent: Column, schema: StructType) -> Column:
+    """The mistyped and undeclared members of an object as JSON; null if it has none."""
     declared = F.lit(schema.names)
     numeric = [field.name for field in schema if not isinstance(field.dataType, StringType)]
-    unfilled = {name: F.col(name).isNull() & ~F.is_variant_null(record[name]) for name in numeric}
-
-    def is_rescued(member: Column, value: Column) -> Column:
-        mistyped = [(member == name) & value.isNotNull() & unfilled[name] for name in numeric]
-        return reduce(or_, mistyped, ~F.array_contains(declared, member))
-
-    # Only the few lines with something to rescue pay for being parsed into a map.
-    suspect = reduce(
-        or_,
-        [record[name].isNotNull() & unfilled[name] for name in numeric],
-        record["_failed"].isNotNull()
-        | (F.size(F.array_except(F.json_object_keys(text), declared)) > 0),
-    )
+    mistyped = {
+        name: sent.isNotNull() & F.col(name).isNull() & ~F.is_variant_null(sent[name])
+        for name in numeric
+    }
+
+    def is_rescued(member: Column, _: Column) -> Column:
+        faults = [(member == name) & fault for name, fault in mistyped.items()]
+        return reduce(or_, faults, ~F.array_contains(declared, member))
+
+    has_undeclared = F.size(F.array_except(F.json_object_keys(text), declared)) > 0
     members = F.to_json(F.map_filter(object_members(text), is_rescued))
-    return F.when(F.col("_malformed"), text).when(suspect, members)
+    return F.when(sent.isNotNull() | has_undeclared, F.when(members != "{}", members))

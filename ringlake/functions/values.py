@@ -1,23 +1,23 @@
 """Typing of raw values. Whatever cannot be read becomes null, for a quality rule to catch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(18,2)"
 AMOUNT_TOTAL = "decimal(28,2)"
 
-# Spark alone would read "10:15" as that time today, and "2025" as a year.
-_STARTS_WITH_DATE = r"^\s*\d{4}-\d\d-\d\d"
-
 
 def instant(text: Column) -> Column:
     """An ISO 8601 date, or date and time, as a timestamp."""
-    return F.when(text.rlike(_STARTS_WITH_DATE), text.try_cast("timestamp"))
+    # The session is in UTC, so a final Z adds nothing but a time zone lookup for every row.
+    return F.when(_starts_with_year(text), F.rtrim(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def calendar_date(text: Column) -> Column:
     """The ISO date that the text starts with, whatever time and offset follow it."""
-    return F.when(text.rlike(_STARTS_WITH_DATE), text.try_cast("date"))
+    return F.when(_starts_with_year(text), text.try_cast("date"))
 
 
 def cents(number: Column) -> Column:
@@ -25,9 +25,9 @@ def cents(number: Column) -> Column:
     return number.try_cast(AMOUNT)
 
 
-def code(text: Column) -> Column:
-    """A status or type in its canonical spelling: upper case, without outer spaces."""
-    return F.upper(F.trim(text))
+def code(text: Column, usual: Sequence[str] = ()) -> Column:
+    """A status or type in upper case, without outer spaces. `usual` codes skip the conversion."""
+    return F.when(text.isin(*usual), text).otherwise(F.upper(F.trim(text)))
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -38,3 +38,8 @@ def sum_or_zero(value: Column | str) -> Column:
 def amount_total(amount: Column | str) -> Column:
     """The sum of exact amounts, 0 if there are none."""
     return sum_or_zero(amount).cast(AMOUNT_TOTAL)
+
+
+def _starts_with_year(text: Column) -> Column:
+    """Spark alone would read "10:15" as that time today, and "202501" as a year."""
+    return (F.instr(text, "-") == 5) | text.rlike(r"^\s+\d{4}-")

@@ -40,10 +40,11 @@ def keep_valid(lake: Lake, feed: Feed, extracts_dir: str | None = None) -> None:
     """Append the new valid rows to silver; for events, without copies and late ones."""
     table = lake.table(feed.silver)
     origin, raw = _raw_stream(lake, feed, extracts_dir, table)
+    typed = feed.rule.counted(feed.typed(raw))
     if isinstance(feed, EventFeed):
-        append_first_events(feed.typed(raw), table, feed.first_copies, feed.accept, origin)
+        append_first_events(typed, table, feed.first_copies, feed.rule.holds(), origin)
     else:
-        append_stream(feed.cleaned(raw), table, origin)
+        append_stream(feed.rule.keep(typed), table, origin)
 
 
 def keep_rejects(lake: Lake, feed: Feed, extracts_dir: str | None = None) -> None:

@@ -8,11 +8,14 @@ a sample; if no key is busy, the plan is the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ringlake.operators.frames import cached, stack
 from ringlake.operators.sizing import estimated_bytes
 
 SLICE_ROWS_SETTING = "spark.ringlake.sliceRows"
@@ -27,19 +30,24 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Look:
-    """A value gathered from a key's other rows, in a way that can be put together from slices."""
+    """A value gathered from a key's other rows, in a way that can be put together from slices.
+
+    `over_window` gathers within a slice, `of_slice` sums a slice up from its values and their
+    positions, and `combine` joins what a row found in its own slice with what the others hold.
+    """
 
     value: Column
     over_window: Callable[[Column, WindowSpec], Column]
     of_slice: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
+    forwards: bool = False
 
 
 def previous(value: Column) -> Look:
     """The value of the nearest earlier row in which it is not null."""
     return Look(
         value,
-        over_window=lambda v, window: F.last(v, ignorenulls=True).over(_earlier(window)),
+        over_window=_nearest_earlier,
         of_slice=lambda v, position: F.max_by(v, F.when(v.isNotNull(), position)),
         combine=F.coalesce,
     )
@@ -52,6 +60,7 @@ def following(value: Column) -> Look:
         over_window=lambda v, window: F.lead(v).over(window),
         of_slice=F.min_by,
         combine=F.coalesce,
+        forwards=True,
     )
 
 
@@ -103,7 +112,7 @@ class KeyOrder:
         if not self._cuts:
             return self._within(rows, self.keys, looks)
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, F.when(self._is_busy(), self._slice()).otherwise(0))
+            rows = rows.withColumn(_SLICE, F.when(self._is_busy, self._slice()).otherwise(0))
         slice_key = [*self.keys, _SLICE]
         carried = F.broadcast(self._from_other_slices(rows, looks))
         whole = {
@@ -119,16 +128,36 @@ class KeyOrder:
         )
 
     def _from_other_slices(self, rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
-        """One row per slice of a busy key, so at most twice `MAX_CUTS` rows."""
-        position = F.struct(*self.order)
+        """One row per slice of a busy key, so at most twice `MAX_CUTS` rows.
+
+        Only the rows that have a value are read, which spares an as-of join its larger side. The
+        cuts themselves stand in for the slices that have none.
+        """
+        values = rows.where(self._is_busy).select(
+            *self.keys,
+            _SLICE,
+            F.struct(*self.order).alias("_position"),
+            *(look.value.alias(name) for name, look in looks.items()),
+        )
+        has_value = reduce(or_, (F.col(name).isNotNull() for name in looks))
+        openings = rows.sparkSession.tvf.posexplode(self._sorted_cuts).select(
+            *(F.col("col")[key].alias(key) for key in self.keys), (F.col("pos") + 1).alias(_SLICE)
+        )
+        position = F.col("_position")
         summaries = (
-            rows.where(self._is_busy())
+            stack([values.where(has_value), openings])
             .groupBy(*self.keys, _SLICE)
-            .agg(*(look.of_slice(look.value, position).alias(name) for name, look in looks.items()))
+            .agg(*(look.of_slice(F.col(name), position).alias(name) for name, look in looks.items()))
         )
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = [look.over_window(F.col(name), slices).alias(name) for name, look in looks.items()]
-        return summaries.select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
+
+        def across_slices(name: str, look: Look) -> Column:
+            slices = Window.partitionBy(*self.keys)
+            if look.forwards:
+                return _nearest_earlier(F.col(name), slices.orderBy(F.desc(_SLICE))).alias(name)
+            return look.over_window(F.col(name), slices.orderBy(_SLICE)).alias(name)
+
+        carried = F.struct(*(across_slices(name, look) for name, look in looks.items()))
+        return summaries.select(*self.keys, _SLICE, carried.alias("_carried"))
 
     def _plan_cuts(self, rows: DataFrame, sample_by: Sequence[str]) -> tuple[list[str], set[int]]:
         """The rows at which a new slice starts, as JSON, and the hashes of their keys."""
@@ -136,38 +165,45 @@ class KeyOrder:
         if estimated_bytes(rows) <= slice_rows * _ROW_BYTES:
             return [], set()
         step = min(_SAMPLES_PER_SLICE, slice_rows)
+        rate = step / slice_rows
         draw = F.shiftrightunsigned(F.xxhash64(*sample_by), 1) / float(2**63)
-        sample = (
-            rows.select(*self.keys, *self.order, draw.alias("_draw"))
-            .where(F.col("_draw") <= step / slice_rows)
-            .orderBy("_draw")
-            .limit(MAX_CUTS * step)
-        )
+        drawn = rows.select(*self.keys, *self.order, draw.alias("_draw"))
         number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        cuts = (
-            sample.withColumn("_number", number)
-            .where(F.col("_number") % step == 0)
-            .select(F.to_json(F.struct(*self.keys, *self.order)), F.xxhash64(*self.keys))
-            .collect()
-        )
+        with cached(drawn.where(F.col("_draw") <= rate)) as sample:
+            thinning = min(1.0, MAX_CUTS * step / max(sample.count(), 1))
+            cuts = (
+                sample.where(F.col("_draw") <= rate * thinning)
+                .withColumn("_number", number)
+                .where(F.col("_number") % step == 0)
+                .select(F.to_json(F.struct(*self.keys, *self.order)), F.xxhash64(*self.keys))
+                .take(MAX_CUTS)
+            )
         return [cut for cut, _ in cuts], {key_hash for _, key_hash in cuts}
 
+    @cached_property
     def _is_busy(self) -> Column:
         return F.xxhash64(*self.keys).isin(sorted(self._busy_keys))
 
+    @cached_property
+    def _sorted_cuts(self) -> Column:
+        as_json = F.lit(f"[{','.join(self._cuts)}]")
+        return F.sort_array(F.from_json(as_json, ArrayType(self._cut_type)))
+
     def _slice(self) -> Column:
         """How many cuts lie at or before the row, by binary search in a constant array."""
-        cuts = F.sort_array(
-            F.from_json(F.lit(f"[{','.join(self._cuts)}]"), ArrayType(self._cut_type))
-        )
         row = F.struct(*self.keys, *self.order)
         strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
-            return passed + F.when(F.get(cuts, passed + stride - 1) <= row, stride).otherwise(0)
+            cut = F.get(self._sorted_cuts, passed + stride - 1)
+            return passed + F.when(cut <= row, stride).otherwise(0)
 
         return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _nearest_earlier(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(_earlier(window))

@@ -53,15 +53,15 @@ def invoice_balances(
 def settlements(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Each invoice with what was paid on it, and when the payments first covered its amount."""
     amount = F.col("amount")
-    debits = latest_invoices(invoices).withColumn("entry", -amount)
+    debits = latest_invoices(invoices).select(
+        "*", F.col("invoice_id").alias("entry_id"), (-amount).alias("entry")
+    )
     credits = successful_payments(payments).select(
-        "invoice_id", "payment_id", "payment_time", amount.alias("entry")
+        "invoice_id", "payment_time", F.col("payment_id").alias("entry_id"), amount.alias("entry")
     )
     # An invoice has no payment time, so it opens its account; the payments follow in order.
     ledger = stack([debits, credits])
-    order = KeyOrder(
-        ledger, ["invoice_id"], ["payment_time", "payment_id"], ["invoice_id", "payment_id"]
-    )
+    order = KeyOrder(ledger, ["invoice_id"], ["payment_time", "entry_id"], sample_by=["entry_id"])
     is_covered = F.col("brought_forward") + F.col("entry") >= 0
     accounts = (
         order.annotate(ledger, brought_forward=sum_before(F.col("entry")))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ringlake.operators.ranking import first_per_key
 from ringlake.sources.schemas import RECORDS
 
 # The codes that senders may use, and the shape of an email address.
+OPERATIONS = (UPSERT, DELETE)
 SERVICES = ("DATA", "VOICE", "SMS")
 SUBSCRIPTION_STATUSES = ("ACTIVE", "SUSPENDED", "CANCELLED")
 PAYMENT_STATUSES = ("SUCCESS", "FAILED", "PENDING")
@@ -59,39 +61,43 @@ class ChangeFeed(Feed):
 class EventFeed(Feed):
     """A feed of events that may be sent more than once.
 
-    Copies are dropped before the rule is applied, so an invalid first copy uses up its id.
-    `precedence` lists the SQL expressions by which the first copy is found, least first.
+    `precedence` lists the SQL expressions by which the first copy is found, least first. Copies
+    are dropped before the rule is applied, so an invalid first copy uses up its id; with
+    `validate_first`, only valid copies compete.
     """
 
     precedence: tuple[str, ...]
+    validate_first: bool = False
 
     def order(self) -> list[Column]:
+        """The sort order in which the first copy comes first."""
         return [F.expr(sql).asc_nulls_last() for sql in self.precedence]
 
     def first_copies(self, events: DataFrame) -> DataFrame:
-        """The first typed row of each event id, valid or not."""
-        return first_per_key(events.where("event_id IS NOT NULL"), ["event_id"], self.order())
-
-    def accept(self, first_copies: DataFrame) -> DataFrame:
-        """The first copies that are valid. A raw line only serves to rank them, and is left out."""
-        return self.rule.keep(first_copies).drop("raw_line")
+        """The first typed row of each event id. A raw line only serves to rank, and is left out."""
+        contenders = events.where(self.rule.sql if self.validate_first else "event_id IS NOT NULL")
+        return first_per_key(contenders, ["event_id"], self.order()).drop("raw_line")
 
     def cleaned(self, bronze_rows: DataFrame) -> DataFrame:
         """The rows of the silver table, when all bronze rows are taken in by one run."""
-        return self.accept(self.first_copies(self.typed(bronze_rows)))
+        return self.rule.keep(self.first_copies(self.typed(bronze_rows)))
 
 
 def _retyped(rows: DataFrame, **conversions: Callable[[Column], Column]) -> DataFrame:
     return rows.withColumns({name: convert(F.col(name)) for name, convert in conversions.items()})
 
 
+def _type_envelope(changes: DataFrame) -> DataFrame:
+    return _retyped(changes, effective_at=instant, op=partial(code, usual=OPERATIONS))
+
+
 def _type_customer_changes(rows: DataFrame) -> DataFrame:
-    typed = _retyped(rows, effective_at=instant, op=code, email=lambda text: F.lower(F.trim(text)))
+    typed = _retyped(_type_envelope(rows), email=lambda text: F.lower(F.trim(text)))
     return tag_personal(typed, "email")
 
 
 def _type_subscription_changes(rows: DataFrame) -> DataFrame:
-    return _retyped(rows, effective_at=instant, op=code, status=code)
+    return _retyped(_type_envelope(rows), status=partial(code, usual=SUBSCRIPTION_STATUSES))
 
 
 def _type_invoices(rows: DataFrame) -> DataFrame:
@@ -99,11 +105,12 @@ def _type_invoices(rows: DataFrame) -> DataFrame:
 
 
 def _type_payments(rows: DataFrame) -> DataFrame:
-    return _retyped(rows, payment_time=instant, amount=cents, status=code)
+    status = partial(code, usual=PAYMENT_STATUSES)
+    return _retyped(rows, payment_time=instant, amount=cents, status=status)
 
 
 def _type_usage(rows: DataFrame) -> DataFrame:
-    return _retyped(rows, event_time=instant, event_type=code)
+    return _retyped(rows, event_time=instant, event_type=partial(code, usual=SERVICES))
 
 
 def _type_messages(rows: DataFrame) -> DataFrame:
@@ -133,7 +140,7 @@ _CHANGE_ENVELOPE = (
     _WELL_FORMED
     | present("event_id", "customer_id", "effective_at")
     | {"sequence": "sequence > 0"}
-    | one_of("op", (UPSERT, DELETE))
+    | one_of("op", OPERATIONS)
 )
 _SOUND_AMOUNT = {"amount": "amount >= 0"}
 _SOUND_USAGE = (

@@ -18,6 +18,10 @@ _DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Spark's default encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Payloads are mostly read whole, and splitting them into columns doubles the cost of a write.
+    "spark.sql.variant.inferShreddingSchema": "false",
+    # Let a task write accepted and refused rows side by side, without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 _CLUSTER_DEFAULTS = {
     # The open windows and sessions of a large backlog do not fit on the executors' heaps.

@@ -8,53 +8,54 @@ side table. It holds the ids of the last two watermark delays of event time, and
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ringlake.operators.frames import cached
-from ringlake.session import in_parallel
 from ringlake.streaming.runs import WATERMARK_DELAY, catch_up
 from ringlake.tables.table import Batch, Table
 
 # The run, counted from 1, that stored a row.
 RUN = "_run"
 
+_ACCEPTED = "accepted"
+_IDS = ("event_id", "event_time")
 _DELAY_MICROS = WATERMARK_DELAY // timedelta(microseconds=1)
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def append_first_events(
-    events: DataFrame, table: Table, first_copies: Step, accept: Step, name: str = "main"
+    events: DataFrame,
+    table: Table,
+    first_copies: Callable[[DataFrame], DataFrame],
+    is_acceptable: Column,
+    name: str = "main",
 ) -> None:
-    """Append the first copy of each new `event_id`, if `accept` lets it through.
+    """Append the first copy of each new `event_id`, if it is acceptable.
 
     Events at or before the watermark of the earlier runs are dropped. A first copy, accepted or
-    not, holds its id until the watermark is one delay past its `event_time`.
+    not, holds its id until the watermark is one delay past its `event_time`. A batch is read,
+    shuffled and written once: the ids to hold are read back from the files just written.
     """
     memory = table.side_table("held_ids")
     micros = F.unix_micros("event_time")
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        before = memory.latest()
+        base, before = table.latest(), memory.latest()
         if before.holds(batch):
             return
-        watermark = F.lit(before.notes.get("watermark")).cast("bigint")
-        firsts = first_copies(rows.where(F.coalesce(micros > watermark, F.lit(True))))
-        held = memory.read(before) if before.number else _ids(rows).limit(0)
-        advanced = rows.agg(F.greatest(watermark, F.max(micros) - _DELAY_MICROS))
-
-        with cached(firsts.join(held, "event_id", "left_anti")) as kept:
-            accepted = accept(kept).withColumn(RUN, F.lit(batch.number + 1))
-            _, (next_watermark,) = in_parallel(
-                table.spark, lambda: table.append(accepted, batch), advanced.first
-            )
-            still_held = held.union(_ids(kept)).where(micros + _DELAY_MICROS > next_watermark)
-            # Written last: until then, a replay of the batch starts from the same memory.
-            memory.replace(still_held.hint("rebalance"), batch, {"watermark": next_watermark})
+        watermark, seen = F.lit(before.notes.get("watermark")).cast("bigint"), Observation()
+        advanced = F.greatest(watermark, F.max(micros) - _DELAY_MICROS).alias("watermark")
+        in_time = rows.observe(seen, advanced).where(F.coalesce(micros > watermark, F.lit(True)))
+        held = memory.read(before) if before.number else rows.select(*_IDS).limit(0)
+        kept = first_copies(in_time).join(held, "event_id", "left_anti")
+        kept = kept.withColumn(RUN, F.lit(batch.number + 1))
+
+        draft = table.write_draft(kept.withColumn(_ACCEPTED, is_acceptable), [_ACCEPTED])
+        written = table.spark.read.schema(held.schema).parquet(draft.path).select(*_IDS)
+        still_held = held.union(written).where(micros + _DELAY_MICROS > seen.get["watermark"])
+        remembered = memory.write_draft(still_held.hint("rebalance"))
+        if not base.holds(batch):
+            table.commit(draft / f"{_ACCEPTED}=true", base.extended(kept.schema, batch))
+        # Committed last: until then, a replay of the batch starts from the same memory.
+        memory.commit(remembered, before.replaced(held.schema, batch, seen.get))
 
     catch_up(events, table, write, name)
-
-
-def _ids(events: DataFrame) -> DataFrame:
-    return events.select("event_id", "event_time")

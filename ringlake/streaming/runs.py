@@ -1,5 +1,6 @@
 """Running a stream into a table until it has caught up."""
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -10,6 +11,8 @@ from ringlake.tables.table import Batch, Table
 # How far an event may lag behind the newest one before it counts as late.
 WATERMARK_DELAY = timedelta(minutes=10)
 
+_log = logging.getLogger(__name__)
+
 
 def catch_up(
     stream: DataFrame,
@@ -32,6 +35,10 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+    if _log.isEnabledFor(logging.INFO):
+        for batch in query.recentProgress:
+            rules = {rule: counts.asDict() for rule, counts in batch.observedMetrics.items()}
+            _log.info("%s read %d rows %s", table.location.name, batch.numInputRows, rules or "")
 
 
 def append_stream(stream: DataFrame, table: Table, name: str = "main") -> None:

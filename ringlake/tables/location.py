@@ -61,6 +61,10 @@ class Location:
         """A new folder below this one that readers pass over, as its name starts with `_`."""
         return self / f"_draft-{uuid4().hex}"
 
+    def drafts(self) -> list["Location"]:
+        """The drafts below this folder that have not been published."""
+        return self.children("_draft-*")
+
     def publish_as(self, target: "Location") -> bool:
         """Rename a draft in one step. False if another writer has taken the name."""
         if target.exists() or not self._fs.rename(self._path, target._path):

@@ -37,18 +37,13 @@ def merge(
     else:
         touched = base.buckets or {}
     rows = combine(_scan(table, base, touched) if base.number else None)
-    bucketed = rows.withColumn(_BUCKET, _bucket_of(key, count)).hint("rebalance", _BUCKET)
-    draft = table.write_draft(bucketed.sortWithinPartitions(_BUCKET, key), [_BUCKET])
+    bucketed = rows.withColumn(_BUCKET, _bucket_of(key, count))
+    if count > 1:
+        bucketed = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, key)
+    draft = table.write_draft(bucketed, [_BUCKET])
     kept = {name: number for name, number in (base.buckets or {}).items() if name not in touched}
     written = {folder.name: base.number + 1 for folder in draft.children(f"{_BUCKET}=*")}
-    table.commit(
-        draft,
-        base,
-        batch,
-        buckets=kept | written,
-        schema=rows.schema.jsonValue(),
-        notes={"bucket_count": count},
-    )
+    table.commit(draft, base.replaced(rows.schema, batch, {"bucket_count": count}, kept | written))
 
 
 def stored_rows_of(table: Table, key: str, arrivals: DataFrame) -> DataFrame | None:

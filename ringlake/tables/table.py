@@ -54,6 +54,22 @@ class Version:
         """Whether the batch is in the table already, so that its replay must write nothing."""
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
 
+    def extended(self, schema: StructType, batch: Batch | None) -> "Version":
+        """The next version, if its files add to those of this one."""
+        batches = self.batches | ({batch.stream: batch.number} if batch else {})
+        return replace(self, number=self.number + 1, schema=schema.jsonValue(), batches=batches)
+
+    def replaced(
+        self,
+        schema: StructType,
+        batch: Batch | None,
+        notes: Mapping[str, Any],
+        buckets: dict[str, int] | None = None,
+    ) -> "Version":
+        """The next version, if its files, or the given buckets, are the whole table."""
+        following = self.extended(schema, batch)
+        return replace(following, first=following.number, notes=dict(notes), buckets=buckets)
+
 
 class Table:
     """The table at a location. `properties`, such as a description, are stored with its rows."""
@@ -64,10 +80,12 @@ class Table:
         self.properties = dict(properties or {})
 
     def latest(self) -> Version:
+        """The version that readers see now."""
         folder = self.location.last_child("version=*")
         return Version(**json.loads((folder / _VERSION_FILE).read_text())) if folder else Version()
 
     def exists(self) -> bool:
+        """Whether anything has been committed, even if it had no rows."""
         return self.location.last_child("version=*") is not None
 
     def folder(self, number: int) -> Location:
@@ -89,7 +107,10 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that is only appended to, as a stream."""
-        schema = StructType.fromJson(self._written().schema)
+        version = self._written()
+        if version.first > 1 or version.buckets is not None:
+            raise ValueError(f"{self.location.path} is rewritten, so a stream would repeat rows")
+        schema = StructType.fromJson(version.schema)
         return file_stream(self.spark).schema(schema).parquet(self.location.path)
 
     def scan(self, version: Version, folders: Iterable[Location]) -> DataFrame:
@@ -102,7 +123,7 @@ class Table:
         """Add rows, unless the table already holds their batch."""
         base = self.latest()
         if not base.holds(batch):
-            self.commit(self.write_draft(rows), base, batch, schema=rows.schema.jsonValue())
+            self.commit(self.write_draft(rows), base.extended(rows.schema, batch))
 
     def replace(
         self,
@@ -114,15 +135,8 @@ class Table:
         """Make the rows the table's whole content, unless it already holds their batch."""
         base = self.latest()
         if not base.holds(batch):
-            self.commit(
-                self.write_draft(rows, partition_by),
-                base,
-                batch,
-                first=base.number + 1,
-                buckets=None,
-                schema=rows.schema.jsonValue(),
-                notes=dict(notes or {}),
-            )
+            draft = self.write_draft(rows, partition_by)
+            self.commit(draft, base.replaced(rows.schema, batch, notes or {}))
 
     def write_draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
         """Write rows where no reader sees them until they are committed."""
@@ -134,15 +148,26 @@ class Table:
         )
         return draft
 
-    def commit(self, draft: Location, base: Version, batch: Batch | None, **changes: Any) -> None:
-        """Publish a draft as the version after `base`, which it differs from by `changes`."""
-        batches = base.batches | ({batch.stream: batch.number} if batch else {})
-        version = replace(base, number=base.number + 1, batches=batches, **changes)
-        version = replace(version, notes=version.notes | self.properties)
-        (draft / _VERSION_FILE).write_text(json.dumps(asdict(version)))
+    def commit(self, draft: Location, version: Version) -> None:
+        """Publish a draft as a version, unless another writer has used its number."""
+        described = replace(version, notes=version.notes | self.properties)
+        (draft / _VERSION_FILE).write_text(json.dumps(asdict(described)))
         if not draft.publish_as(self.folder(version.number)):
             raise ConcurrentWriteError(f"{self.location.path} was changed by another writer")
 
+    def unused_folders(self) -> list[Location]:
+        """Superseded versions and abandoned drafts, here and in the side tables.
+
+        They may be removed while no run is under way and no reader holds an older version.
+        """
+        latest = self.latest()
+        used = {*range(latest.first, latest.number + 1), *(latest.buckets or {}).values()}
+        names = {self.folder(number).name for number in used}
+        old = [folder for folder in self.location.children("version=*") if folder.name not in names]
+        sides = map(Table, (self.location / "_state").children("*"))
+        below = [folder for side in sides for folder in side.unused_folders()]
+        return old + self.location.drafts() + below
+
     def _written(self) -> Version:
         version = self.latest()
         if not version.number:

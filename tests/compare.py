@@ -25,7 +25,7 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
 def assert_equals_statement(result: DataFrame, statement: str, folder: str | Path) -> int:
     """Check names, types and the rows with their multiplicity. Returns the number of rows."""
     with connect(folder) as database:
-        expected = _plain(database.execute(statement).to_arrow_table())
+        expected = _plain(database.sql(statement).to_arrow_table())
     actual = _plain(result.toArrow())
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
