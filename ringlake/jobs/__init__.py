@@ -1,5 +1,6 @@
 """Jobs that write a lake's tables and return what is stored.
 
-Most take a `data_dir` with Parquet extracts and a `lake_dir`. Called again with the same lake, a
-job takes in only what is new. Without a `lake_dir` it starts a new lake in the working space.
+Most take a `data_dir` with Parquet extracts and a `lake_dir`, and need one of them. Without a
+`data_dir` a job works from the lake's own bronze tables. Without a `lake_dir` it starts a new lake
+in the working space. Called again with the same lake, a job takes in only what is new.
 """

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from ringlake.functions.months import month_of
 from ringlake.functions.traffic import event_bytes
-from ringlake.jobs.flows import refine
+from ringlake.jobs.bronze import load_list
+from ringlake.jobs.flows import refine, track_current
 from ringlake.operators.frames import stack
 from ringlake.operators.joins import skew_join
 from ringlake.operators.ordered import KeyOrder, sum_before
-from ringlake.plans.datasets import Datasets
-from ringlake.plans.feeds import USAGE
+from ringlake.plans.feeds import SUBSCRIPTIONS, USAGE
 from ringlake.plans.lists import with_plan_terms
 from ringlake.plans.subscriptions import is_active
 from ringlake.plans.usage import unless_uncapped
+from ringlake.session import in_parallel
 from ringlake.streaming.runs import catch_up
 from ringlake.tables.lake import Lake, writing_to
 from ringlake.tables.merge import merge, stored_rows_of
@@ -37,13 +38,18 @@ def current_allowances(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def allowance_alerts_stream(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """Per customer and month, the events at which data use reached 80% and 100% of the cap."""
-    data = Datasets(spark, data_dir)
     with writing_to(spark, lake_dir) as lake:
-        refine(lake, USAGE, data_dir)
-        raise_alerts(lake, current_allowances(data["subscription_current"], data["ref_plans"]))
+        in_parallel(
+            spark,
+            lambda: refine(lake, USAGE, data_dir),
+            lambda: refine(lake, SUBSCRIPTIONS, data_dir, then=[track_current]),
+            lambda: load_list(lake, "ref_plans", data_dir),
+        )
+        allowances = current_allowances(lake.read("subscription_current"), lake.read("ref_plans"))
+        raise_alerts(lake, allowances)
     return lake.read("allowance_alerts")
 
 
@@ -66,7 +72,10 @@ def raise_alerts(lake: Lake, allowances: DataFrame) -> None:
         merge(totals, "customer_id", events, lambda stored: _add(arrived, stored), batch)
         months = stored_rows_of(totals, "customer_id", events).where("earliest_new IS NOT NULL")
         due = materialize(_due(months, allowances, stored_rows_of(alerts, "customer_id", events)))
-        raised = _crossings(_data_events(lake.read(USAGE.silver)), due)
+        # As a constant, the first month concerned lets the scan skip all older files.
+        (first_month,) = due.agg(F.min("month_start")).first()
+        recent = lake.read(USAGE.silver).where(F.col("event_time") >= first_month)
+        raised = _crossings(_data_events(recent), due)
 
         def upsert(stored: DataFrame | None) -> DataFrame:
             return raised if stored is None else stack([raised, stored.join(due, _ALERT, "anti")])

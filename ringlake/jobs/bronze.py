@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringlake.functions.json_text import RESCUED, member_names, object_members
 from ringlake.operators.frames import stack
 from ringlake.session import in_parallel
-from ringlake.sources.extracts import empty_extract, extract_path, read_extract, stream_extract
+from ringlake.sources.extracts import empty_extract, extract_name, read_extract, stream_extract
 from ringlake.sources.landing import read_list, stream_lines, stream_records, with_parsed_event
 from ringlake.sources.schemas import LISTS, PROBE, RECORDS
 from ringlake.streaming.runs import append_stream
@@ -22,15 +22,20 @@ _LIST_OVERVIEW = {
     "ref_cell_towers": {"tower_id": "ref_id", "city": "label", "region_id": "tower_region_id"},
 }
 
+# A file in the place of a bronze table, which says that the lake reads the extract directly.
+_READ_IN_PLACE = "_read_in_place"
+
 
 def ingest(
     lake: Lake, name: str, extracts_dir: str | None = None, landing_dir: str | None = None
 ) -> None:
     """Append to a bronze table the files that are new in its extract and in its landing folder."""
     spark, table = lake.spark, lake.table(name)
-    if extracts_dir and Location(spark, extract_path(extracts_dir, name)).exists():
+    if (table.location / _READ_IN_PLACE).exists():
+        raise ValueError(f"This lake reads {name} from extracts; a bronze table would double rows")
+    if _delivery(spark, extracts_dir, extract_name(name)):
         append_stream(stream_extract(spark, extracts_dir, name), table, "extracts")
-    if landing_dir and (folder := Location(spark, landing_dir) / name).exists():
+    if folder := _delivery(spark, landing_dir, name):
         if name in RECORDS:
             landed = stream_records(spark, folder.path, RECORDS[name])
         else:
@@ -40,14 +45,32 @@ def ingest(
         table.append(empty_extract(spark, name))
 
 
+def raw_stream(lake: Lake, name: str, extracts_dir: str | None = None) -> DataFrame:
+    """The raw rows of a feed, as a stream.
+
+    A lake that has the feed's bronze table first takes new extracts into it. Any other lake reads
+    the extract where it lies: it is bronze already, and a copy would only cost a pass.
+    """
+    if extracts_dir is None:
+        return lake.stream(name)
+    if lake.has(name):
+        ingest(lake, name, extracts_dir)
+        return lake.stream(name)
+    if not _delivery(lake.spark, extracts_dir, extract_name(name)):
+        raise FileNotFoundError(f"There is no extract of {name} in {extracts_dir}")
+    if not (marker := lake.table(name).location / _READ_IN_PLACE).exists():
+        marker.write_text(extracts_dir)
+    return stream_extract(lake.spark, extracts_dir, name)
+
+
 def load_list(
     lake: Lake, name: str, extracts_dir: str | None = None, landing_dir: str | None = None
 ) -> None:
     """Replace a lookup list by its landed files or else its extract, if those have changed."""
     spark, table = lake.spark, lake.table(name)
-    if landing_dir and (source := Location(spark, landing_dir) / name).exists():
+    if source := _delivery(spark, landing_dir, name):
         rows = read_list(spark, source.path, LISTS[name])
-    elif extracts_dir and (source := Location(spark, extract_path(extracts_dir, name))).exists():
+    elif source := _delivery(spark, extracts_dir, extract_name(name)):
         rows = read_extract(spark, extracts_dir, name)
     else:
         if not table.exists():
@@ -58,6 +81,15 @@ def load_list(
         table.replace(rows, notes={"files": files})
 
 
+def _delivery(spark: SparkSession, folder: str | None, name: str) -> Location | None:
+    """An entry of an input folder. A feed may have sent nothing yet, but the folder must exist."""
+    if folder is None:
+        return None
+    if not (root := Location(spark, folder)).exists():
+        raise FileNotFoundError(f"There is no input folder {folder}")
+    return root / name if (root / name).exists() else None
+
+
 def is_malformed() -> Column:
     """Whether a bronze row stands for a line that was no JSON object."""
     return F.col(RESCUED).isNotNull() & object_members(F.col(RESCUED)).isNull()

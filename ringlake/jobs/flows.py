@@ -6,16 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringlake.jobs.bronze import raw_stream
 from ringlake.plans.datasets import DERIVATIONS
 from ringlake.plans.feeds import TRACKED_CUSTOMER_COLUMNS, ChangeFeed, EventFeed, Feed
 from ringlake.plans.products import five_minute_usage
 from ringlake.session import in_parallel
-from ringlake.sources.extracts import stream_extract
 from ringlake.streaming.cdc import merge_current, merge_history
 from ringlake.streaming.dedup import RUN, append_first_events
-from ringlake.streaming.runs import append_stream, catch_up
+from ringlake.streaming.runs import append_stream, catch_up, runs_so_far
 from ringlake.tables.lake import Lake
-from ringlake.tables.table import Batch, Table
+from ringlake.tables.table import Batch
 
 Flow = Callable[[Lake, Feed], None]
 
@@ -23,35 +23,29 @@ Flow = Callable[[Lake, Feed], None]
 def refine(
     lake: Lake, feed: Feed, extracts_dir: str | None = None, then: Sequence[Flow] = ()
 ) -> None:
-    """Sort a feed's new raw rows into silver and quarantine, and run the flows that read silver.
-
-    The raw rows come from the lake's bronze table or, without being copied, from `extracts_dir`.
-    """
+    """Sort a feed's new raw rows into silver and quarantine, and run the flows that read silver."""
+    raw = raw_stream(lake, feed.bronze, extracts_dir)
 
     def onward() -> None:
-        keep_valid(lake, feed, extracts_dir)
+        keep_valid(lake, feed, raw)
         in_parallel(lake.spark, *(partial(flow, lake, feed) for flow in then))
 
-    aside = [partial(keep_rejects, lake, feed, extracts_dir)] if feed.quarantine else []
+    aside = [partial(keep_rejects, lake, feed, raw)] if feed.quarantine else []
     in_parallel(lake.spark, onward, *aside)
 
 
-def keep_valid(lake: Lake, feed: Feed, extracts_dir: str | None = None) -> None:
+def keep_valid(lake: Lake, feed: Feed, raw: DataFrame) -> None:
     """Append the new valid rows to silver; for events, without copies and late ones."""
-    table = lake.table(feed.silver)
-    origin, raw = _raw_stream(lake, feed, extracts_dir, table)
-    typed = feed.rule.counted(feed.typed(raw))
+    table, typed = lake.table(feed.silver), feed.rule.counted(feed.typed(raw))
     if isinstance(feed, EventFeed):
-        append_first_events(typed, table, feed.first_copies, feed.rule.holds(), origin)
+        append_first_events(typed, table, feed.first_copies, feed.rule.holds())
     else:
-        append_stream(feed.rule.keep(typed), table, origin)
+        append_stream(feed.rule.keep(typed), table)
 
 
-def keep_rejects(lake: Lake, feed: Feed, extracts_dir: str | None = None) -> None:
+def keep_rejects(lake: Lake, feed: Feed, raw: DataFrame) -> None:
     """Append every new invalid row to the quarantine, late or repeated as it may be."""
-    table = lake.table(feed.quarantine)
-    origin, raw = _raw_stream(lake, feed, extracts_dir, table)
-    append_stream(feed.rejected(raw), table, origin)
+    append_stream(feed.rejected(raw), lake.table(feed.quarantine))
 
 
 def track_current(lake: Lake, feed: ChangeFeed) -> None:
@@ -75,7 +69,7 @@ def closing(dataset: str, windows: Callable[[DataFrame], DataFrame] = five_minut
     """A flow that appends the windows which new silver events close. Open ones wait for later."""
 
     def flow(lake: Lake, feed: Feed) -> None:
-        run = lake.table(feed.silver).latest().number
+        run = runs_so_far(lake.table(feed.silver))
         closed = windows(lake.stream(feed.silver)).withColumn(RUN, F.lit(run))
         append_stream(closed, lake.table(dataset))
 
@@ -91,14 +85,3 @@ def publish(lake: Lake, dataset: str) -> None:
     if table.latest().notes.get("inputs") != lineage:
         rows = derive(*(lake.table(name).read(version) for name, version in versions.items()))
         table.replace(rows, notes={"inputs": lineage})
-
-
-def _raw_stream(
-    lake: Lake, feed: Feed, extracts_dir: str | None, target: Table
-) -> tuple[str, DataFrame]:
-    origin = "bronze" if extracts_dir is None else "extracts"
-    if ({"bronze", "extracts"} - {origin}) & target.latest().batches.keys():
-        raise ValueError(f"{target.location.path} is not fed from {origin}; rows would be doubled")
-    if extracts_dir is None:
-        return origin, lake.stream(feed.bronze)
-    return origin, stream_extract(lake.spark, extracts_dir, feed.bronze)

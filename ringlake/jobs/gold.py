@@ -10,7 +10,9 @@ from ringlake.streaming.dedup import RUN
 from ringlake.tables.lake import Lake, writing_to
 
 
-def customer_360(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def customer_360(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """Every current customer with their subscriptions and plans; `email` is tagged as personal."""
     with writing_to(spark, lake_dir) as lake:
         in_parallel(
@@ -23,7 +25,9 @@ def customer_360(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     return lake.read("customer_360")
 
 
-def billing_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def billing_summary(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """Money invoiced, collected and outstanding per invoice date, exact to the cent."""
     with writing_to(spark, lake_dir) as lake:
         in_parallel(
@@ -35,7 +39,9 @@ def billing_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     return lake.read("billing_summary")
 
 
-def usage_by_region(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def usage_by_region(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """Daily usage per event type and the region that the customer is in now."""
     with writing_to(spark, lake_dir) as lake:
         in_parallel(
@@ -47,7 +53,9 @@ def usage_by_region(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     return lake.read("usage_by_region")
 
 
-def usage_5m(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def usage_5m(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """Usage per event type and five-minute window, published once when the window has closed."""
     with writing_to(spark, lake_dir) as lake:
         refine(lake, USAGE, data_dir, then=[closing("usage_5m")])

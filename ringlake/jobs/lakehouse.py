@@ -1,6 +1,6 @@
 """The refresh of the whole file-fed lakehouse, and reports on what a refresh changed."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,6 @@ from ringlake.session import in_parallel
 from ringlake.sources.schemas import LISTS
 from ringlake.tables.catalog import CATALOG
 from ringlake.tables.lake import Lake, writing_to
-from ringlake.tables.location import Location
 
 # The datasets that follow a silver table batch by batch: that table, and the flow.
 _FOLLOWERS = {
@@ -41,7 +40,7 @@ def refresh(
     lake_dir: str | None,
     extracts_dir: str | None = None,
     landing_dir: str | None = None,
-    datasets: Collection[str] = DATASETS,
+    datasets: Sequence[str] = DATASETS,
 ) -> Lake:
     """Take in what is new in the extracts and the landing area, and update the lake's tables.
 
@@ -50,9 +49,6 @@ def refresh(
     feeds that they need.
     """
     needed = _with_inputs(datasets)
-    for folder in filter(None, (extracts_dir, landing_dir)):
-        if not Location(spark, folder).exists():
-            raise FileNotFoundError(f"There is no input folder {folder}")
 
     def advance(feed: Feed) -> None:
         ingest(lake, feed.bronze, extracts_dir, landing_dir)
@@ -60,17 +56,18 @@ def refresh(
         refine(lake, feed, then=[flow for silver, flow in followers if silver == feed.silver])
 
     feeds = [feed for feed in FILE_FEEDS if needed & {feed.bronze, feed.silver, feed.quarantine}]
+    lists = needed & LISTS.keys()
     with writing_to(spark, lake_dir) as lake:
         in_parallel(
             spark,
             *(partial(advance, feed) for feed in feeds),
-            *(partial(load_list, lake, n, extracts_dir, landing_dir) for n in needed & LISTS.keys()),
+            *(partial(load_list, lake, name, extracts_dir, landing_dir) for name in lists),
         )
         in_parallel(spark, *(partial(publish, lake, name) for name in needed & {*_PUBLISHED}))
     return lake
 
 
-def row_counts(lake: Lake, datasets: Collection[str] = DATASETS) -> DataFrame:
+def row_counts(lake: Lake, datasets: Sequence[str] = DATASETS) -> DataFrame:
     """Each dataset's layer, and the number of rows that it stores now."""
     rows = [lake.read(name).select(F.lit(name).alias("dataset")) for name in datasets]
     listed = literal_rows(
@@ -120,7 +117,9 @@ def billing_files_refresh(spark: SparkSession, landing_dir: str, lake_dir: str)
 
     `restated` marks the dates that are new or whose figures moved, as a late payment makes them.
     """
-    summary = _refresh_and_compare(spark, landing_dir, lake_dir, "billing_summary", ["invoice_date"])
+    summary = _refresh_and_compare(
+        spark, landing_dir, lake_dir, "billing_summary", ["invoice_date"]
+    )
     return summary.withColumn("restated", F.col("merge_effect") != "SAME").drop("merge_effect")
 
 
@@ -132,7 +131,7 @@ def _refresh_and_compare(
     return compare_with(lake.read(dataset), before, keys)
 
 
-def _with_inputs(datasets: Collection[str]) -> set[str]:
+def _with_inputs(datasets: Sequence[str]) -> set[str]:
     if unknown := set(datasets) - set(DATASETS):
         raise ValueError(f"The refresh does not build {', '.join(sorted(unknown))}")
     needed = set(datasets)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringlake.jobs.bronze import raw_stream
 from ringlake.operators.frames import stack
 from ringlake.operators.joins import skew_join
 from ringlake.plans.billing import PAYMENT_TERM_DAYS
 from ringlake.plans.feeds import INVOICES, PAYMENTS
-from ringlake.sources.extracts import stream_extract
 from ringlake.streaming.runs import catch_up
 from ringlake.tables.lake import writing_to
 from ringlake.tables.table import Batch, Table
@@ -17,12 +17,12 @@ _PAYMENT = ("invoice_id", "payment_id", "payment_time", "payment_amount")
 
 
 def invoice_payment_stream_match(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """Each invoice row paired with the successful payments made on it within 30 days."""
     with writing_to(spark, lake_dir) as lake:
-        invoices = INVOICES.cleaned(stream_extract(spark, data_dir, INVOICES.bronze))
-        payments = PAYMENTS.cleaned(stream_extract(spark, data_dir, PAYMENTS.bronze))
+        invoices = INVOICES.cleaned(raw_stream(lake, INVOICES.bronze, data_dir))
+        payments = PAYMENTS.cleaned(raw_stream(lake, PAYMENTS.bronze, data_dir))
         match_payments(invoices, payments, lake.table("invoice_payment_matches"))
     return lake.read("invoice_payment_matches")
 
@@ -38,17 +38,17 @@ def match_payments(invoices: DataFrame, payments: DataFrame, matches: Table) ->
     paid = payments.where("status = 'SUCCESS'").withColumnRenamed("amount", "payment_amount")
     both = stack(
         [
-            billed.select(*_INVOICE, F.col("invoice_date").alias("day")),
-            paid.select(*_PAYMENT, F.to_date("payment_time").alias("day")),
+            billed.select(*_INVOICE, F.unix_date("invoice_date").alias("day")),
+            paid.select(*_PAYMENT, F.unix_date(F.to_date("payment_time")).alias("day")),
         ]
     )
 
     def write(new: DataFrame, batch: Batch) -> None:
         pairs = _pair(new, new)
         if waiting.exists():
-            first = new.agg(F.date_sub(F.min("day"), PAYMENT_TERM_DAYS)).scalar()
-            last = new.agg(F.date_add(F.max("day"), PAYMENT_TERM_DAYS)).scalar()
-            old = waiting.read().where(F.col("day").between(first, last))
+            first, last = new.agg(F.min("day"), F.max("day")).first()
+            reach = F.lit(first) - PAYMENT_TERM_DAYS, F.lit(last) + PAYMENT_TERM_DAYS
+            old = waiting.read().where(F.col("day").between(*reach))
             pairs = stack([pairs, _pair(new, old), _pair(old, new)])
         matches.append(pairs, batch)
         # Written last, so that a replay of the batch does not pair its rows with themselves.

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.functions.values import AMOUNT_TOTAL
+from ringlake.jobs.bronze import load_list, raw_stream
 from ringlake.operators.frames import stack
 from ringlake.plans.feeds import SUBSCRIPTION_STATUSES, SUBSCRIPTIONS
 from ringlake.plans.lists import with_plan_terms
-from ringlake.sources.extracts import read_extract, stream_extract
 from ringlake.streaming.cdc import apply_changes, merge_current
 from ringlake.streaming.runs import catch_up
 from ringlake.tables.lake import writing_to
@@ -17,12 +17,14 @@ from ringlake.tables.table import Batch, Table, without_tombstones
 _COUNTS = {status: f"{status.lower()}_count" for status in SUBSCRIPTION_STATUSES}
 
 
-def plan_revenue_live(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def plan_revenue_live(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """Per plan: its current subscriptions by status, and the monthly revenue of the active ones."""
     with writing_to(spark, lake_dir) as lake:
-        changes = SUBSCRIPTIONS.cleaned(stream_extract(spark, data_dir, SUBSCRIPTIONS.bronze))
-        plans = read_extract(spark, data_dir, "ref_plans")
-        track_plan_revenue(changes, plans, lake.table("plan_revenue"))
+        load_list(lake, "ref_plans", data_dir)
+        changes = SUBSCRIPTIONS.cleaned(raw_stream(lake, SUBSCRIPTIONS.bronze, data_dir))
+        track_plan_revenue(changes, lake.read("ref_plans"), lake.table("plan_revenue"))
     return lake.read("plan_revenue")
 
 

@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from ringlake.functions.traffic import COUNTERS, event_bytes, usage_totals
 from ringlake.functions.values import sum_or_zero
 from ringlake.jobs.flows import Flow, closing, keep_rejects, refine, track_current
-from ringlake.operators.frames import stack
 from ringlake.plans.feeds import CUSTOMERS, MESSAGES, USAGE_FIELDS
-from ringlake.plans.products import five_minute_usage, with_current_region
+from ringlake.plans.products import WINDOW_LENGTH, with_current_region
 from ringlake.session import in_parallel
-from ringlake.sources.broker import POSITION, raw_messages, stream_messages
-from ringlake.sources.extracts import read_extract
+from ringlake.sources.broker import POSITION, stream_messages
 from ringlake.streaming.dedup import RUN
-from ringlake.streaming.runs import WATERMARK_DELAY, append_stream, catch_up
+from ringlake.streaming.runs import append_stream, catch_up
 from ringlake.streaming.windows import window_totals
 from ringlake.tables.lake import Lake, writing_to
 from ringlake.tables.table import Batch
@@ -53,7 +51,7 @@ def usage_realtime_quarantine(
     """The messages that hold no valid usage event. Their position finds the raw text in bronze."""
     with writing_to(spark, lake_dir, _TRACK) as lake:
         ingest_messages(lake, data_dir)
-        keep_rejects(lake, MESSAGES)
+        keep_rejects(lake, MESSAGES, lake.stream(MESSAGES.bronze))
     return lake.read(MESSAGES.quarantine).select(*USAGE_FIELDS, *POSITION, "reject_reason")
 
 
@@ -124,52 +122,11 @@ def _close_regional_windows(lake: Lake) -> None:
 
     def write(events: DataFrame, batch: Batch) -> None:
         located = with_current_region(events, lake.read(CUSTOMERS.current))
-        rows = located.groupBy(F.window("event_time", "5 minutes"), *by).agg(
+        rows = located.groupBy(F.window("event_time", WINDOW_LENGTH), *by).agg(
             F.max("event_time").alias("event_time"), *usage_totals()
         )
         subtotals.append(rows.drop("window"), batch)
 
     catch_up(lake.stream(MESSAGES.silver), subtotals, write)
     totals = [F.sum(name).alias(name) for name in ("event_count", *COUNTERS)]
-    append_stream(window_totals(subtotals.read_stream(), by, totals, "5 minutes"), table)
-
-
-def realtime_reconciliation(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Run the realtime job on archived messages, and check its tables against those messages."""
-    with writing_to(spark, lake_dir, _TRACK) as lake:
-        process_messages(lake, data_dir, then=[closing("usage_realtime_5m")])
-    return reconcile(lake, raw_messages(read_extract(spark, data_dir, MESSAGES.bronze)))
-
-
-def reconcile(lake: Lake, messages: DataFrame) -> DataFrame:
-    """Compare the counts in a lake's realtime tables with those that one run should have left."""
-    tables = (MESSAGES.bronze, MESSAGES.silver, MESSAGES.quarantine, "usage_realtime_5m")
-    clean = MESSAGES.cleaned(messages)
-    watermark = clean.agg(F.max("event_time") - WATERMARK_DELAY).scalar()
-    closed = five_minute_usage(clean).where(F.col("window_end") <= watermark)
-    actual = _run_counts("actual", *map(lake.read, tables))
-    expected = _run_counts("expected", messages, clean, MESSAGES.rejected(messages), closed)
-    result = F.when(F.col("actual") == F.col("expected"), "PASS").otherwise("FAIL")
-    return actual.join(expected, "check_name").withColumn("result", result)
-
-
-def _run_counts(
-    name: str, bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, windows: DataFrame
-) -> DataFrame:
-    counts = [
-        bronze.agg(F.count("*").alias("bronze_rows")),
-        silver.groupBy("event_id")
-        .count()
-        .agg(
-            sum_or_zero("count").alias("silver_rows"),
-            F.count_if(F.col("count") > 1).alias("repeated_silver_ids"),
-        ),
-        quarantine.agg(F.count("*").alias("quarantine_rows")),
-        windows.agg(
-            F.count("*").alias("closed_windows"),
-            sum_or_zero("event_count").alias("closed_window_events"),
-        ),
-    ]
-    return stack(row.unpivot([], None, "check_name", name) for row in counts)
+    append_stream(window_totals(subtotals.read_stream(), by, totals, WINDOW_LENGTH), table)

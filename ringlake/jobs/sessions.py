@@ -31,7 +31,9 @@ def sessions_of(events: DataFrame) -> DataFrame:
     )
 
 
-def digital_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def digital_sessions(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """The finished visits: how each began and ended, and whether it led to an order."""
     with writing_to(spark, lake_dir) as lake:
         ingest(lake, DIGITAL.bronze, data_dir)

@@ -1,9 +1,11 @@
 """Jobs that each keep the silver or quarantine tables of one file-fed feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlake.jobs.bronze import ingest
+from ringlake.jobs.bronze import ingest, raw_stream
 from ringlake.jobs.flows import (
     keep_rejects,
     keep_valid,
@@ -24,79 +26,84 @@ from ringlake.plans.feeds import (
     USAGE_FIELDS,
     Feed,
 )
-from ringlake.sources.extracts import stream_extract
 from ringlake.streaming.dedup import RUN
 from ringlake.streaming.runs import append_stream
 from ringlake.tables.lake import Lake, writing_to
 
 
 def customer_changes_valid(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """The customer changes with a sound envelope and, unless they are deletes, a whole payload."""
     return _valid_rows(spark, CUSTOMERS, data_dir, lake_dir)
 
 
 def customer_quarantine(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """The customer changes that were rejected, with their origin, kept for investigation."""
     return _rejected_rows(spark, CUSTOMERS, data_dir, lake_dir)
 
 
 def subscription_changes_valid(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """The subscription changes with a sound envelope and, unless deletes, a plan and a status."""
     return _valid_rows(spark, SUBSCRIPTIONS, data_dir, lake_dir)
 
 
 def subscription_quarantine(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """The subscription changes that were rejected, with their origin, kept for investigation."""
     return _rejected_rows(spark, SUBSCRIPTIONS, data_dir, lake_dir)
 
 
-def invoices_valid(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The invoices with ids, a date, a status and an amount of at least 0, re-sent ones included."""
+def invoices_valid(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
+    """The invoices with ids, a date, a status and an amount of at least 0, repeats included."""
     return _valid_rows(spark, INVOICES, data_dir, lake_dir)
 
 
-def payments_valid(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def payments_valid(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """The payment attempts with ids, a time, a known status and an amount of at least 0."""
     return _valid_rows(spark, PAYMENTS, data_dir, lake_dir)
 
 
 def billing_quarantine(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """The invoices and payments that validation drops, so that no money vanishes unseen.
 
     `reject_reason` names the columns at fault.
     """
 
-    def rejects(feed: Feed) -> DataFrame:
+    def rejects(lake: Lake, feed: Feed) -> DataFrame:
         faults = F.array_join(feed.rule.failed_columns(), ", ")
-        rejected = feed.rejected(stream_extract(spark, data_dir, feed.bronze))
+        rejected = feed.rejected(raw_stream(lake, feed.bronze, data_dir))
         reason = F.concat_ws(": ", "reject_reason", faults)
         return rejected.withColumns({"feed": F.lit(feed.bronze), "reject_reason": reason})
 
     first = ("feed", "invoice_id", "payment_id", "customer_id", "invoice_date", "payment_time")
     with writing_to(spark, lake_dir) as lake:
-        rows = stack(map(rejects, (INVOICES, PAYMENTS)))
+        rows = stack(rejects(lake, feed) for feed in (INVOICES, PAYMENTS))
         ordered = rows.select(*first, *rows.drop(*first).columns)
         append_stream(ordered, lake.table("billing_quarantine"))
     return lake.read("billing_quarantine")
 
 
-def usage_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def usage_quarantine(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """Every invalid file-fed usage event with its origin, late ones and copies included."""
     return _rejected_rows(spark, USAGE, data_dir, lake_dir)
 
 
 def digital_quarantine(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """The app and web event lines that are no JSON or lack a member, with their origin.
 
@@ -111,14 +118,18 @@ def digital_quarantine(
     )
 
 
-def customer_current(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def customer_current(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """Each customer's latest state by sequence, whatever the order of arrival; none if deleted."""
     with writing_to(spark, lake_dir) as lake:
         refine(lake, CUSTOMERS, data_dir, then=[track_current])
     return lake.read("customer_current")
 
 
-def customer_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def customer_history(
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """One row per stretch of sequences in which a customer had one region and segment."""
     with writing_to(spark, lake_dir) as lake:
         refine(lake, CUSTOMERS, data_dir, then=[track_customer_history])
@@ -126,7 +137,7 @@ def customer_history(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def subscription_current(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """Each subscription's latest owner, plan and status. Cancelled ones stay; deleted ones go."""
     with writing_to(spark, lake_dir) as lake:
@@ -135,15 +146,19 @@ def subscription_current(
 
 
 def usage_events_clean(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str | None = None,
+    lake_dir: str | None = None,
+    validate_first: bool = False,
 ) -> DataFrame:
     """The first copy of each usage event, if it is valid.
 
     Within one run nothing is late. A later run drops the events that lie ten minutes or more
-    behind the newest one seen before, and copies of those that it still remembers.
+    behind the newest one seen before, and copies of those that it still remembers. With
+    `validate_first`, an invalid first copy does not keep a corrected one out.
     """
     with writing_to(spark, lake_dir) as lake:
-        refine(lake, USAGE, data_dir)
+        refine(lake, replace(USAGE, validate_first=validate_first), data_dir)
     return lake.read("usage_events_clean").select(*USAGE_FIELDS)
 
 
@@ -154,7 +169,7 @@ def usage_events_by_run(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def digital_events_clean(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """The first copy of each app and web event, if it is valid, with its payload as JSON text.
 
@@ -170,15 +185,17 @@ def digital_events_clean(
     )
 
 
-def _valid_rows(spark: SparkSession, feed: Feed, data_dir: str, lake_dir: str | None) -> DataFrame:
+def _valid_rows(
+    spark: SparkSession, feed: Feed, data_dir: str | None, lake_dir: str | None
+) -> DataFrame:
     with writing_to(spark, lake_dir) as lake:
-        keep_valid(lake, feed, data_dir)
+        keep_valid(lake, feed, raw_stream(lake, feed.bronze, data_dir))
     return lake.read(feed.silver)
 
 
 def _rejected_rows(
-    spark: SparkSession, feed: Feed, data_dir: str, lake_dir: str | None
+    spark: SparkSession, feed: Feed, data_dir: str | None, lake_dir: str | None
 ) -> DataFrame:
     with writing_to(spark, lake_dir) as lake:
-        keep_rejects(lake, feed, data_dir)
+        keep_rejects(lake, feed, raw_stream(lake, feed.bronze, data_dir))
     return lake.read(feed.quarantine)

@@ -14,6 +14,8 @@ from ringlake.tables.lake import Lake, writing_to
 from ringlake.tables.merge import merge
 from ringlake.tables.table import Batch, Table
 
+_SOURCES = ("FILE", "REALTIME")
+
 
 def expectation_report(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
@@ -84,17 +86,17 @@ def usage_table_clustering(
 def upsert_usage(table: Table, events: DataFrame, source: str) -> None:
     """Upsert the events of one `source`, FILE or REALTIME, by event id.
 
-    The table keeps what each source reported, so repeating an upsert changes nothing.
+    The table keeps the last report of each source, so repeating an upsert changes nothing. If a
+    source has used an id again after it was forgotten, the later event stands for it.
     """
     values = F.struct(*USAGE_FIELDS[1:])
-    reports = events.fillna(0, list(COUNTERS)).select(
-        "event_id",
-        *(F.when(F.lit(source == name), values).alias(name) for name in ("FILE", "REALTIME")),
-    )
+    reports = events.fillna(0, list(COUNTERS)).select("event_id", values.alias("report"))
+    unreported = reports.select("event_id", *(F.col("report").alias(name) for name in _SOURCES))
 
     def combine(stored: DataFrame | None) -> DataFrame:
-        rows = reports if stored is None else stack([reports, stored])
-        return rows.groupBy("event_id").agg(*(F.max(n).alias(n) for n in ("FILE", "REALTIME")))
+        rows = stack([reports, unreported.limit(0) if stored is None else stored])
+        merged = rows.groupBy("event_id").agg(*(F.max(n).alias(n) for n in (*_SOURCES, "report")))
+        return merged.withColumn(source, F.coalesce("report", source)).drop("report")
 
     merge(table, "event_id", reports, combine)
 

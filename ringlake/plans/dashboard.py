@@ -1,5 +1,7 @@
 """The governed customer measures, and the dashboard's questions over the customer view."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +30,28 @@ CUSTOMER_METRICS = MetricView(
 _DASHBOARD_LABELS = {"customer_count": "customers", "monthly_recurring_revenue": "monthly_revenue"}
 
 
+def customer_measures(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
+    """Any of the governed measures, all by default, by any of region, segment and plan_name."""
+    return CUSTOMER_METRICS.query(Datasets(spark, data_dir)["customer_360"], measures, by)
+
+
 def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline row: customers, active subscribers, recurring revenue and average active fee."""
-    view = Datasets(spark, data_dir)["customer_360"]
-    return CUSTOMER_METRICS.query(view).withColumnsRenamed(_DASHBOARD_LABELS)
+    return customer_measures(spark, data_dir).withColumnsRenamed(_DASHBOARD_LABELS)
+
+
+def subscribers_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers are active, and what their subscriptions bring in per month."""
+    return customer_measures(spark, data_dir, ["active_subscribers", "monthly_recurring_revenue"])
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and recurring revenue per region, the highest revenue first."""
-    view = Datasets(spark, data_dir)["customer_360"]
+    measures = ["customer_count", "monthly_recurring_revenue"]
     return (
-        CUSTOMER_METRICS.query(view, ["customer_count", "monthly_recurring_revenue"], ["region"])
+        customer_measures(spark, data_dir, measures, by=["region"])
         .withColumnsRenamed(_DASHBOARD_LABELS)
         .orderBy(F.desc_nulls_last("monthly_revenue"))
     )

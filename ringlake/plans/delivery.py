@@ -16,6 +16,7 @@ from ringlake.operators.ranking import first_per_key, top_per_key
 from ringlake.plans.datasets import Datasets
 from ringlake.plans.feeds import CUSTOMERS, DIGITAL, MESSAGES, SUBSCRIPTIONS, USAGE, USAGE_FIELDS
 from ringlake.streaming.runs import WATERMARK_DELAY
+from ringlake.tables.scratch import materialize
 
 # The arrival times up to which the monthly runs of the usage stream have read.
 MONTHLY_RUN_ENDS = (datetime(2025, 11, 1, tzinfo=UTC), datetime(2025, 12, 1, tzinfo=UTC))
@@ -119,22 +120,14 @@ def usage_row_disposition(
     Late rows and copies reach no table, so this is the only account of them. It is worked out from
     the raw rows alone, which makes it a check on the stream as well.
     """
-    typed = Datasets(spark, data_dir).typed(USAGE).withColumn("run_no", run_number(run_ends))
-    run_no, time = F.col("run_no"), F.col("event_time")
-    newest_before = [F.max(F.when(run_no <= done, time)) for done in range(len(run_ends) + 1)]
-    newest = F.element_at(typed.agg(F.array(*newest_before)).scalar(), run_no)
-    rows = typed.withColumns(
-        {"watermark": newest - WATERMARK_DELAY, "valid": USAGE.rule.holds(), "bytes": event_bytes()}
-    ).withColumn("late", F.coalesce(time <= F.col("watermark"), F.lit(False)))
+    rows = _as_run(Datasets(spark, data_dir).typed(USAGE), run_ends)
 
     # Every valid row in time is booked as a duplicate, and the accepted ones are then moved over.
     verdict = F.when(~F.col("valid"), "REJECTED").when(F.col("late"), "LATE").otherwise("DUPLICATE")
     booked = rows.select("run_no", "bytes", verdict.alias("disposition"), F.lit(1).alias("sign"))
     transfer = F.create_map(F.lit("DUPLICATE"), F.lit(-1), F.lit("ACCEPTED"), F.lit(1))
-    moved = (
-        _kept_rows(rows.where(~F.col("late") & F.col("event_id").isNotNull()))
-        .where("valid")
-        .select("run_no", "bytes", F.explode(transfer).alias("disposition", "sign"))
+    moved = _accepted(rows).select(
+        "run_no", "bytes", F.explode(transfer).alias("disposition", "sign")
     )
     return (
         stack([booked, moved])
@@ -147,8 +140,37 @@ def usage_row_disposition(
     )
 
 
-def _kept_rows(in_time: DataFrame) -> DataFrame:
-    """Each id's first row of each run, unless a row kept in an earlier run still holds the id."""
+def usage_lost_to_lateness(
+    spark: SparkSession, data_dir: str, run_ends: Sequence[datetime] = MONTHLY_RUN_ENDS
+) -> DataFrame:
+    """The valid usage events that came late, and of which no run accepted any copy.
+
+    They are in neither silver nor quarantine, so this is the list from which to bill them
+    afterwards. `seconds_behind` is how far the event lay behind the watermark of its run.
+    """
+    rows = _as_run(Datasets(spark, data_dir).typed(USAGE), run_ends)
+    late = materialize(USAGE.first_copies(rows.where("late AND valid")))
+    namesakes = skew_join(rows, late.select("event_id"), "event_id", "left_semi")
+    behind = F.timestamp_diff("SECOND", "event_time", "watermark").alias("seconds_behind")
+    return late.join(_accepted(namesakes), "event_id", "left_anti").select(
+        *USAGE_FIELDS, "_ingested_at", "run_no", behind
+    )
+
+
+def _as_run(usage: DataFrame, run_ends: Sequence[datetime]) -> DataFrame:
+    """Typed usage rows with their run, its `watermark`, and whether they are `valid` and `late`."""
+    numbered = usage.withColumn("run_no", run_number(run_ends))
+    run_no, time = F.col("run_no"), F.col("event_time")
+    newest_before = [F.max(F.when(run_no <= done, time)) for done in range(len(run_ends) + 1)]
+    newest = F.element_at(numbered.agg(F.array(*newest_before)).scalar(), run_no)
+    return numbered.withColumns(
+        {"watermark": newest - WATERMARK_DELAY, "valid": USAGE.rule.holds(), "bytes": event_bytes()}
+    ).withColumn("late", F.coalesce(time <= F.col("watermark"), F.lit(False)))
+
+
+def _accepted(rows: DataFrame) -> DataFrame:
+    """Each id's first row in time of each run, if it is valid and no earlier run holds the id."""
+    in_time = rows.where("NOT late AND event_id IS NOT NULL")
 
     def keep_if_free(kept: Column, row: Column) -> Column:
         held = F.exists(kept, lambda old: row["watermark"] < old["event_time"] + WATERMARK_DELAY)
@@ -160,7 +182,8 @@ def _kept_rows(in_time: DataFrame) -> DataFrame:
         first_per_key(in_time, ["event_id", "run_no"], USAGE.order())
         .groupBy("event_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("firsts"))
-        .select(F.inline(F.aggregate("firsts", F.slice("firsts", 1, 0), keep_if_free)))
+        .select("event_id", F.inline(F.aggregate("firsts", F.slice("firsts", 1, 0), keep_if_free)))
+        .where("valid")
     )
 
 

@@ -1,5 +1,7 @@
 """App and web events: what their payloads hold, and what campaigns achieve."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ringlake.plans.subscriptions import is_active, periods_of
 
 ATTRIBUTION_WINDOW = "168 HOURS"
 
-# Where a payload keeps each text attribute.
+# Where a payload keeps each known attribute.
 _TEXT_PATHS = {
     "channel": "$.channel",
     "device_id": "$.device.id",
@@ -24,6 +26,7 @@ _TEXT_PATHS = {
     "geo_region": "$.geo.region",
     "first_trial": "$.trials[0].name",
 }
+_NUMBER_PATHS = {"accuracy_m": "$.geo.accuracy_m"}
 
 # The JSON parser accepts 1,000 levels of nesting, and LIMIT ALL lifts Spark's cap on the rows.
 _VALUES_OF_SHAPES = """
@@ -42,12 +45,16 @@ def has_payload() -> Column:
     return F.col("payload").isNotNull() & ~F.is_variant_null("payload")
 
 
-def payload_attributes(events: DataFrame) -> DataFrame:
-    """The known payload attributes as typed columns; null wherever a payload has another shape."""
+def payload_attributes(
+    events: DataFrame,
+    texts: Mapping[str, str] = _TEXT_PATHS,
+    numbers: Mapping[str, str] = _NUMBER_PATHS,
+) -> DataFrame:
+    """The payload's values at named paths, as typed columns; null where it has another shape."""
     return events.select(
         *DIGITAL_FIELDS,
-        *(text_at("payload", path).alias(name) for name, path in _TEXT_PATHS.items()),
-        number_at("payload", "$.geo.accuracy_m").alias("accuracy_m"),
+        *(text_at("payload", path).alias(name) for name, path in texts.items()),
+        *(number_at("payload", path).alias(name) for name, path in numbers.items()),
     )
 
 

@@ -11,6 +11,8 @@ from ringlake.operators.joins import skew_join
 from ringlake.operators.privacy import refuse_personal, tag_personal
 from ringlake.streaming.windows import window_totals
 
+WINDOW_LENGTH = "5 minutes"
+
 _CUSTOMER_COLUMNS = ("customer_id", "customer_name", "email", "region", "segment")
 _PLAN_COLUMNS = ("plan_id", "plan_name", "monthly_fee", "data_gb")
 
@@ -95,6 +97,6 @@ def daily_usage_by_region(usage: DataFrame, customers: DataFrame) -> DataFrame:
     return located.groupBy(usage_date(), "region", "event_type").agg(*usage_totals())
 
 
-def five_minute_usage(usage: DataFrame, by: Sequence[str] = ("event_type",)) -> DataFrame:
+def five_minute_usage(usage: DataFrame) -> DataFrame:
     """Usage totals per five minutes of event time."""
-    return window_totals(usage, by, usage_totals(), "5 minutes")
+    return window_totals(usage, ["event_type"], usage_totals(), WINDOW_LENGTH)

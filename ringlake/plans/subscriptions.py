@@ -62,6 +62,11 @@ def customer_mrr(periods: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
+def subscription_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, before and after images and deletes that lead to the current subscriptions."""
+    return SUBSCRIPTIONS.log.change_feed(Datasets(spark, data_dir)["subscription_changes_valid"])
+
+
 def subscription_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who had which plan and status when: from `valid_from` up to `valid_to`, null while open."""
     return periods_of(Datasets(spark, data_dir)["subscription_changes_valid"])

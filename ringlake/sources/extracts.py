@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringlake.sources.files import file_stream
+from ringlake.sources.files import file_stream, no_rows
 from ringlake.sources.landing import with_parsed_event
 from ringlake.sources.schemas import EXTRACTS
 
 
+def extract_name(table: str) -> str:
+    """The name of the file or directory that holds a raw table."""
+    return f"{table}.parquet"
+
+
 def extract_path(folder: str, name: str) -> str:
     """Where the extract of a raw table lies."""
-    return f"{folder}/{name}.parquet"
+    return f"{folder}/{extract_name(name)}"
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,7 +31,7 @@ def stream_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def empty_extract(spark: SparkSession, name: str) -> DataFrame:
     """No rows, with the columns of a raw table."""
-    return _as_bronze(name, spark.read.schema(EXTRACTS[name]).parquet())
+    return _as_bronze(name, no_rows(spark, EXTRACTS[name]))
 
 
 def _as_bronze(name: str, rows: DataFrame) -> DataFrame:

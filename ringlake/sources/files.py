@@ -1,7 +1,8 @@
-"""Discovery of new files."""
+"""Discovery of new files, and what stands in for them while there are none."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -10,3 +11,8 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     By default Spark passes over files that are a week older than the newest one it has seen.
     """
     return spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A scan of no files."""
+    return spark.read.schema(schema).parquet()

@@ -27,7 +27,6 @@ def append_first_events(
     table: Table,
     first_copies: Callable[[DataFrame], DataFrame],
     is_acceptable: Column,
-    name: str = "main",
 ) -> None:
     """Append the first copy of each new `event_id`, if it is acceptable.
 
@@ -50,7 +49,8 @@ def append_first_events(
         kept = kept.withColumn(RUN, F.lit(batch.number + 1))
 
         draft = table.write_draft(kept.withColumn(_ACCEPTED, is_acceptable), [_ACCEPTED])
-        written = table.spark.read.schema(held.schema).parquet(draft.path).select(*_IDS)
+        parts = [part.path for part in draft.children(f"{_ACCEPTED}=*")]
+        written = table.spark.read.schema(held.schema).parquet(*parts)
         still_held = held.union(written).where(micros + _DELAY_MICROS > seen.get["watermark"])
         remembered = memory.write_draft(still_held.hint("rebalance"))
         if not base.holds(batch):
@@ -58,4 +58,4 @@ def append_first_events(
         # Committed last: until then, a replay of the batch starts from the same memory.
         memory.commit(remembered, before.replaced(held.schema, batch, seen.get))
 
-    catch_up(events, table, write, name)
+    catch_up(events, table, write)

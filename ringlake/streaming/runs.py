@@ -6,10 +6,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from ringlake.sources.files import no_rows
 from ringlake.tables.table import Batch, Table
 
 # How far an event may lag behind the newest one before it counts as late.
 WATERMARK_DELAY = timedelta(minutes=10)
+# The name of a table's stream, if it has only one.
+MAIN_STREAM = "main"
 
 _log = logging.getLogger(__name__)
 
@@ -18,12 +21,13 @@ def catch_up(
     stream: DataFrame,
     table: Table,
     write: Callable[[DataFrame, Batch], None],
-    name: str = "main",
+    name: str = MAIN_STREAM,
 ) -> None:
     """Hand everything that is new in the stream to `write` as one batch, then stop.
 
     Progress is kept inside the table's folder, under `name` if several streams feed it. After a
-    failure Spark offers the same batch again, and the table's writes know it by its `Batch`.
+    failure Spark offers the same batch again, and the table's writes know it by its `Batch`. The
+    table exists afterwards, even if the stream has had no files yet.
     """
     query = (
         stream.writeStream.foreachBatch(lambda rows, number: write(rows, Batch(name, number)))
@@ -35,14 +39,16 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        write(no_rows(table.spark, stream.schema), Batch("creation", 0))
     if _log.isEnabledFor(logging.INFO):
         for batch in query.recentProgress:
             rules = {rule: counts.asDict() for rule, counts in batch.observedMetrics.items()}
             _log.info("%s read %d rows %s", table.location.name, batch.numInputRows, rules or "")
 
 
-def append_stream(stream: DataFrame, table: Table, name: str = "main") -> None:
-    """Append the new rows of a stream exactly once. The table exists afterwards, even if empty."""
+def append_stream(stream: DataFrame, table: Table, name: str = MAIN_STREAM) -> None:
+    """Append the new rows of a stream exactly once."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
         if table.latest().holds(batch):
@@ -52,5 +58,8 @@ def append_stream(stream: DataFrame, table: Table, name: str = "main") -> None:
             table.append(rows, batch)
 
     catch_up(stream, table, write, name)
-    if not table.exists():
-        table.append(table.spark.createDataFrame([], stream.schema))
+
+
+def runs_so_far(table: Table) -> int:
+    """How many runs have brought the table new input."""
+    return table.latest().batches.get(MAIN_STREAM, -1) + 1

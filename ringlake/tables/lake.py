@@ -22,6 +22,7 @@ class Lake:
         self.root = Location(spark, folder or scratch_folder(spark))
 
     def table(self, name: str) -> Table:
+        """The table of a dataset, whether or not it has been written."""
         properties = CATALOG[name]
         return Table(self.root / properties["layer"] / name, properties)
 
@@ -29,6 +30,10 @@ class Lake:
         """Whether the dataset has been written."""
         return name in CATALOG and self.table(name).exists()
 
+    def stored(self) -> list[str]:
+        """The names of the datasets that have been written."""
+        return [name for name in CATALOG if self.has(name)]
+
     def read(self, name: str) -> DataFrame:
         """A dataset as it stands now."""
         return self.table(name).read()
@@ -39,7 +44,7 @@ class Lake:
 
     def create_views(self, entitled: bool = False) -> list[str]:
         """Offer each stored dataset to `spark.sql` under its name, masked unless `entitled`."""
-        names = [name for name in CATALOG if self.has(name)]
+        names = self.stored()
         for name in names:
             mask_personal(self.read(name), entitled).createOrReplaceTempView(name)
         return names
