@@ -22,17 +22,29 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def fetch(statement: str, folder: str | Path) -> list[dict]:
+    """The rows of a statement over the tables in the folder."""
+    with connect(folder) as database:
+        return _plain(database.sql(statement).to_arrow_table()).to_pylist()
+
+
+def values(result: DataFrame, *columns: str) -> list:
+    """The rows as sorted tuples, or as bare values if there is one column. Times are in UTC."""
+    table = _plain((result.select(*columns) if columns else result).toArrow())
+    rows = sorted(zip(*table.to_pydict().values()), key=lambda row: [(v is None, v) for v in row])
+    return [row[0] for row in rows] if table.num_columns == 1 else rows
+
+
 def assert_equals_statement(result: DataFrame, statement: str, folder: str | Path) -> int:
     """Check names, types and the rows with their multiplicity. Returns the number of rows."""
     with connect(folder) as database:
         expected = _plain(database.sql(statement).to_arrow_table())
     actual = _plain(result.toArrow())
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    assert actual.schema == expected.schema, (actual.schema, expected.schema)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
-        assert all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
-    assert len(actual_rows) == len(expected_rows)
+        assert all(map(_same, actual_row, expected_row)), (folder, actual_row, expected_row)
+    assert len(actual_rows) == len(expected_rows), (folder, len(actual_rows), len(expected_rows))
     return len(actual_rows)
 
 
