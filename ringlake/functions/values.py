@@ -11,8 +11,7 @@ AMOUNT_TOTAL = "decimal(28,2)"
 
 def instant(text: Column) -> Column:
     """An ISO 8601 date, or date and time, as a timestamp."""
-    # The session is in UTC, so a final Z adds nothing but a time zone lookup for every row.
-    return F.when(_starts_with_year(text), F.rtrim(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(_starts_with_year(text), text.try_cast("timestamp"))
 
 
 def calendar_date(text: Column) -> Column:

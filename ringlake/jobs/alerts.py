@@ -126,7 +126,7 @@ def _due(months: DataFrame, allowances: DataFrame, alerts: DataFrame | None) ->
 
 def _crossings(events: DataFrame, due: DataFrame) -> DataFrame:
     """For each due alert, the first event with which the month's total reaches the threshold."""
-    concerned = skew_join(events, due.select(*_MONTH), _MONTH, "left_semi")
+    concerned = materialize(skew_join(events, due.select(*_MONTH), _MONTH, "left_semi"))
     order = KeyOrder(concerned, _MONTH, ["event_time", "event_id"])
     running = order.annotate(concerned, used_before=sum_before(F.col("bytes")))
     used = F.col("used_before") + F.col("bytes")

@@ -38,9 +38,11 @@ def late_payment_risk(
     scored = (
         settlements(invoices, payments)
         .where(month_of("invoice_date") == cutoff)
-        .select("invoice_id", "customer_id", "invoice_date", "amount", _is_late().alias("paid_late"))
+        .withColumn("paid_late", _is_late())
+        .select("invoice_id", "customer_id", "invoice_date", "amount", "paid_late")
     )
-    examples = materialize(stack([past, scored])).withColumn("month_start", month_of("invoice_date"))
+    billed_in = month_of("invoice_date")
+    examples = materialize(stack([past, scored])).withColumn("month_start", billed_in)
     features = [
         smoothed_share("late", "invoices", 0.15),
         smoothed_share("days_taken", "invoices", PAYMENT_TERM_DAYS / 2),

@@ -15,13 +15,17 @@ def skew_join(
 ) -> DataFrame:
     """An equi-join in which the facts of a busy key are split over several tasks.
 
-    Adaptive execution broadcasts `partners` if their measured size allows it. Otherwise it splits
-    oversized partitions, but only if both sides come straight from a shuffle, and a side that was
-    just grouped by the key needs none. A `coalesce` that merges nothing makes Spark forget that
-    partitioning, so the split is always possible.
+    Adaptive execution broadcasts `partners` if their measured size allows it, and otherwise splits
+    oversized partitions. It can only do so if both sides come straight from a shuffle and no later
+    step builds on the join's partitioning, so both are made sure of here.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return facts.join(partners.coalesce(_MORE_THAN_ANY_STAGE_HAS), keys, how)
+    return _forget_partitioning(facts.join(_forget_partitioning(partners), keys, how))
+
+
+def _forget_partitioning(rows: DataFrame) -> DataFrame:
+    """A `coalesce` that merges nothing moves no row, but hides how the rows are partitioned."""
+    return rows.coalesce(_MORE_THAN_ANY_STAGE_HAS)
 
 
 def as_of_join(

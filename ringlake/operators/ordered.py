@@ -24,7 +24,8 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_CUTS = 16_384
 
 _SAMPLES_PER_SLICE = 8
-_ROW_BYTES = 100
+# A low guess at the size of a row in a file. Input smaller than one slice is not even sampled.
+_ROW_BYTES = 20
 _SLICE = "_slice"
 
 
@@ -89,7 +90,8 @@ class KeyOrder:
 
     Keys must not be null, and `order` must tell the rows of a key apart. The sample is drawn by
     a hash of `sample_by`, all key and order columns by default. If `rows` were deduplicated by
-    an id, naming it lets Catalyst draw the sample below that shuffle.
+    an id, naming it lets Catalyst draw the sample below that shuffle. The rows of busy keys are
+    read more than once, so rows that come out of a join should be written down first.
     """
 
     def __init__(
@@ -144,10 +146,9 @@ class KeyOrder:
             *(F.col("col")[key].alias(key) for key in self.keys), (F.col("pos") + 1).alias(_SLICE)
         )
         position = F.col("_position")
+        sums = [look.of_slice(F.col(name), position).alias(name) for name, look in looks.items()]
         summaries = (
-            stack([values.where(has_value), openings])
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(look.of_slice(F.col(name), position).alias(name) for name, look in looks.items()))
+            stack([values.where(has_value), openings]).groupBy(*self.keys, _SLICE).agg(*sums)
         )
 
         def across_slices(name: str, look: Look) -> Column:

@@ -35,7 +35,7 @@ def cdc_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for feed in (CUSTOMERS, SUBSCRIPTIONS)
     )
-    arrivals = changes.groupBy(*changes.columns).agg(F.count("*").alias("copies"))
+    arrivals = materialize(changes.groupBy(*changes.columns).agg(F.count("*").alias("copies")))
     position, copies = ["feed", "key", "sequence"], F.col("copies")
 
     # Within one instant rows are ordered by sequence, so only a strictly earlier row is greater.
@@ -46,10 +46,8 @@ def cdc_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     first_sent = arrivals.groupBy(*position, "event_id").agg(
         F.min("_ingested_at").alias("_ingested_at"), F.min_by(copies, "_ingested_at").alias("first")
     )
-    contested = arrivals.groupBy(*position).agg(
-        (F.min("event_id") != F.max("event_id")).alias("is_contested")
-    )
-    conflicts = skew_join(arrivals, contested.where("is_contested"), position, "left_semi")
+    contested = first_sent.groupBy(*position).count().where("count > 1")
+    conflicts = skew_join(arrivals, contested, position, "left_semi")
     return (
         stack([in_order, first_sent, conflicts.withColumn("conflicting", copies)])
         .groupBy("feed", F.to_date("_ingested_at").alias("arrival_date"))

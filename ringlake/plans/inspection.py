@@ -17,8 +17,8 @@ def inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
 
     def entry(name: str) -> tuple:
         version = lake.table(name).latest()
-        notes, tagged = version.notes, personal_columns(lake.read(name))
-        return name, notes["layer"], version.number, tagged, notes.get("inputs"), notes["description"]
+        layer, inputs, description = map(version.notes.get, ("layer", "inputs", "description"))
+        return name, layer, version.number, personal_columns(lake.read(name)), inputs, description
 
     return spark.createDataFrame(map(entry, lake.stored()), _INVENTORY)
 
@@ -26,7 +26,9 @@ def inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
 def unused_folders(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The folders of old versions and abandoned writes, for a retention job to remove."""
     lake = Lake(spark, lake_dir)
-    found = [(name, old.path) for name in lake.stored() for old in lake.table(name).unused_folders()]
+    found = [
+        (name, old.path) for name in lake.stored() for old in lake.table(name).unused_folders()
+    ]
     return spark.createDataFrame(found, "dataset string, folder string")
 
 

@@ -123,8 +123,9 @@ def subscription_cohort_retention(spark: SparkSession, data_dir: str) -> DataFra
         .withColumn("activated_at", F.min("active_at").over(Window.partitionBy("subscription_id")))
         .withColumn("cohort_month", month_of("activated_at"))
     )
+    month = F.greatest("month_start", "cohort_month").alias("month_start")
     cohorts = (
-        steps.groupBy("cohort_month", F.greatest("month_start", "cohort_month").alias("month_start"))
+        steps.groupBy("cohort_month", month)
         .agg(
             F.count_if(F.col("active_at") == F.col("activated_at")).alias("joined"),
             F.sum("step").alias("step"),

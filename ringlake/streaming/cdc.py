@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from ringlake.operators.cdc import DELETE, OP, UPSERT, ChangeLog
 from ringlake.operators.joins import skew_join
 from ringlake.tables.merge import merge
+from ringlake.tables.scratch import materialize
 from ringlake.tables.table import TOMBSTONE, Batch, Table
 
+_RESTART = "_restart"
+
 
 def apply_changes(log: ChangeLog, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Current-state rows after some changes.
@@ -48,19 +51,23 @@ def merge_history(
     def combine(stored: DataFrame | None) -> DataFrame:
         if stored is None:
             return log.history(changes, tracked)
-        start, restart = F.col("start_sequence"), F.col("_restart")
-        earliest = changes.groupBy(log.key).agg(F.min(log.sequence).alias("_restart"))
-        enclosing = (
-            skew_join(stored, earliest, log.key, "inner")
-            .where(start < restart)
-            .groupBy(log.key)
-            .agg(F.max(start).alias("_restart"))
-        )
-        restarts = earliest.union(enclosing).groupBy(log.key).agg(F.min(restart).alias("_restart"))
-        untouched = skew_join(stored, restarts, log.key).where(restart.isNull() | (start < restart))
-        replayed = skew_join(all_changes, restarts, log.key, "inner").where(
-            F.col(log.sequence) >= restart
-        )
-        return log.history(replayed, tracked).unionByName(untouched.drop("_restart"))
+        restarts, restart = materialize(_restarts(log, stored, changes)), F.col(_RESTART)
+        is_earlier = restart.isNull() | (F.col("start_sequence") < restart)
+        untouched = skew_join(stored, restarts, log.key).where(is_earlier)
+        replayed = skew_join(all_changes.select(*log.columns, OP), restarts, log.key, "inner")
+        rebuilt = log.history(materialize(replayed.where(F.col(log.sequence) >= restart)), tracked)
+        return rebuilt.unionByName(untouched.drop(_RESTART))
 
     merge(table, log.key, changes, combine, batch)
+
+
+def _restarts(log: ChangeLog, versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each changed key, the sequence from which on its history is rebuilt."""
+    earliest = changes.groupBy(log.key).agg(F.min(log.sequence).alias(_RESTART))
+    enclosing = (
+        skew_join(versions, earliest, log.key, "inner")
+        .where(F.col("start_sequence") < F.col(_RESTART))
+        .groupBy(log.key)
+        .agg(F.max("start_sequence").alias(_RESTART))
+    )
+    return earliest.union(enclosing).groupBy(log.key).agg(F.min(_RESTART).alias(_RESTART))

@@ -12,7 +12,7 @@ from random import Random
 # The last two sort differently by code point than by UTF-16 unit.
 _CUSTOMERS = [*(f"C{number}" for number in range(1, 26)), "c1", " C1", "", "C～", "C\U0001f4de"]
 _UNREADABLE_TIMES = ["", "soon", "31.12.2025 10:15", "2025-02-30T00:00:00Z", "1764547200000"]
-_RESCUED = ['{"extra":null}', '{"amount":"x","Op":1}', '{"note":"a@b.example"}', "{cut", "[1]", "{}"]
+_RESCUED = ['{"extra":null}', '{"amount":"x","Op":1}', '{"to":"a@b.example"}', "{cut", "[1]", "{}"]
 _BROKEN_LINES = ["", "  ", "null", "[1]", '"text"', '{"event_id":', "{}", "{'event_id':'E1'}"]
 _PAYLOADS = [
     None,

@@ -11,7 +11,7 @@ from ringlake.tables.location import Location
 from ringlake.tables.table import Table
 from tests.compare import values
 
-LOG = ChangeLog(key="key", columns=("key", "sequence", "note", "place"), ties=("note", "place", "op"))
+LOG = ChangeLog("key", columns=("key", "sequence", "note", "place"), ties=("note", "place", "op"))
 SCHEMA = "key string, sequence int, note int, place string, op string, time int"
 
 
@@ -58,7 +58,7 @@ def test_the_timeline_shows_the_winner_among_the_changes_in_effect(cramped, chan
     periods = values(timeline.where("state IS NOT NULL"), "key", "since", "until", "state.place")
     for now in range(21):
         current, _, _ = replay([change for change in changes if change[-1] <= now])
-        covering = [(key, place) for key, since, end, place in periods if since <= now < (end or 99)]
+        covering = [(key, place) for key, since, to, place in periods if since <= now < (to or 99)]
         assert covering == [(key, place) for key, _, _, place in current]
 
 

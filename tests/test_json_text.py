@@ -39,7 +39,8 @@ def test_fields_and_rescued_members_match_a_plain_parser(spark):
     dice = Random(5)
 
     def random_object() -> str:
-        members = (f'"{dice.choice(NAMES)}": {dice.choice(SENT)}' for _ in range(dice.randint(0, 4)))
+        names = dice.choices(NAMES, k=dice.randint(0, 4))
+        members = (f'"{name}": {dice.choice(SENT)}' for name in names)
         return f"{{{', '.join(members)}}}"
 
     lines = {*NO_OBJECTS, *(random_object() for _ in range(3_000))}

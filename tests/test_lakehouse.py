@@ -112,7 +112,8 @@ def test_the_change_feed_has_all_four_kinds_of_row(spark, lake):
 
 
 def test_usage_of_deleted_customers_has_no_region_and_mistyped_usage_is_held(lake):
-    assert values(lake.read("usage_by_region"), "region", "bytes_up") == [("SOUTH", 5), (None, None)]
+    totals = values(lake.read("usage_by_region"), "region", "bytes_up")
+    assert totals == [("SOUTH", 5), (None, None)]
     assert values(lake.read("usage_quarantine"), "event_id") == ["U3"]
 
 
@@ -131,7 +132,8 @@ def test_only_entitled_viewers_see_addresses(spark, lake):
 
 
 def test_every_stored_email_column_is_tagged(spark, lake):
-    tagged = dict(values(inspection.inventory(spark, lake.root.path), "dataset", "personal_columns"))
+    inventory = inspection.inventory(spark, lake.root.path)
+    tagged = dict(values(inventory, "dataset", "personal_columns"))
     assert tagged.keys() >= set(lakehouse.DATASETS)
     for name, columns in tagged.items():
         assert columns == [column for column in lake.read(name).columns if column == "email"]
@@ -186,7 +188,8 @@ def test_reconciliation_notices_a_stale_customer_and_a_doubled_version(spark, la
 def test_new_billing_files_restate_old_dates(spark, lake_dir, landing):
     first, second, third = (date(2025, 3, day) for day in (1, 2, 3))
     invoices = [invoice("I1", 100), invoice("I2", 80, str(second)), invoice("I4", -1)]
-    payments = [payment("Y1", "I2", 90), payment("Y2", "I3", 10), payment("Y3", "I1", 5, status="x")]
+    payments = [payment("Y1", "I2", 90), payment("Y2", "I3", 10)]
+    payments += [payment("Y3", "I1", 5, status="FAILED")]
     land(landing, invoices=invoices, payments=payments)
     lakehouse.refresh(spark, lake_dir, None, landing, ["billing_summary"])
     late_invoices = [invoice("I1", 100), invoice("I3", 10, str(third))]

@@ -22,7 +22,8 @@ from tests.compare import values
 RULE = Rule(
     "sound_order",
     "Bad order",
-    one_of("kind", ["BUY", "VOID"]) | unless("kind = 'VOID'", present("item") | {"size": "size > 0"}),
+    one_of("kind", ["BUY", "VOID"])
+    | unless("kind = 'VOID'", present("item") | {"size": "size > 0"}),
 )
 
 SALES = MetricView(
@@ -47,7 +48,8 @@ def sales(spark):
 
 def test_every_row_is_either_kept_or_rejected(orders):
     assert values(RULE.keep(orders), "id") == [1, 2]
-    assert values(RULE.rejects(orders), "id", "reject_reason") == [(3, "Bad order"), (4, "Bad order")]
+    rejected = values(RULE.rejects(orders), "id", "reject_reason")
+    assert rejected == [(3, "Bad order"), (4, "Bad order")]
 
 
 def test_a_rule_names_the_columns_at_fault(orders):

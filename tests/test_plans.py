@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ringlake.cli import commands
 from ringlake.operators.joins import skew_join
+from ringlake.operators.ranking import first_per_key
 from ringlake.operators.sizing import estimated_bytes
 from ringlake.plans import inspection
 from ringlake.plans.datasets import Datasets
@@ -21,7 +22,8 @@ from ringlake.tables.lake import Lake
 REPORTS = [
     function
     for function in commands().values()
-    if function.__module__.startswith("ringlake.plans") and function.__module__ != inspection.__name__
+    if function.__module__.startswith("ringlake.plans")
+    and function.__module__ != inspection.__name__
 ]
 
 
@@ -73,6 +75,13 @@ def test_a_join_with_a_grouped_side_splits_the_busy_key(skew_prone):
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_step_after_a_join_does_not_gather_the_busy_key_again(skew_prone):
+    facts = facts_with_a_busy_key(skew_prone)
+    joined = skew_join(facts, skew_prone.range(10).toDF("customer_id"), "customer_id", "inner")
+    firsts = first_per_key(joined, ["customer_id", "subscription_id"], ["subscription_id"])
+    assert re.search(r"hashpartitioning\(customer_id\S+ subscription_id", plan_of(firsts))
+
+
 def test_the_customer_view_splits_an_account_with_a_third_of_all_subscriptions(skew_prone, awkward):
     blank = dict.fromkeys(["customer_name", "email", "region", "segment"], F.lit(""))
     customers = skew_prone.range(6_000).toDF("customer_id").withColumns(blank)
@@ -87,7 +96,8 @@ def test_batches_of_a_stream_are_planned_adaptively_and_know_their_size(spark, s
     folder, table, seen = str(samples / "sf0.01"), Lake(spark, lake_dir).table("invoices"), []
 
     def write(rows, batch):
-        seen.append((rows.sparkSession.conf.get("spark.sql.adaptive.enabled"), estimated_bytes(rows)))
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled")
+        seen.append((adaptive, estimated_bytes(rows)))
         table.append(rows, batch)
 
     catch_up(stream_extract(spark, folder, "invoices"), table, write)

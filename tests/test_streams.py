@@ -78,8 +78,9 @@ def test_late_events_are_dropped_and_ids_are_forgotten(spark, run, lake_dir):
     held_ids = Lake(spark, lake_dir).table("usage_events_clean").side_table("held_ids")
     assert values(held_ids.read(), "event_id") == ["held", "new"]
 
-    second = [usage("old", "10:15"), usage("held", "10:15"), usage("just in time", "10:10:00.000001")]
-    run(job, usage_events=[*second, usage("late", "10:10"), usage("bad", "09:00", "FAX")])
+    second = [usage("old", "10:15"), usage("held", "10:15"), usage("bad", "09:00", "FAX")]
+    second += [usage("late", "10:10"), usage("just in time", "10:10:00.000001")]
+    run(job, usage_events=second)
     assert values(silver.usage_events_by_run(spark, lake_dir), "run_no", "event_id") == [
         (1, "held"),
         (1, "new"),
@@ -131,13 +132,14 @@ def test_a_session_goes_on_after_a_restart_and_a_gap_of_exactly_30_minutes(run):
     ]
 
 
-def test_an_alert_moves_to_an_earlier_event_when_usage_arrives_out_of_order(run):
-    def alerts(*events, **tables):
-        raised = run(allowance_alerts_stream, usage_events=events, **tables)
+def test_an_alert_moves_to_an_earlier_event_when_usage_arrives_out_of_order(run, inbox):
+    def alerts(*events):
+        raised = run(allowance_alerts_stream, usage_events=events)
         return values(raised, "threshold_pct", "event_id", "used_bytes")
 
-    terms = {"ref_plans": [plan("P1", 9.0, 1)], "subscriptions_cdc": [subscription("S", 1, "C1", "P1")]}
-    assert alerts(usage("b", "10:02", bytes_up=700 * MB), **terms) == []
+    deliver(inbox, ref_plans=[plan("P1", 9.0, data_gb=1)])
+    deliver(inbox, subscriptions_cdc=[subscription("S1", 1, "C1", "P1")])
+    assert alerts(usage("b", "10:02", bytes_up=700 * MB)) == []
     assert alerts(usage("c", "10:03", bytes_up=100 * MB)) == [(80, "c", 800 * MB)]
     moved = [(80, "b", 950 * MB), (100, "c", 1050 * MB)]
     assert alerts(usage("a", "10:01", bytes_up=250 * MB)) == moved

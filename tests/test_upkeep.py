@@ -27,7 +27,8 @@ def test_replay_releases_only_the_changes_with_nothing_else_wrong(spark, inbox,
     for from_replay in (True, False):
         current = upkeep.customer_quarantine_replay(spark, inbox, lake_dir)
         assert values(current, "region", "from_replay") == [("SOUTH", from_replay)]
-        assert values(silver.customer_quarantine(spark, inbox, lake_dir), "customer_id") == ["broken"]
+        still_held = silver.customer_quarantine(spark, inbox, lake_dir)
+        assert values(still_held, "customer_id") == ["broken"]
         assert silver.customer_changes_valid(spark, inbox, lake_dir).count() == 6
 
 
@@ -56,9 +57,11 @@ def test_clustering_spreads_the_busiest_customer_and_keeps_others_together(
 ):
     spark = session_with({"spark.sql.adaptive.coalescePartitions.enabled": False})
     owners = ["fleet" if number % 3 == 0 else f"C{number % 100}" for number in range(6_000)]
-    deliver(inbox, usage_events=[usage(f"U{n}", "10:00", customer_id=c) for n, c in enumerate(owners)])
+    events = [usage(f"U{n}", "10:00", customer_id=owner) for n, owner in enumerate(owners)]
+    deliver(inbox, usage_events=events)
     for _ in range(2):
-        assert values(upkeep.usage_table_clustering(spark, inbox, lake_dir), "event_count") == [6_000]
+        totals = upkeep.usage_table_clustering(spark, inbox, lake_dir)
+        assert values(totals, "event_count") == [6_000]
 
     stored = Lake(spark, lake_dir).read("usage_clustered").withColumn("file", F.input_file_name())
     sizes = dict(values(stored.groupBy("file").count()))

@@ -26,7 +26,8 @@ def test_instants_are_utc_unless_they_have_an_offset(spark):
 
 
 def test_unreadable_times_become_null(spark):
-    texts = [None, "", "now", "10:15", "T10:15:00", "202503", "2025-02-30", "01-03-2025", "1764547200"]
+    texts = [None, "", "now", "10:15", "T10:15:00", "202503", "1764547200"]
+    texts += ["2025-02-30", "01-03-2025"]
     assert converted(spark, instant, texts) == dict.fromkeys(texts)
     assert converted(spark, calendar_date, texts) == dict.fromkeys(texts)
 
