@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ringlake.jobs.bronze import ingest
 from ringlake.jobs.flows import closing, refine
-from ringlake.plans.feeds import DIGITAL
+from ringlake.plans.feeds import DIGITAL, DIGITAL_FIELDS
 from ringlake.streaming.dedup import RUN
-from ringlake.streaming.windows import watermarked
+from ringlake.streaming.windows import session_totals
 from ringlake.tables.lake import writing_to
 
 SESSION_GAP = "30 minutes"
@@ -16,19 +16,15 @@ SESSION_GAP = "30 minutes"
 def sessions_of(events: DataFrame) -> DataFrame:
     """Each customer's runs of events with no gap longer than `SESSION_GAP`."""
     position = F.struct("event_time", "event_id")
-    return (
-        watermarked(events.select("customer_id", "event_time", "event_id", "event_name"))
-        .groupBy("customer_id", F.session_window("event_time", SESSION_GAP))
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("event_count"),
-            F.min_by("event_name", position).alias("entry_event"),
-            F.max_by("event_name", position).alias("exit_event"),
-            F.bool_or(F.col("event_name") == "order_done").alias("has_order"),
-        )
-        .drop("session_window")
-    )
+    summary = [
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count("*").alias("event_count"),
+        F.min_by("event_name", position).alias("entry_event"),
+        F.max_by("event_name", position).alias("exit_event"),
+        F.bool_or(F.col("event_name") == "order_done").alias("has_order"),
+    ]
+    return session_totals(events.select(*DIGITAL_FIELDS), ["customer_id"], summary, SESSION_GAP)
 
 
 def digital_sessions(

@@ -66,6 +66,7 @@ def customer_cdc_reconciliation(
     """Bring the customer tables up to date, and check them against the whole change log.
 
     Merges only ever see a part of the log. This shows whether they add up to a rebuild from it.
+    Changes that were released from quarantine by hand show up as differences too.
     """
     with writing_to(spark, lake_dir) as lake:
         refine(lake, CUSTOMERS, data_dir, then=[track_current, track_customer_history])

@@ -16,6 +16,8 @@ from ringlake.tables.scratch import materialize
 _HALF_LIFE_DAYS = 42
 # With fewer days than this, weekdays and trend cannot be told apart, and the forecast is flat.
 _MIN_DAYS_FOR_PATTERN = 14
+# With this many events on a weekday, a series' own rhythm counts as much as the network's.
+_EVENTS_FOR_OWN_RHYTHM = 2_500
 
 
 def traffic_forecast(
@@ -37,14 +39,8 @@ def traffic_forecast(
     history = counts.where(F.col("usage_date") < cutoff)
     age = F.datediff(history.agg(F.max("usage_date")).scalar(), "usage_date")
     history = history.withColumn("weight", F.pow(0.5, age / _HALF_LIFE_DAYS))
-    weighted = F.sum(F.col("events") * F.col("weight"))
     ahead = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=days - 1)))
-    future = (
-        history.groupBy("series")
-        .agg(weighted.alias("weighted"))
-        .withColumn("share", F.col("weighted") / history.agg(weighted).scalar())
-        .withColumn("usage_date", F.explode(ahead))
-    )
+    future = _with_shares(history, F.explode(ahead))
     network = history.groupBy("usage_date", "weight").agg(F.sum("events").alias("label"))
     return (
         _with_network_forecast(future, materialize(network), cutoff)
@@ -58,6 +54,28 @@ def traffic_forecast(
     )
 
 
+def _with_shares(history: DataFrame, usage_dates: Column) -> DataFrame:
+    """Each series' `share` of the network's events on each of the dates.
+
+    That is its share on the date's weekday, drawn towards its share on all days if it is small.
+    """
+    weighted = F.sum(F.col("events") * F.col("weight"))
+    weekday = F.weekday("usage_date").alias("weekday")
+    overall = history.groupBy("series").agg(weighted.alias("overall"))
+    usual_share = F.col("overall") / history.agg(weighted).scalar()
+    share = (F.zeroifnull("own") + _EVENTS_FOR_OWN_RHYTHM) / (
+        F.zeroifnull("network") + _EVENTS_FOR_OWN_RHYTHM / usual_share
+    )
+    own = history.groupBy("series", weekday).agg(weighted.alias("own"))
+    return (
+        overall.withColumn("usage_date", usage_dates)
+        .select("*", weekday)
+        .join(own, ["series", "weekday"], "left")
+        .join(history.groupBy(weekday).agg(weighted.alias("network")), "weekday", "left")
+        .select("series", "usage_date", share.alias("share"))
+    )
+
+
 def _with_network_forecast(future: DataFrame, network: DataFrame, cutoff: date) -> DataFrame:
     """Add `prediction`, the events of the whole network, learned from its days with traffic."""
     days, mean = network.agg(F.count("*"), F.avg("label")).first()

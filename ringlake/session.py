@@ -16,6 +16,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Merge a busy customer's events into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+_STREAM_WRITE_SETTINGS = {
     # Spark's default encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Payloads are mostly read whole, and splitting them into columns doubles the cost of a write.
@@ -58,6 +60,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def configure_stream_writes(stream_session: SparkSession) -> None:
+    """Choose how files are written. A stream has its own session, so the caller's is untouched."""
+    for key, value in _STREAM_WRITE_SETTINGS.items():
+        stream_session.conf.set(key, value)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together and return their results in order.
 

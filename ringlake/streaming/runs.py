@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from ringlake.session import configure_stream_writes
 from ringlake.sources.files import no_rows
 from ringlake.tables.table import Batch, Table
 
@@ -29,8 +30,13 @@ def catch_up(
     failure Spark offers the same batch again, and the table's writes know it by its `Batch`. The
     table exists afterwards, even if the stream has had no files yet.
     """
+
+    def write_batch(rows: DataFrame, number: int) -> None:
+        configure_stream_writes(rows.sparkSession)
+        write(rows, Batch(name, number))
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: write(rows, Batch(name, number)))
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", (table.location / "_progress" / name).path)
         .trigger(availableNow=True)
         .start()

@@ -1,16 +1,20 @@
-"""Event-time windows. On a stream each appears once, when it closes; on a batch all appear."""
+"""Event-time windows. On a stream each appears once, when it closes; on a batch all appear.
+
+A window closes once the newest `event_time` is a watermark delay past its end.
+"""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.streaming.runs import WATERMARK_DELAY
 
-
-def watermarked(events: DataFrame) -> DataFrame:
-    """Let windows close once the newest `event_time` is a watermark delay past their end."""
-    return events.withWatermark("event_time", f"{WATERMARK_DELAY.total_seconds()} seconds")
+# Spark's watermark starts in 1970, and would drop the events of a device whose clock is set before
+# that. So windows are cut on a clock that runs exactly 2,000 years ahead.
+_CLOCK = "_clock"
+_CLOCK_LEAD = timedelta(days=730_485)
 
 
 def window_totals(
@@ -21,6 +25,26 @@ def window_totals(
     slide: str | None = None,
 ) -> DataFrame:
     """Totals per group and window, from `window_start` up to but not including `window_end`."""
-    grouped = watermarked(events).groupBy(F.window("event_time", length, slide), *by).agg(*totals)
-    bounds = [F.col("window")[edge].alias(f"window_{edge}") for edge in ("start", "end")]
+    grouped = _watermarked(events).groupBy(F.window(_CLOCK, length, slide), *by).agg(*totals)
+    bounds = [
+        _shifted(F.col("window")[edge], -_CLOCK_LEAD).alias(f"window_{edge}")
+        for edge in ("start", "end")
+    ]
     return grouped.select(*bounds, *grouped.drop("window").columns)
+
+
+def session_totals(
+    events: DataFrame, by: Sequence[str], totals: Sequence[Column], gap: str
+) -> DataFrame:
+    """Totals per group and run of events in which no pause is longer than `gap`."""
+    sessions = _watermarked(events).groupBy(*by, F.session_window(_CLOCK, gap))
+    return sessions.agg(*totals).drop("session_window")
+
+
+def _watermarked(events: DataFrame) -> DataFrame:
+    clocked = events.withColumn(_CLOCK, _shifted(F.col("event_time"), _CLOCK_LEAD))
+    return clocked.withWatermark(_CLOCK, f"{WATERMARK_DELAY.total_seconds()} seconds")
+
+
+def _shifted(time: Column, by: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + by // timedelta(microseconds=1))

@@ -144,7 +144,7 @@ class Table:
         (
             rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            .parquet(draft.path, partitionBy=list(partition_by))
+            .parquet(draft.path, partitionBy=list(partition_by), compression="zstd")
         )
         return draft
 

@@ -1,6 +1,7 @@
 """What streams carry from one run to the next: watermarks, ids, open windows and totals."""
 
 import logging
+from datetime import datetime
 
 import pytest
 
@@ -116,6 +117,19 @@ def test_an_open_window_takes_in_later_runs_and_is_published_once(spark, run, la
     ]
 
 
+def test_a_run_before_the_first_file_leaves_empty_tables(spark, tmp_path, lake_dir):
+    (tmp_path / "usage_events.parquet").mkdir()
+    assert gold.usage_5m(spark, str(tmp_path), lake_dir).isEmpty()
+    deliver(tmp_path, usage_events=[usage("U1", "10:00"), usage("U2", "10:15")])
+    gold.usage_5m(spark, str(tmp_path), lake_dir)
+    assert values(gold.usage_5m_by_run(spark, lake_dir), "emitted_in_run") == [1]
+
+
+def test_an_event_from_a_clock_before_1970_gets_its_window(run):
+    events = [usage("U1", "10:00", event_time="1969-12-31T23:59:59Z"), usage("U2", "10:00")]
+    assert values(run(gold.usage_5m, usage_events=events), "window_end") == [datetime(1970, 1, 1)]
+
+
 def test_regional_windows_add_up_across_runs(run):
     job = realtime.realtime_usage_by_region
     run(job, customers_cdc=[customer("C1", 1)], usage_messages=messages([usage("R1", "10:01")]))
