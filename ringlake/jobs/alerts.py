@@ -14,11 +14,11 @@ from ringlake.plans.feeds import SUBSCRIPTIONS, USAGE
 from ringlake.plans.lists import with_plan_terms
 from ringlake.plans.subscriptions import is_active
 from ringlake.plans.usage import unless_uncapped
+from ringlake.scratch import materialize
 from ringlake.session import in_parallel
 from ringlake.streaming.runs import catch_up
 from ringlake.tables.lake import Lake, writing_to
 from ringlake.tables.merge import merge, stored_rows_of
-from ringlake.tables.scratch import materialize
 from ringlake.tables.table import Batch
 
 THRESHOLDS_PCT = (80, 100)

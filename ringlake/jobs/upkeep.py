@@ -8,8 +8,9 @@ from ringlake.functions.traffic import COUNTERS, usage_date, usage_totals
 from ringlake.jobs.flows import refine, track_current
 from ringlake.operators.frames import compare_with, stack
 from ringlake.plans.datasets import Datasets
-from ringlake.plans.feeds import CUSTOMERS, MESSAGES, USAGE, USAGE_FIELDS, ChangeFeed
-from ringlake.plans.quality import rule_outcomes
+from ringlake.plans.feeds import CUSTOMERS, FEEDS, MESSAGES, USAGE, USAGE_FIELDS, ChangeFeed
+from ringlake.plans.quality import rule_outcomes, rule_verdicts
+from ringlake.streaming.runs import catch_up
 from ringlake.tables.lake import Lake, writing_to
 from ringlake.tables.merge import merge
 from ringlake.tables.table import Batch, Table
@@ -20,10 +21,21 @@ _SOURCES = ("FILE", "REALTIME")
 def expectation_report(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store how many rows passed and failed each named rule, per day of arrival."""
+    """Keep count of the rows that pass and fail each named rule, per day of arrival.
+
+    A run judges only the raw rows that are new in `data_dir`, and adds them to the stored counts.
+    """
+    data = Datasets(spark, data_dir)
+    verdicts = stack(rule_verdicts(feed, data.typed_stream(feed)) for feed in FEEDS)
+
+    def write(new: DataFrame, batch: Batch) -> None:
+        earlier = [report.read()] if report.exists() else []
+        report.replace(rule_outcomes(stack([new, *earlier])), batch)
+
     with writing_to(spark, lake_dir, track="quality") as lake:
-        lake.table("expectation_report").replace(rule_outcomes(Datasets(spark, data_dir)))
-    return lake.read("expectation_report")
+        report = lake.table("expectation_report")
+        catch_up(verdicts, report, write)
+    return report.read()
 
 
 def release_quarantined(lake: Lake, feed: ChangeFeed) -> None:

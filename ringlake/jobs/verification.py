@@ -10,12 +10,12 @@ from ringlake.operators.ordered import KeyOrder, following
 from ringlake.operators.reconciliation import count_of, reconcile
 from ringlake.plans.feeds import CUSTOMERS, MESSAGES
 from ringlake.plans.products import WINDOW_LENGTH
+from ringlake.scratch import materialize
 from ringlake.sources.broker import raw_messages
 from ringlake.sources.extracts import read_extract
 from ringlake.streaming.runs import WATERMARK_DELAY
 from ringlake.streaming.windows import window_totals
 from ringlake.tables.lake import Lake, writing_to
-from ringlake.tables.scratch import materialize
 
 
 def realtime_reconciliation(

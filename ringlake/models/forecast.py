@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringlake.functions.traffic import usage_date
 from ringlake.plans.datasets import Datasets
 from ringlake.plans.lists import with_tower_site
-from ringlake.tables.scratch import materialize
+from ringlake.scratch import materialize
 
 # A day counts half as much as one that is this many days more recent.
 _HALF_LIFE_DAYS = 42

@@ -12,7 +12,7 @@ from ringlake.operators.joins import skew_join
 from ringlake.operators.series import by_month
 from ringlake.plans.billing import PAYMENT_TERM_DAYS, settlements
 from ringlake.plans.datasets import Datasets
-from ringlake.tables.scratch import materialize
+from ringlake.scratch import materialize
 
 _MONTH = ["customer_id", "month_start"]
 _TALLIES = ("invoices", "late", "days_taken", "attempts", "failures")

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.tables.scratch import materialize
+from ringlake.scratch import materialize
 
 
 def smoothed_share(part: str, whole: str, prior: float, weight: float = 3.0) -> Column:

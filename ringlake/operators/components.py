@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.operators.joins import skew_join
-from ringlake.tables.scratch import materialize
+from ringlake.scratch import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.operators.ordered import KeyOrder, previous
+from ringlake.scratch import materialize
 
 _MORE_THAN_ANY_STAGE_HAS = 2**24
 
@@ -37,7 +38,8 @@ def as_of_join(
     sides are sorted together and the state is carried forward, so no pairs are formed, however
     many events and states a key has.
     """
-    states = timeline.select(
+    # Written down, as it is read for the sample, for the slices' summaries and for the result.
+    states = materialize(timeline.select(key, "since", "state")).select(
         key,
         F.col("since").alias(time),
         F.struct("state").alias("_change"),

@@ -19,12 +19,14 @@ from ringlake.operators.frames import cached, stack
 from ringlake.operators.sizing import estimated_bytes
 
 SLICE_ROWS_SETTING = "spark.ringlake.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
-# Beyond this many cuts the slices grow instead, which bounds what is collected and broadcast.
-MAX_CUTS = 16_384
+DEFAULT_SLICE_ROWS = 25_000
+# A key is busy if it fills this many slices. For a smaller one, the extra stages cost more time.
+BUSY_SLICES = 8
+# Bounds what is collected and broadcast. From half as many cuts on, the slices grow instead.
+MAX_CUTS = 32_768
 
 _SAMPLES_PER_SLICE = 8
-# A low guess at the size of a row in a file. Input smaller than one slice is not even sampled.
+# A low guess at the size of a row in a file. Input too small for a busy key is not even sampled.
 _ROW_BYTES = 20
 _SLICE = "_slice"
 
@@ -163,7 +165,7 @@ class KeyOrder:
     def _plan_cuts(self, rows: DataFrame, sample_by: Sequence[str]) -> tuple[list[str], set[int]]:
         """The rows at which a new slice starts, as JSON, and the hashes of their keys."""
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if estimated_bytes(rows) <= slice_rows * _ROW_BYTES:
+        if estimated_bytes(rows) <= BUSY_SLICES * slice_rows * _ROW_BYTES:
             return [], set()
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         rate = step / slice_rows
@@ -171,9 +173,14 @@ class KeyOrder:
         drawn = rows.select(*self.keys, *self.order, draw.alias("_draw"))
         number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         with cached(drawn.where(F.col("_draw") <= rate)) as sample:
-            thinning = min(1.0, MAX_CUTS * step / max(sample.count(), 1))
+            sizes = sample.groupBy(*self.keys).agg(F.count("*").alias("_drawn"))
+            busy = sizes.where(F.col("_drawn") >= BUSY_SLICES * step)
+            (busy_rows,) = busy.agg(F.sum("_drawn")).first()
+            if not busy_rows:
+                return [], set()
             cuts = (
-                sample.where(F.col("_draw") <= rate * thinning)
+                sample.where(F.col("_draw") <= rate * (MAX_CUTS / 2) * step / busy_rows)
+                .join(busy, list(self.keys), "left_semi")
                 .withColumn("_number", number)
                 .where(F.col("_number") % step == 0)
                 .select(F.to_json(F.struct(*self.keys, *self.order)), F.xxhash64(*self.keys))

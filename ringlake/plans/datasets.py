@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringlake.plans.feeds import CUSTOMERS, FEEDS, MESSAGES, SUBSCRIPTIONS, Feed
+from ringlake.plans.feeds import CUSTOMERS, FEEDS, MESSAGES, SUBSCRIPTIONS, USAGE, Feed
 from ringlake.plans.products import (
     billing_by_date,
     customer_view,
@@ -12,7 +12,7 @@ from ringlake.plans.products import (
     shared_view,
 )
 from ringlake.sources.broker import raw_messages
-from ringlake.sources.extracts import read_extract
+from ringlake.sources.extracts import empty_extract, read_extract, stream_extract
 from ringlake.tables.lake import Lake
 
 # How each dataset is computed whole: a function, and the datasets that it takes.
@@ -35,6 +35,8 @@ class Datasets:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._lake = Lake(spark, folder)
+        if not self._lake.root.exists():
+            raise FileNotFoundError(f"There is no input folder {folder}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._lake.has(name):
@@ -42,9 +44,21 @@ class Datasets:
         if name in DERIVATIONS:
             derive, inputs = DERIVATIONS[name]
             return derive(*(self[source] for source in inputs))
-        extract = read_extract(self._lake.spark, self._lake.root.path, name)
-        return raw_messages(extract) if name == MESSAGES.bronze else extract
+        spark, folder = self._lake.spark, self._lake.root.path
+        if name != MESSAGES.bronze:
+            return read_extract(spark, folder, name)
+        if self._lake.has(USAGE.bronze):
+            # A lake that is fed by files alone.
+            return raw_messages(empty_extract(spark, name))
+        return raw_messages(read_extract(spark, folder, name))
 
     def typed(self, feed: Feed) -> DataFrame:
         """Every row of a feed, typed but neither validated nor deduplicated."""
         return feed.typed(self[feed.bronze])
+
+    def typed_stream(self, feed: Feed) -> DataFrame:
+        """The rows of `typed` as a stream."""
+        if self._lake.has(feed.bronze):
+            return feed.typed(self._lake.stream(feed.bronze))
+        extract = stream_extract(self._lake.spark, self._lake.root.path, feed.bronze)
+        return feed.typed(raw_messages(extract) if feed is MESSAGES else extract)

@@ -15,8 +15,8 @@ from ringlake.operators.ordered import KeyOrder, max_before, previous
 from ringlake.operators.ranking import first_per_key, top_per_key
 from ringlake.plans.datasets import Datasets
 from ringlake.plans.feeds import CUSTOMERS, DIGITAL, MESSAGES, SUBSCRIPTIONS, USAGE, USAGE_FIELDS
+from ringlake.scratch import materialize
 from ringlake.streaming.runs import WATERMARK_DELAY
-from ringlake.tables.scratch import materialize
 
 # The arrival times up to which the monthly runs of the usage stream have read.
 MONTHLY_RUN_ENDS = (datetime(2025, 11, 1, tzinfo=UTC), datetime(2025, 12, 1, tzinfo=UTC))

@@ -13,6 +13,7 @@ from ringlake.plans.datasets import Datasets
 from ringlake.plans.feeds import DIGITAL_FIELDS
 from ringlake.plans.lists import with_plan_terms
 from ringlake.plans.subscriptions import is_active, periods_of
+from ringlake.scratch import materialize
 
 ATTRIBUTION_WINDOW = "168 HOURS"
 
@@ -110,7 +111,11 @@ def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     A subscription is credited when it first becomes active, if the touch is a week old at most.
     """
     data = Datasets(spark, data_dir)
-    touches = payload_attributes(data["digital_events_clean"]).where("campaign_id IS NOT NULL")
+    touches = materialize(
+        payload_attributes(data["digital_events_clean"])
+        .select("event_id", "event_time", "customer_id", "campaign_id")
+        .where("campaign_id IS NOT NULL")
+    )
     last_touches = first_per_key(touches, ["customer_id", "event_time"], [F.desc("event_id")])
     timeline = last_touches.select(
         "customer_id",

@@ -8,7 +8,7 @@ from ringlake.functions.values import sum_or_zero
 from ringlake.operators.frames import literal_rows, stack
 from ringlake.operators.privacy import personal_columns
 from ringlake.plans.datasets import Datasets
-from ringlake.plans.feeds import FEEDS, FILE_FEEDS
+from ringlake.plans.feeds import FEEDS, FILE_FEEDS, Feed
 from ringlake.sources.schemas import RECORDS
 
 # An email address anywhere in a text.
@@ -30,21 +30,23 @@ _POINTERS = {
 }
 
 
-def rule_outcomes(data: Datasets) -> DataFrame:
-    """The rows that passed and failed each feed's rule, per day of arrival."""
-    verdicts = stack(
-        data.typed(feed).select(
-            F.lit(feed.rule.name).alias("rule_name"),
-            F.to_date(feed.arrival).alias("arrival_date"),
-            feed.rule.holds().alias("passed"),
-        )
-        for feed in FEEDS
-    )
-    failed = F.count_if(~F.col("passed"))
+def rule_verdicts(feed: Feed, typed: DataFrame) -> DataFrame:
+    """Each row as one that passed or one that failed the feed's rule on its day of arrival."""
+    passed = feed.rule.holds().cast("int")
+    return typed.select(
+        F.lit(feed.rule.name).alias("rule_name"),
+        F.to_date(feed.arrival).alias("arrival_date"),
+        passed.alias("passed_rows"),
+    ).withColumn("failed_rows", 1 - F.col("passed_rows"))
+
+
+def rule_outcomes(verdicts: DataFrame) -> DataFrame:
+    """Add up verdicts, and any earlier outcomes among them, per rule and day of arrival."""
+    passed, failed = F.sum("passed_rows"), F.sum("failed_rows")
     return verdicts.groupBy("rule_name", "arrival_date").agg(
-        F.count_if("passed").alias("passed_rows"),
+        passed.alias("passed_rows"),
         failed.alias("failed_rows"),
-        (failed / F.count("*")).alias("failed_share"),
+        (failed / (passed + failed)).alias("failed_share"),
     )
 
 

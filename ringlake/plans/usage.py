@@ -16,6 +16,7 @@ from ringlake.plans.feeds import CUSTOMERS, TRACKED_CUSTOMER_COLUMNS
 from ringlake.plans.lists import with_plan_terms
 from ringlake.plans.products import with_current_region
 from ringlake.plans.subscriptions import is_active, period_edges, periods_of
+from ringlake.scratch import materialize
 
 _ACTIVITY_DAYS = (1, 7, 30)
 # 2^14 registers give a standard error below 1%, in 16 kB at most per day and service.
@@ -103,7 +104,7 @@ def usage_without_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 def _standing_timeline(periods: DataFrame) -> DataFrame:
     """From each moment on, the best that a customer's subscriptions are in: ACTIVE to ENDED."""
     statuses = ("ACTIVE", "SUSPENDED")
-    steps = (
+    steps = materialize(
         period_edges(periods)
         .groupBy("customer_id", F.col("moment").alias("since"))
         .agg(*(sum_or_zero(F.when(F.col("status") == s, F.col("step"))).alias(s) for s in statuses))

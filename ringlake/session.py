@@ -34,6 +34,8 @@ _LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # The local file system keeps checksums itself; a second set costs threads for each partition.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 

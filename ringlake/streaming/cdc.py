@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ringlake.operators.cdc import DELETE, OP, UPSERT, ChangeLog
 from ringlake.operators.joins import skew_join
+from ringlake.scratch import materialize
 from ringlake.tables.merge import merge
-from ringlake.tables.scratch import materialize
 from ringlake.tables.table import TOMBSTONE, Batch, Table
 
 _RESTART = "_restart"

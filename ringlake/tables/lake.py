@@ -6,11 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlake.operators.privacy import mask_personal
+from ringlake.scratch import scratch_folder
 from ringlake.session import configure
 from ringlake.tables.catalog import CATALOG
 from ringlake.tables.lease import lease
 from ringlake.tables.location import Location
-from ringlake.tables.scratch import scratch_folder
 from ringlake.tables.table import Table
 
 

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ringlake.operators.ordered import SLICE_ROWS_SETTING
+from ringlake.scratch import SHARED_FOLDER_SETTING
 from ringlake.session import configure
 from ringlake.tables.merge import BUCKET_BYTES_SETTING
-from ringlake.tables.scratch import SHARED_FOLDER_SETTING
 from tests.awkward import awkward_tables
 from tests.rows import write_extracts
 
@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # The tests run many small plans once each, so optimising their code does not pay.
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -56,7 +56,7 @@ def cramped(session_with: Callable[[dict], SparkSession]) -> SparkSession:
     """A session that treats small tables as large: it slices keys and never broadcasts by size."""
     return session_with(
         {
-            SLICE_ROWS_SETTING: 16,
+            SLICE_ROWS_SETTING: 2,
             BUCKET_BYTES_SETTING: 3_000,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }

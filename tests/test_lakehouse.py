@@ -12,6 +12,7 @@ from ringlake.jobs.verification import check_customer_tables, customer_cdc_recon
 from ringlake.operators.privacy import MASK, PersonalDataError
 from ringlake.plans import dashboard, inspection
 from ringlake.plans.customers import customer_change_feed
+from ringlake.plans.quality import reject_cause_breakdown
 from ringlake.tables.lake import Lake, writing_to
 from ringlake.tables.lease import RunInProgressError
 from tests.compare import values
@@ -117,6 +118,11 @@ def test_usage_of_deleted_customers_has_no_region_and_mistyped_usage_is_held(lak
     assert values(lake.read("usage_quarantine"), "event_id") == ["U3"]
 
 
+def test_quality_reports_need_no_broker(spark, lake):
+    causes = reject_cause_breakdown(spark, lake.root.path).where("rule_name LIKE '%usage%'")
+    assert values(causes) == [("valid_usage_event", "_rescued_data", 1, 1)]
+
+
 def test_stored_payloads_can_be_queried_by_path(spark, lake):
     query = "SELECT variant_get(payload, '$.geo.city', 'string') FROM digital_events_clean"
     assert values(inspection.sql(spark, lake.root.path, query)) == ["Aby"]

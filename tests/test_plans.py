@@ -13,6 +13,7 @@ from ringlake.operators.joins import skew_join
 from ringlake.operators.ranking import first_per_key
 from ringlake.operators.sizing import estimated_bytes
 from ringlake.plans import inspection
+from ringlake.plans.customers import customer_change_feed
 from ringlake.plans.datasets import Datasets
 from ringlake.plans.products import customer_view
 from ringlake.sources.extracts import read_extract, stream_extract
@@ -68,6 +69,11 @@ def test_conditions_on_raw_columns_reach_the_scan(spark, awkward):
     assert re.search(r"PushedFilters: .*IsNull\(_rescued_data\).*GreaterThan\(sequence,0\)", plan)
 
 
+def test_only_busy_keys_make_a_report_slice_its_windows(spark, cramped, awkward):
+    assert "_slice" not in plan_of(customer_change_feed(spark, awkward))
+    assert "_slice" in plan_of(customer_change_feed(cramped, awkward))
+
+
 def test_a_join_with_a_grouped_side_splits_the_busy_key(skew_prone):
     facts = facts_with_a_busy_key(skew_prone)
     joined = skew_join(facts, facts.groupBy("customer_id").count(), "customer_id")

@@ -15,6 +15,7 @@ from ringlake.jobs.realtime import realtime_usage_by_region
 from ringlake.jobs.sessions import digital_sessions
 from ringlake.jobs.upkeep import customer_quarantine_replay
 from ringlake.operators.frames import stack
+from ringlake.session import in_parallel
 from ringlake.tables.lake import Lake
 from ringlake.tables.table import Table
 from tests.awkward import awkward_tables
@@ -69,8 +70,7 @@ def test_restarts_lose_and_double_nothing(spark, tmp_path, monkeypatch, job):
     steady, shaky = str(tmp_path / "steady"), str(tmp_path / "shaky")
     tables = awkward_tables(seed=3)
     inbox = write_extracts(tmp_path / "inbox", **{n: rows[::2] for n, rows in tables.items()})
-    job(spark, inbox, steady)
-    job(spark, inbox, shaky)
+    in_parallel(spark, lambda: job(spark, inbox, steady), lambda: job(spark, inbox, shaky))
 
     deliver(inbox, **{name: rows[1::2] for name, rows in tables.items()})
     closing = usage("closing", "00:00", bytes_up=10**12, **NEXT_YEAR)

@@ -10,6 +10,7 @@ from ringlake.jobs.alerts import allowance_alerts_stream
 from ringlake.jobs.matching import invoice_payment_stream_match
 from ringlake.jobs.plan_revenue import plan_revenue_live
 from ringlake.jobs.sessions import digital_sessions
+from ringlake.jobs.upkeep import expectation_report
 from ringlake.jobs.verification import check_realtime_tables
 from ringlake.sources import broker
 from ringlake.statements import load_statements
@@ -165,6 +166,7 @@ def test_an_alert_moves_to_an_earlier_event_when_usage_arrives_out_of_order(run,
     [
         (silver.customer_history, ["customers_cdc"]),
         (gold.customer_360, ["customers_cdc", "subscriptions_cdc"]),
+        (expectation_report, ["usage_events", "usage_messages"]),
         (plan_revenue_live, ["subscriptions_cdc"]),
         (invoice_payment_stream_match, ["invoices", "payments"]),
     ],

@@ -8,11 +8,11 @@ from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from ringlake.tables import scratch
+from ringlake import scratch
+from ringlake.scratch import SHARED_FOLDER_SETTING, materialize
 from ringlake.tables.lease import RunInProgressError, lease
 from ringlake.tables.location import Location
 from ringlake.tables.merge import merge, stored_rows_of
-from ringlake.tables.scratch import SHARED_FOLDER_SETTING, materialize
 from ringlake.tables.table import Batch, ConcurrentWriteError, Table
 from tests.compare import values
 

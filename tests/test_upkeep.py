@@ -55,7 +55,9 @@ def test_erasure_removes_every_row_of_a_deleted_customer_and_no_other(spark, inb
 def test_clustering_spreads_the_busiest_customer_and_keeps_others_together(
     session_with, inbox, lake_dir
 ):
-    spark = session_with({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    spark = session_with(
+        {"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
     owners = ["fleet" if number % 3 == 0 else f"C{number % 100}" for number in range(6_000)]
     events = [usage(f"U{n}", "10:00", customer_id=owner) for n, owner in enumerate(owners)]
     deliver(inbox, usage_events=events)
