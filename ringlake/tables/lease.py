@@ -10,6 +10,7 @@ from ringlake.tables.location import Location
 EXPIRY_SECONDS = 60.0
 
 _HOLDER = "holder"
+_RENEWALS_PER_EXPIRY = 30
 
 
 class RunInProgressError(RuntimeError):
@@ -20,14 +21,14 @@ class RunInProgressError(RuntimeError):
 def lease(folder: Location, expiry: float = EXPIRY_SECONDS) -> Iterator[None]:
     """Hold the lease kept in `folder`, or raise `RunInProgressError`.
 
-    The holder touches its file a few times per `expiry`, so the lease of a killed run is free
-    again after that many seconds.
+    The holder keeps touching its file. The lease of a killed run is taken over once that file has
+    been still for `expiry` seconds, so a restart waits that long at most.
     """
     holder = _acquire(folder, expiry)
     released = Event()
 
     def renew() -> None:
-        while not released.wait(expiry / 4):
+        while not released.wait(expiry / _RENEWALS_PER_EXPIRY):
             holder.set_modified_at(time.time())
 
     heartbeat = Thread(target=renew, name="ringlake-lease", daemon=True)
@@ -42,11 +43,20 @@ def lease(folder: Location, expiry: float = EXPIRY_SECONDS) -> Iterator[None]:
 
 def _acquire(folder: Location, expiry: float) -> Location:
     last = folder.last_child("run-*")
-    if last and time.time() - (last / _HOLDER).modified_at() < expiry:
-        raise RunInProgressError(f"{last.path} is held by {(last / _HOLDER).read_text()}")
+    if last:
+        _outwait(last / _HOLDER, expiry)
     number = int(last.name.removeprefix("run-")) + 1 if last else 1
     claim, run = folder.draft(), folder / f"run-{number:010d}"
     (claim / _HOLDER).write_text(folder.spark.sparkContext.applicationId)
     if not claim.publish_as(run):
         raise RunInProgressError(f"{run.path} has just been taken by another run")
     return run / _HOLDER
+
+
+def _outwait(holder: Location, expiry: float) -> None:
+    """Return when a lease is released or has expired, unless its holder shows a sign of life."""
+    first_seen = holder.modified_at()
+    while time.time() - (touched := holder.modified_at()) < expiry:
+        if touched != first_seen:
+            raise RunInProgressError(f"{holder.path} is held by {holder.read_text()}")
+        time.sleep(expiry / _RENEWALS_PER_EXPIRY)

@@ -124,15 +124,12 @@ def test_a_lease_keeps_others_out_for_as_long_as_it_is_held(spark, tmp_path):
         pass
 
 
-def test_the_lease_of_a_killed_run_expires(spark, tmp_path):
+def test_a_restart_waits_for_the_lease_of_a_killed_run_to_expire(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     holder = folder / "run-0000000001" / "holder"
     holder.write_text("killed")
-    with pytest.raises(RunInProgressError, match="killed"), lease(folder):
-        pass
-    holder.set_modified_at(time.time() - 3_600)
-    with lease(folder):
-        pass
+    with lease(folder, expiry=1):
+        assert time.time() - holder.modified_at() >= 1
 
 
 def test_working_data_goes_to_the_shared_folder(spark):
