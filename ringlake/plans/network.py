@@ -1,6 +1,6 @@
 """Usage by the towers that carried it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.functions.traffic import event_bytes, usage_date
@@ -49,13 +49,9 @@ def tower_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     A day is flagged if it is at least three events, and more than three standard deviations, away
     from the mean of those weeks. Days without events count as 0, which is how outages show.
     """
-    weeks_before = Window.partitionBy("tower_id").orderBy("day").rangeBetween(-BASELINE_DAYS, -1)
     count = F.col("event_count").cast("decimal(15,0)")
     days = _tower_days(Datasets(spark, data_dir)["usage_events_clean"]).withColumns(
-        {
-            "total": F.zeroifnull(F.sum(count).over(weeks_before)),
-            "squares": F.zeroifnull(F.sum(count * count).over(weeks_before)),
-        }
+        {"total": _baseline_sum(count), "squares": _baseline_sum(count * count)}
     )
     # Scaled by the number of days, distance and variance are integers and compare exactly.
     distance = count * BASELINE_DAYS - F.col("total")
@@ -74,6 +70,17 @@ def tower_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _baseline_sum(value: Column) -> Column:
+    """The sum over the tower's weeks before. Spark would add a sliding frame up anew each day."""
+    days = Window.partitionBy("tower_id").orderBy("day")
+
+    def until(days_ago: int) -> Column:
+        earlier = days.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.zeroifnull(F.sum(value).over(earlier))
+
+    return until(1) - until(BASELINE_DAYS + 1)
+
+
 def _tower_days(usage: DataFrame) -> DataFrame:
     """Events per tower and day number, with 0 for the silent days that have events to miss."""
     day = F.col("day")
