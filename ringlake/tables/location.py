@@ -21,6 +21,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -38,9 +43,12 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a new file; an existing one is never replaced."""
         with closing(self._fs.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def modified_at(self) -> float:
         """The time of the last change, in seconds since the epoch."""
