@@ -1,13 +1,22 @@
 """Each operator applied to a whole table of a folder, with digests in place of bulky outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlake.llm.expressions import span_total
+from ringlake.llm.decontamination import find_benchmark_overlap
+from ringlake.llm.expressions import span_total, whole_text
+from ringlake.llm.html_extraction import extract_main_text
 from ringlake.llm.language_model import train_language_model
+from ringlake.llm.license_scan import scan_licenses
+from ringlake.llm.near_dedup import NearDuplicates
+from ringlake.llm.packing import pack_pieces
 from ringlake.llm.quality import assess_quality
+from ringlake.llm.secret_scan import KNOWN_FORMS, scan_secrets
+from ringlake.llm.sharding import write_shards
 from ringlake.llm.substring_dedup import remove_repeated_passages
 from ringlake.llm.tables import read_table, spread
+from ringlake.llm.tokens import tokenize_into_pieces
+from ringlake.scratch import scratch_folder
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,14 +25,14 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_bytes",
         span_total("removed").alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
+        _count("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it survives the cleaning of its lines."""
-    return assess_quality(spread(read_table(spark, data_dir, "documents"))).select(
+    return assess_quality(_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -37,10 +46,23 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_benchmark_overlap(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("item_ids").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model of four fifths of the documents."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    docs = spread(read_table(spark, data_dir, "documents")).withColumn("held_out", fold.eqNullSafe(1))
+    docs = _documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(1))
     model = train_language_model(docs.where(~F.col("held_out")))
     return model.score(docs).select(
         "doc_id",
@@ -52,3 +74,75 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets, without showing any of them."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in KNOWN_FORMS),
+        F.sha2(listed(of_kinds(*KNOWN_FORMS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, with the places of the four best-known phrases."""
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _count("core_matches").alias("n_base"),
+        F.array_min("core_matches.start").alias("first_word"),
+        F.array_max("core_matches.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("core_matches.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens."""
+    pieces = tokenize_into_pieces(_documents(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    classes = NearDuplicates().classes(_documents(spark, data_dir))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(spread(read_table(spark, data_dir, "pages"))).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def sharding(spark: SparkSession, data_dir: str, shard_dir: str | None = None) -> DataFrame:
+    """Write the documents as shards of at most 32 MiB of text, and list what the files hold."""
+    docs = read_table(spark, data_dir, "documents")
+    return write_shards(docs, shard_dir or scratch_folder(spark)).select(
+        "doc_id",
+        "shard",
+        "depth",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "shard_bytes",
+        "oversized",
+    )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"))
+
+
+def _count(values: Column | str) -> Column:
+    return F.size(values).cast("long")
