@@ -61,6 +61,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/$""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*+|&#0++")
@@ -114,7 +115,7 @@ class _Reader:
         self.link_chars = 0
 
     def read(self, html: str) -> None:
-        position = int(html.startswith("﻿"))
+        position = int(html.startswith("\N{ZERO WIDTH NO-BREAK SPACE}"))
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
                 self._text(html[position : markup.start()])
@@ -138,7 +139,7 @@ class _Reader:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _CONTROLS:
             self.forest.marks[self.stack[-1].node] |= MARKS["control"]
-        if tag in _VOID or (tag not in _BLOCKS and attributes.endswith(("\"/", "'/", " /"))):
+        if tag in _VOID or (tag not in _BLOCKS and _SELF_CLOSING.search(attributes[-2:])):
             self._text(" " * (tag in ("br", "hr")))
             return
         marks, hidden = _read_attributes(attributes) if attributes else (0, False)

@@ -65,15 +65,13 @@ class NearDuplicates:
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """One row per class, the one with the least id, and all rows without an id.
 
-        All columns are kept. Among rows that share that id, their contents decide.
+        All columns are kept. Among rows with that id and text, the other columns decide.
         """
-        heads = self._classes(docs).where("doc_id = class_id").select("doc_id", "version")
-        is_head = (F.col("docs.doc_id") == F.col("heads.doc_id")) & (
-            F.xxhash64(utf8("docs.text")) == F.col("heads.version")
-        )
-        firsts = docs.alias("docs").join(heads.alias("heads"), is_head, "semi")
-        unique = first_per_key(firsts, ["doc_id"], [F.xxhash64(F.to_json(F.struct("*")))])
-        return unique.union(docs.where("doc_id IS NULL"))
+        key = ["doc_id", "version"]
+        rows = docs.select("doc_id", F.xxhash64(utf8("text")), F.struct("*")).toDF(*key, "row")
+        firsts = rows.join(self._classes(docs).where("doc_id = class_id"), key, "semi")
+        others = F.to_json(F.col("row").dropFields("text"))
+        return first_per_key(firsts, key, [others]).select("row.*").union(docs.where("doc_id IS NULL"))
 
     def _classes(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))

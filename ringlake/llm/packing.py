@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ringlake.llm.workers import ship_library
 from ringlake.scratch import materialize
@@ -80,25 +79,29 @@ def pack_pieces(
     ship_library(pieces.sparkSession)
     stored = materialize(pieces.drop(*_PLACE))
     pools = max(1, -(-stored.count() // pool_pieces))
-    # Until a row has its place, the two columns hold its pool and its length.
-    pool, length = F.pmod(F.xxhash64(*keys), F.lit(pools)), F.coalesce("length", F.lit(0))
-    pooled = stored.withColumns(dict(zip(_PLACE, (pool, length.cast("long")))))
-    ordered = pooled.repartitionByRange(pools, "sequence_id").sortWithinPartitions(
-        "sequence_id", F.desc("offset"), *keys
+    pooled = stored.select(
+        F.struct("*").alias("row"),
+        F.pmod(F.xxhash64(*keys), F.lit(pools)).cast("int").alias("pool"),
+        F.coalesce("length", F.lit(0)).alias("size"),
+    )
+    ordered = pooled.repartitionById(pools, "pool").sortWithinPartitions(
+        "pool", F.desc("size"), *(F.col("row")[key] for key in keys)
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sequences = None, None
         for batch in batches:
             places = np.empty((2, len(batch)), np.int64)
-            for row, (number, size) in enumerate(zip(*(batch[name].to_pylist() for name in _PLACE))):
-                if number != current:
-                    current, sequences = number, BestFit(capacity)
+            sizes = zip(batch["pool"].to_pylist(), batch["size"].to_pylist())
+            for row, (pool, size) in enumerate(sizes):
+                if pool != current:
+                    current, sequences = pool, BestFit(capacity)
                 sequence, offset = sequences.place(size)
-                places[:, row] = number << _SEQUENCE_BITS | sequence, offset
-            yield pa.record_batch([*batch.columns[:-2], *places], names=batch.column_names)
+                places[:, row] = pool << _SEQUENCE_BITS | sequence, offset
+            yield pa.record_batch([batch["row"], *places], names=["row", *_PLACE])
 
-    return ordered.mapInArrow(place, StructType(ordered.schema.fields).toNullable())
+    placed = pooled.select("row", *(F.lit(0).cast("long").alias(name) for name in _PLACE))
+    return ordered.mapInArrow(place, placed.schema).select("row.*", *_PLACE)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
