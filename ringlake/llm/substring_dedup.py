@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +36,10 @@ from ringlake.llm.arrays import (
 )
 from ringlake.llm.parcels import PARCELS, Records, Route, pick
 from ringlake.llm.suffix_array import suffix_arrays
-from ringlake.llm.texts import SPANS, Texts, parts_for, span_lists, utf8
-from ringlake.llm.workers import ship_library
+from ringlake.llm.texts import SPANS, Texts, annotate, parts_for, span_lists, utf8
 
 _PIECE_WINDOWS = 27
+_CROWDED_PIECE_WINDOWS = 3
 # Pieces are told apart by one byte of their hash. An anchor that shows this many values is crowded.
 _CROWDED_VARIANTS = 64
 _HASHED_AT_ONCE = 2**15
@@ -60,14 +61,16 @@ def remove_repeated_passages(
     comes after all others. Other columns are ignored, and no rows give no rows.
 
     However common a passage is, a block sends it for one of its documents only. If an anchor
-    occurs in many different surroundings, its windows are dealt out singly, by their own hashes.
+    occurs in many different surroundings, its windows get anchors of nearly their whole length,
+    which spreads them over all shards.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    ship_library(docs.sparkSession)
     search = _Search(min_bytes, parts_for(docs, block_bytes))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
     blocks = texts.withColumn("address", F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.parts)))
+    # The texts are shuffled once and read three times, and Spark's own codec barely shrinks prose.
+    blocks = annotate(blocks, "text", _compressed, "text binary")
 
     def report_anchors(block: pa.Table) -> pa.Table:
         return search.report_anchors(block)
@@ -79,6 +82,10 @@ def remove_repeated_passages(
     return search.repeats.deliver_to(blocks, repeats, search.remove, _RESULT)
 
 
+def _compressed(texts: pa.Array) -> list[list[bytes]]:
+    return [list(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()))]
+
+
 class _Block(NamedTuple):
     """The documents of a block in a fixed order, so that a position means the same on each pass."""
 
@@ -91,7 +98,8 @@ class _Block(NamedTuple):
     def of(cls, docs: pa.Table) -> "_Block":
         ordered = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         number = docs["address"][0].as_py() if len(docs) else 0
-        return cls(number, ordered["doc_id"], *Texts.of(ordered["text"]))
+        texts = map(zstandard.ZstdDecompressor().decompress, ordered["text"].to_pylist())
+        return cls(number, ordered["doc_id"], *Texts.of(pa.array(texts, pa.large_binary())))
 
 
 @dataclass(frozen=True)
@@ -126,7 +134,7 @@ class _Search:
     def report_anchors(self, docs: pa.Table) -> pa.Table:
         """Each anchor of a block, once for each variant of its piece."""
         block = _Block.of(docs)
-        pieces = self._pieces_of(block)
+        pieces = self._pieces_of(block.data, block.offsets, _PIECE_WINDOWS)
         marks = np.sort(pieces["anchor"] << 8 | self._hashes(block.data, pieces) & 255)
         firsts, counts = runs(marks)
         sender = np.full(len(firsts), block.number)
@@ -191,28 +199,31 @@ class _Search:
         }
         return pa.table(columns)
 
-    def _pieces_of(self, block: _Block) -> Records:
-        """All windows of a block as short runs with one `anchor`: their `start` and `windows`."""
-        changes, anchors = _minimizers(block.data, self.width)
-        last_starts = np.maximum(block.offsets[1:] - self.width + 1, block.offsets[:-1])
-        cuts = np.sort(np.concatenate((changes, block.offsets, last_starts)), kind="stable")
-        starts, windows = cuts[:-1], np.diff(cuts)
-        starts, windows = starts[windows > 0], windows[windows > 0]
-        within_text = starts < last_starts[np.searchsorted(block.offsets, starts, "right") - 1]
-        starts, windows = starts[within_text], windows[within_text]
-        anchor = mix(anchors[np.searchsorted(changes, starts, "right") - 1]) >> 8
-        limits = np.full(len(starts), _PIECE_WINDOWS)
-        return _split({"anchor": anchor, "start": starts, "windows": windows}, limits)
+    def _pieces_of(self, data: np.ndarray, offsets: np.ndarray, most: int) -> Records:
+        """All windows of some texts, in runs of at `most` with one `anchor`: `start` and `windows`."""
+        changes, anchors = _minimizers(data, self.width, most)
+        last_starts = np.maximum(offsets[1:] - self.width + 1, offsets[:-1])
+        cuts = np.sort(np.concatenate((changes, offsets, last_starts)), kind="stable")
+        starts, ends = cuts[:-1][np.diff(cuts) > 0], cuts[1:][np.diff(cuts) > 0]
+        within_text = starts < last_starts[np.searchsorted(offsets, starts, "right") - 1]
+        starts, ends = starts[within_text], ends[within_text]
+        anchors = mix(anchors[np.searchsorted(changes, starts, "right") - 1]) >> 8
+        counts = -((starts - ends) // most)
+        starts = starts.repeat(counts) + ranges(0, counts) * most
+        windows = np.minimum(ends.repeat(counts) - starts, most)
+        return {"anchor": anchors.repeat(counts), "start": starts, "windows": windows}
 
     def _shared_pieces(self, block: _Block, shared: Records) -> Records:
         shared = pick(shared, np.argsort(shared["anchor"]))
-        pieces = self._pieces_of(block)
+        pieces = self._pieces_of(block.data, block.offsets, _PIECE_WINDOWS)
         wanted, places = find(shared["anchor"], pieces["anchor"])
-        pieces = pick(pieces, wanted) | {"crowded": shared["crowded"][places]}
-        pieces = _split(pieces, np.where(pieces["crowded"], 1, _PIECE_WINDOWS))
-        single = pieces.pop("crowded")
-        pieces["anchor"][single] = self._hashes(block.data, pick(pieces, single))
-        return pieces
+        is_crowded = shared["crowded"][places]
+        plain, crowded = pick(pieces, wanted[~is_crowded]), pick(pieces, wanted[is_crowded])
+        lengths = self._lengths(crowded)
+        positions = ranges(crowded["start"], lengths)
+        finer = self._pieces_of(block.data[positions], offsets_of(lengths), _CROWDED_PIECE_WINDOWS)
+        finer["start"] = positions[finer["start"]]
+        return {name: np.concatenate((plain[name], finer[name])) for name in plain}
 
     def _distinct(self, pieces: Records) -> tuple[Records, np.ndarray]:
         """The different pieces by anchor, each with its least `doc_id`, and which each piece is."""
@@ -259,9 +270,9 @@ class _Search:
         return np.concatenate([hash_spans(data, starts, lengths) for starts, lengths in zip(*spans)])
 
 
-def _minimizers(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the least hash of a substring changes, and that hash."""
-    substring = max(width - _PIECE_WINDOWS + 1, min(width, 8))
+def _minimizers(data: np.ndarray, width: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows at which the least hash among their `choices` substrings changes, and it."""
+    substring = max(width - choices + 1, min(width, 8))
     changes, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for start in range(0, len(data) - width + 1, _HASHED_AT_ONCE):
         least = hash_windows(data[start : start + _HASHED_AT_ONCE + width - 1], substring)
@@ -274,13 +285,3 @@ def _minimizers(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     anchors = np.concatenate(values)
     firsts, _ = runs(anchors)
     return np.concatenate(changes)[firsts], anchors[firsts]
-
-
-def _split(pieces: Records, limits: np.ndarray) -> Records:
-    """Cut each piece into pieces of at most its limit of windows."""
-    counts = -(-pieces["windows"] // limits)
-    parts, limits = pick(pieces, owners(counts)), limits.repeat(counts)
-    skipped = ranges(0, counts) * limits
-    parts["start"] += skipped
-    parts["windows"] = np.minimum(parts["windows"] - skipped, limits)
-    return parts
