@@ -10,6 +10,7 @@ every shuffle and dealt by the hash of the whole n-gram, so no frequent word fil
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -36,6 +37,7 @@ _COUNTS = ("count", "total", *_FOLLOWERS)
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _BATCH_BYTES = 4 * 2**20
 _DESCRIPTION = "model.json"
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double, perplexity double"
 
 
@@ -115,14 +117,15 @@ def train_language_model(
     tables = _Tables(location.uri, order, parts_for(docs, shard_bytes))
     texts = docs.select(utf8("text").alias("text"))
 
-    words = texts.mapInArrow(tables.count_words, PARCELS)
-    sizes = tables.words.deliver(words, tables.store_words, "tokens long, words long")
-    tokens, distinct_tokens = sizes.select(F.sum("tokens"), F.sum("words")).first()
+    with _releasing_shuffles(spark):
+        words = texts.mapInArrow(tables.count_words, PARCELS)
+        sizes = tables.words.deliver(words, tables.store_words, "tokens long, words long")
+        ((tokens, distinct_tokens),) = sizes.select(F.sum("tokens"), F.sum("words")).collect()
 
-    parcels = texts.mapInArrow(tables.count_grams, PARCELS)
-    for width in range(order, 0, -1):
-        parcels = tables.route(width).deliver(parcels, partial(tables.store_grams, width))
-    parcels.write.format("noop").mode("append").save()
+        parcels = texts.mapInArrow(tables.count_grams, PARCELS)
+        for width in range(order, 0, -1):
+            parcels = tables.route(width).deliver(parcels, partial(tables.store_grams, width))
+        parcels.write.format("noop").mode("append").save()
 
     make_mappable(spark, location.uri)
     spectra = tables.spectra(spark)
@@ -140,6 +143,17 @@ def train_language_model(
     return model
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+
+
 def _discounts(seen: list[int]) -> list[float]:
     """The discounts of one order, from how many of its n-grams have the counts 1 to 4."""
     if not all(seen):
