@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.functions.traffic import usage_date
@@ -14,8 +14,10 @@ from ringlake.scratch import materialize
 
 # A day counts half as much as one that is this many days more recent.
 _HALF_LIFE_DAYS = 42
-# With fewer days than this, weekdays and trend cannot be told apart, and the forecast is flat.
-_MIN_DAYS_FOR_PATTERN = 14
+# Growth is measured per year. The penalty on its size then keeps a few days from setting a trend.
+_TREND_DAYS = 365
+# Records begin where this share of the traffic has passed; before that lie only stray clocks.
+_STRAY_SHARE = 0.001
 # With this many events on a weekday, a series' own rhythm counts as much as the network's.
 _EVENTS_FOR_OWN_RHYTHM = 2_500
 
@@ -27,7 +29,8 @@ def traffic_forecast(
 
     A Poisson regression learns the whole network's growth, weekly rhythm and bursts at the turn
     of the month, and each series gets its share of that curve. Pooling keeps small series from
-    fitting noise. `actual_events` is what really happened; the model never sees it.
+    fitting noise. Days without events count as 0, and the method is the same however short the
+    history is. `actual_events` is what really happened; the model never sees it.
     """
     data = Datasets(spark, data_dir)
     counts = materialize(
@@ -41,9 +44,8 @@ def traffic_forecast(
     history = history.withColumn("weight", F.pow(0.5, age / _HALF_LIFE_DAYS))
     ahead = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=days - 1)))
     future = _with_shares(history, F.explode(ahead))
-    network = history.groupBy("usage_date", "weight").agg(F.sum("events").alias("label"))
     return (
-        _with_network_forecast(future, materialize(network), cutoff)
+        _with_network_forecast(future, materialize(_network_days(history, cutoff)), cutoff)
         .join(counts, ["series", "usage_date"], "left")
         .select(
             "series.*",
@@ -76,11 +78,24 @@ def _with_shares(history: DataFrame, usage_dates: Column) -> DataFrame:
     )
 
 
+def _network_days(history: DataFrame, cutoff: date) -> DataFrame:
+    """Every day from the beginning of the records up to the cutoff, with its events as `label`."""
+    daily = history.groupBy("usage_date", "weight").agg(F.sum("events").alias("label"))
+    traffic, eve = F.sum(F.col("label") * F.col("weight")), F.lit(cutoff - timedelta(days=1))
+    # These windows hold one row per day.
+    passed = traffic.over(Window.orderBy("usage_date")) / traffic.over(Window.partitionBy())
+    recorded = daily.withColumn("passed", passed).where(F.col("passed") >= _STRAY_SHARE)
+    days = F.sequence(F.least(F.min("usage_date"), eve), eve)
+    calendar = recorded.agg(days.alias("days")).select(F.explode("days").alias("usage_date"))
+    return calendar.join(daily, "usage_date", "left").select(
+        "usage_date",
+        F.zeroifnull("label").alias("label"),
+        F.pow(0.5, F.datediff(eve, "usage_date") / _HALF_LIFE_DAYS).alias("weight"),
+    )
+
+
 def _with_network_forecast(future: DataFrame, network: DataFrame, cutoff: date) -> DataFrame:
-    """Add `prediction`, the events of the whole network, learned from its days with traffic."""
-    days, mean = network.agg(F.count("*"), F.avg("label")).first()
-    if days < _MIN_DAYS_FOR_PATTERN:
-        return future.withColumn("prediction", F.lit(mean or 0.0))
+    """Add `prediction`, the events of the whole network."""
     features = _calendar_features(cutoff)
     regression = GeneralizedLinearRegression(
         family="poisson", weightCol="weight", regParam=1e-4, tol=1e-4
@@ -91,7 +106,7 @@ def _with_network_forecast(future: DataFrame, network: DataFrame, cutoff: date)
 
 def _calendar_features(cutoff: date) -> Column:
     day = F.col("usage_date")
-    flags = [F.weekday(day) == weekday for weekday in range(1, 7)]
+    flags = [F.weekday(day) == weekday for weekday in range(7)]
     flags += [day == F.last_day(day), F.dayofmonth(day) == 1]
-    trend = F.datediff(day, F.lit(cutoff)) / _HALF_LIFE_DAYS
+    trend = F.datediff(day, F.lit(cutoff)) / _TREND_DAYS
     return array_to_vector(F.array(trend, *(flag.cast("double") for flag in flags)))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +21,15 @@ def score_unlabelled(examples: DataFrame, features: Sequence[Column]) -> DataFra
     Missing features count as 0. Without examples of both outcomes there is nothing to tell rows
     apart by, and all get the smoothed share of the outcome.
     """
-    vector = F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))
+    values = [F.zeroifnull(feature.cast("double")) for feature in features]
     rows = materialize(examples).withColumns(
-        {"features": array_to_vector(vector), "label": F.col("label").cast("double")}
+        {"features": array_to_vector(F.array(*values)), "label": F.col("label").cast("double")}
     )
     training, unlabelled = rows.where("label IS NOT NULL"), rows.where("label IS NULL")
     total, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < positive < total:
         return unlabelled.withColumn("score", F.lit((positive + 1) / (total + 2)))
     model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(training)
-    return model.transform(unlabelled).withColumn("score", vector_to_array("probability")[1])
+    # Spelt out, as the model itself cannot be sent to tasks once its session has observed a query.
+    terms = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray()))
+    return unlabelled.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
