@@ -4,12 +4,18 @@ A tag is column metadata. It travels through selects, renames, joins and stored
 into a new value computed from the column, which has to be tagged again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 PERSONAL_TAG = {"personal_data": True}
 MASK = "***MASKED***"
 
+_UNPARSED_TEXT = {"_rescued_data", "raw_line", "json_payload"}
+_JSON_TEXT = {"payload_json"}
+# A word with an @ inside a JSON string. Escapes are taken whole, so the JSON stays well-formed.
+_ADDRESS = r'(?<![^\s"])(?:[^\s"\\@]|\\.)*+@(?:[^\s"\\]|\\.)*+'
+
 
 class PersonalDataError(ValueError):
     """Rows that were about to leave the company hold a column tagged as personal data."""
@@ -28,10 +34,25 @@ def personal_columns(rows: DataFrame) -> list[str]:
 
 
 def mask_personal(rows: DataFrame, entitled: bool = False) -> DataFrame:
-    """The rows as a viewer sees them: without the entitlement, tagged columns show one mask."""
+    """The rows as a viewer sees them: without the entitlement, tagged columns show one mask.
+
+    So does any unparsed text of a sender, which may hold anything. Parsed events stay usable,
+    with the mask in the place of each email address.
+    """
     if entitled:
         return rows
-    return rows.withColumns({name: F.lit(MASK) for name in personal_columns(rows)})
+    present = set(rows.columns)
+    variants = [field.name for field in rows.schema if isinstance(field.dataType, VariantType)]
+    return rows.withColumns(
+        {name: F.lit(MASK) for name in personal_columns(rows)}
+        | {name: F.when(F.col(name).isNotNull(), MASK) for name in _UNPARSED_TEXT & present}
+        | {name: _without_addresses(F.col(name)) for name in _JSON_TEXT & present}
+        | {name: F.parse_json(_without_addresses(F.to_json(name))) for name in variants}
+    )
+
+
+def _without_addresses(json_text: Column) -> Column:
+    return F.regexp_replace(json_text, _ADDRESS, MASK)
 
 
 def refuse_personal(rows: DataFrame) -> DataFrame:
