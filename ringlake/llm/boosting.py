@@ -67,7 +67,8 @@ def _grow(bins: np.ndarray, slopes: np.ndarray, depth: int) -> tuple[np.ndarray,
     slots, node = bins + np.arange(n_features) * _BINS, np.ones(count, np.int64)
     for level in 2 ** np.arange(depth):
         cells = (slots + (node - level)[:, None] * n_features * _BINS).ravel()
-        sums = [np.bincount(cells, s.repeat(n_features), level * n_features * _BINS) for s in slopes]
+        size = level * n_features * _BINS
+        sums = [np.bincount(cells, slope.repeat(n_features), size) for slope in slopes]
         left = np.reshape(sums, (2, level, n_features, _BINS)).cumsum(axis=3)
         right = left[..., -1:] - left
         gains = sum(gradient**2 / (curvature + _SMOOTHING) for gradient, curvature in (left, right))

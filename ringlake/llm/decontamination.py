@@ -55,7 +55,7 @@ def find_benchmark_overlap(
     if max_changed_words < 0 or (window_words is not None and window_words < 1):
         raise ValueError("A window needs a word, and changes cannot be negative")
     ship_library(docs.sparkSession)
-    items = benchmark.select(F.col("item_id").cast("string").alias("id"), utf8("text").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), utf8("text")).toDF("id", "text")
     blocks = parts_for(benchmark, block_bytes)
 
     def searched(rows: DataFrame, block: int) -> DataFrame:
@@ -67,7 +67,8 @@ def find_benchmark_overlap(
     found = searched(docs, 0)
     for block in range(1, blocks):
         name = "_" + max(found.columns, key=len)
-        both = searched(materialize(found.withColumn(name, F.struct("hit_spans", "item_ids"))), block)
+        so_far = materialize(found.withColumn(name, F.struct("hit_spans", "item_ids")))
+        both = searched(so_far, block)
         found = with_fields(both, _united(both[name])).drop(name)
     n_hit = span_total("hit_spans")
     return found.withColumns({"n_hit": n_hit, "contaminated": n_hit > 0})
@@ -155,7 +156,8 @@ class _Index(NamedTuple):
                 )
                 text, start, window = text[fits], start[fits], window[fits]
                 size = lengths[window]
-                differs = words.values[ranges(start, size)] != self.words[ranges(starts[window], size)]
+                expected = self.words[ranges(starts[window], size)]
+                differs = words.values[ranges(start, size)] != expected
                 holds = np.add.reduceat(differs, offsets_of(size)[:-1]) <= changes[window]
                 yield text[holds], start[holds], window[holds]
 
@@ -223,7 +225,7 @@ def _united(earlier: Column) -> Column:
 
     def merged(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
-        closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+        closing = F.filter(ends, lambda end, at: ~(F.get(starts, at + 1) <= end).eqNullSafe(True))
         return F.zip_with(
             opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
         )

@@ -38,7 +38,8 @@ _WORD_MARKS = {
     "disqus feedback reviews",
 }
 MARKS = {
-    name: 1 << bit for bit, name in enumerate([*_TAG_MARKS, *_WORD_MARKS, "text", "inline", "control"])
+    name: 1 << bit
+    for bit, name in enumerate([*_TAG_MARKS, *_WORD_MARKS, "text", "inline", "control"])
 }
 
 _BLOCKS = {tag: MARKS[mark] for mark, tags in _TAG_MARKS.items() for tag in tags.split()}

@@ -45,7 +45,8 @@ class Outline:
         """
         own_chars = np.array([len(text.strip()) for text in self.forest.texts], np.int64)
         chars = self.subtree_sums(own_chars)
-        decided = np.flatnonzero((chars > 0) & (self.depths > 0) & (own_chars < chars[self.parents]))
+        is_whole_parent = own_chars == chars[self.parents]
+        decided = np.flatnonzero((chars > 0) & (self.depths > 0) & ~is_whole_parent)
         own = self._density(own_chars, chars)
         columns = [
             *(self._has(mark) for mark in MARKS),

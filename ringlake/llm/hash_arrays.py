@@ -85,7 +85,8 @@ class HashArrays:
 
     def _search(self, shard: Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Binary search in every hash's bucket at once: which are there, and in what places."""
-        bucket, keys = self._bucket_of(hashes, len(shard.directory) - 1), hashes.astype(self.key_type)
+        bucket = self._bucket_of(hashes, len(shard.directory) - 1)
+        keys = hashes.astype(self.key_type)
         place, end = shard.directory[bucket].astype(np.int64), shard.directory[bucket + 1]
         last = end.astype(np.int64) - 1
         for power in reversed(range(int((last - place).max()).bit_length())):

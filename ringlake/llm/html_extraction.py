@@ -68,8 +68,9 @@ def main_texts(model: BoostedTrees, pages: list[str]) -> list[str]:
 def decode(forest: Forest, log_odds: list[float]) -> list[bool]:
     """Which nodes to keep, so that no choice contradicts that of an ancestor or of all descendants.
 
-    Upwards, a node whose children would all be dropped pays for keeping the best of them. Downwards,
-    a node is kept if its parent is and it is worth it, or is that best child. A page may keep nothing.
+    Upwards, a node whose children would all be dropped pays for keeping the best of them.
+    Downwards, a node is kept if its parent is and it is worth it, or is that best child. Only a
+    whole page may keep nothing.
     """
     gains, best_child = list(log_odds), [-1] * len(log_odds)
     for node in reversed(range(len(gains))):
@@ -101,7 +102,7 @@ def _fit(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
 
 
 def _aligned(forest: Forest, main: list[str]) -> np.ndarray:
-    """Which runs belong to their page's main text: those that continue it, or are long and follow."""
+    """The runs of each page's main text: those that continue it, or are long and follow in it."""
     found, pages = np.zeros(len(forest.texts), bool), iter(main)
     for node, (parent, text) in enumerate(zip(forest.parents, forest.texts)):
         if parent < 0:

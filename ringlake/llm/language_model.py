@@ -29,7 +29,8 @@ from ringlake.scratch import scratch_folder
 from ringlake.tables.location import Location
 
 _END_HASH = 0
-_UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = range(3)
+# The id 0 is that of every word which the vocabulary lacks.
+_START_ID, _FIRST_WORD_ID = 1, 2
 # What is stored per n-gram: its own count and, as a context, the sum of the counts that follow it
 # and how many of those are 1, 2, and 3 or more.
 _FOLLOWERS = ("once", "twice", "often")
@@ -145,7 +146,7 @@ def train_language_model(
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_RELEASE_SETTING)
     spark.conf.set(_RELEASE_SETTING, "true")
     try:
@@ -189,7 +190,7 @@ class _Tables:
             yield from self.words.pack(counted, shard_of(hashes, self.shards)).to_batches()
 
     def store_words(self, shard: int, words: Records) -> pa.Table:
-        """Number the words of a shard. Frequent ones get small ids, which shuffle in fewer bytes."""
+        """Number the words of a shard. Frequent ones get small ids, which take fewer bytes."""
         words = _summed(words, ["hash"], words["hash"])
         words = pick(words, np.argsort(-words["count"], kind="stable"))
         ids = _FIRST_WORD_ID + shard + self.shards * np.arange(len(words["hash"]))

@@ -29,7 +29,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     way to one of higher priority that overlaps it, and to one of equal priority that contains it.
 
     `core_matches` are all matches of core signatures, suppressed or not. `labels` are the distinct
-    labels of both, sorted, `score` is the highest confidence, from 0 to 1, and `n_words` the length.
+    labels of both, sorted. `score` is the highest confidence, from 0 to 1; `n_words` the length.
 
     A null text is empty: no matches and the score 0. Rows are scanned one by one, and columns with
     the names of new ones are replaced.
@@ -67,12 +67,13 @@ def _matches_by_start(words: Column, by_keyword: dict[str, list[dict]]) -> Colum
         following = F.array_join(F.slice(words, start + 1, LONGEST_SIGNATURE_WORDS), " ")
         return F.filter(let(following, attempts), lambda found: found["end"].isNotNull())
 
-    starts = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(*by_keyword), at)))
+    gated = F.transform(words, lambda word, at: F.when(word.isin(*by_keyword), at))
+    starts = F.array_compact(gated)
     return F.filter(F.transform(starts, matches_at), lambda found: F.size(found) > 0)
 
 
 def _unsuppressed(matches: Column) -> Column:
-    """Of matches with distinct starts, in order, those that no stronger one overlaps or contains."""
+    """Of ordered matches with distinct starts, those that no stronger one overlaps or contains."""
 
     def survives(match: Column, at: Column) -> Column:
         def suppresses(rival: Column) -> Column:

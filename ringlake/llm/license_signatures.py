@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 
 class Signature(NamedTuple):
-    """One rule. Its priority is also its confidence, in percent. Without a label it only suppresses.
+    """One rule. Its priority is also its confidence in percent. With no label it only suppresses.
 
     A `core` signature is a literal phrase, and is reported even where a stronger one covers it.
     """

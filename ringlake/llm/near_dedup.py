@@ -71,10 +71,11 @@ class NearDuplicates:
         rows = docs.select("doc_id", F.xxhash64(utf8("text")), F.struct("*")).toDF(*key, "row")
         firsts = rows.join(self._classes(docs).where("doc_id = class_id"), key, "semi")
         others = F.to_json(F.col("row").dropFields("text"))
-        return first_per_key(firsts, key, [others]).select("row.*").union(docs.where("doc_id IS NULL"))
+        unique = first_per_key(firsts, key, [others]).select("row.*")
+        return unique.union(docs.where("doc_id IS NULL"))
 
     def _classes(self, docs: DataFrame) -> DataFrame:
-        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+        texts = docs.select(F.col("doc_id").cast("long"), utf8("text")).toDF("doc_id", "text")
         sketched = annotate(texts, "text", self._sketch, "bag binary, buckets array<long>")
         sketches = materialize(sketched.withColumn("version", F.xxhash64("text")).drop("text"))
         originals = sketches.groupBy("bag").agg(
@@ -89,7 +90,8 @@ class NearDuplicates:
 
         copies = skew_join(sketches.drop("buckets"), originals.drop("buckets"), "bag")
         class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node"))
-        return skew_join(copies, roots, "node").select("doc_id", "version", class_id.alias("class_id"))
+        rooted = skew_join(copies, roots, "node")
+        return rooted.select("doc_id", "version", class_id.alias("class_id"))
 
     def _sketch(self, texts: pa.Array) -> list:
         bags = Bags.of(texts, self.shingle_words)
@@ -117,7 +119,7 @@ class NearDuplicates:
     def _links_between_followers(self, followers: DataFrame, texts: DataFrame) -> DataFrame:
         is_open = (F.count("*") > 1) & ~F.every("linked")
         open_leaders = followers.groupBy("leader").agg(is_open.alias("open")).where("open")
-        unsettled = materialize(skew_join(followers, open_leaders.select("leader"), "leader", "semi"))
+        unsettled = materialize(skew_join(followers, open_leaders, "leader", "semi"))
         hopeful = self._with_enough_in_common(texts.join(unsettled, "node", "semi"))
 
         def link(tile: pa.Table) -> pa.Table:
@@ -142,12 +144,14 @@ class NearDuplicates:
         holders = (
             texts.mapInArrow(shingles, "node long, shingle long, share double")
             .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("share").alias("share"))
+            .agg(F.count("*"), F.min("node"), F.min("share"))
+            .toDF("shingle", "holders", "node", "share")
         )
         own = holders.where("holders = 1").groupBy("node").agg(F.sum("share").alias("share"))
         versions = texts.withColumn("versions", F.count("*").over(Window.partitionBy("node")))
-        hopeless = (F.col("share") > 1 - self.threshold + _BOUND_ROUNDING) & (F.col("versions") == 1)
-        return versions.join(own, "node", "left").where(~hopeless.eqNullSafe(True)).select("node", "text")
+        may_link = F.zeroifnull("share") <= 1 - self.threshold + _BOUND_ROUNDING
+        hopeful = versions.join(own, "node", "left").where(may_link | (F.col("versions") > 1))
+        return hopeful.select("node", "text")
 
     def _tiled(self, followers: DataFrame) -> DataFrame:
         """Per leader a grid: unlinked followers along its rows, and all along its columns."""
@@ -204,7 +208,7 @@ def _followers(members: DataFrame) -> DataFrame:
 def _upper_bounds(bags: Bags, is_row: np.ndarray) -> np.ndarray:
     """For each row text and column text, a bound on their similarity that is exact for plain sets.
 
-    If shared shingles have the parts `a` and `b` of the two texts' weights, it is ab / (a + b - ab).
+    If shared shingles have the parts a and b of the two texts' weights, it is ab / (a + b - ab).
     """
     texts, shares = bags.texts, bags.shares()
     on_both_sides = np.intersect1d(bags.shingles[is_row[texts]], bags.shingles[~is_row[texts]])

@@ -112,5 +112,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(
         F.sum("length").alias("length"),
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
-        F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece"))).alias("pieces"),
+        F.expr("sort_array(collect_list(struct(offset, length, doc_id, piece)))").alias("pieces"),
     )

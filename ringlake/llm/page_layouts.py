@@ -52,7 +52,8 @@ class _Page:
         if self._chance(0.08):
             middle = ["<table><tr>", *(f"<td>{cell}</td>" for cell in middle), "</tr></table>"]
         page = some(0.5, self._header, self._menu, self._advert, self._notice)
-        page += self._wrapped("".join(middle)) + some(0.15, self._comments, self._form, self._advert)
+        page += self._wrapped("".join(middle))
+        page += some(0.15, self._comments, self._form, self._advert)
         page += some(0.85, self._footer) + some(0.15, self._notice)
         page = f"<form><input>{page}</form>" if self._chance(0.03) else self._wrapped(page)
         return page, " ".join(self.main_text)
@@ -69,7 +70,8 @@ class _Page:
             form = self.random.choice(["<div>{}</div>", "{}<br><br>"])
             blocks = [form.format(b[3:-4]) if b.startswith("<p>") else b for b in blocks]
         if self._chance(0.12):
-            blocks = [f"<section>{''.join(blocks[at : at + 3])}</section>" for at in range(0, count, 3)]
+            sections = ("".join(blocks[at : at + 3]) for at in range(0, count, 3))
+            blocks = [f"<section>{section}</section>" for section in sections]
         body = self._part("body", "".join(blocks)) if self._chance(0.35) else "".join(blocks)
         ending = self._some(0.25, self._tools) + self._some(0.12, lambda: self._comments(True))
         content = title + self._some(0.1, self._tools) + body + ending
@@ -78,7 +80,8 @@ class _Page:
     def _block(self) -> str:
         def several(form: str, most_words: int) -> str:
             count = self.random.randint(2, 5)
-            return "".join(form.format(self._main(self._words(1, most_words))) for _ in range(count))
+            entries = (self._main(self._words(1, most_words)) for _ in range(count))
+            return "".join(map(form.format, entries))
 
         def inset(form: str) -> str:
             return form.format(self._main(self._prose(40)))
@@ -87,7 +90,7 @@ class _Page:
             lambda: f"<h2>{self._main(self._words(1, 8))}</h2>",
             lambda: f"<h3>{self._main(self._words(1, 8))}</h3>",
             lambda: f"<ul>{several('<li>{}</li>', self.random.choice([3, 20]))}</ul>",
-            lambda: "<table>" + "".join(f"<tr>{several('<td>{}', 3)}" for _ in range(2)) + "</table>",
+            lambda: f"<table><tr>{several('<td>{}', 3)}<tr>{several('<td>{}', 3)}</table>",
             lambda: inset(self.random.choice(["<blockquote><p>{}</blockquote>", "<pre>{}</pre>"])),
             lambda: inset("<figure><img><figcaption>{}</figcaption></figure>"),
             lambda: self._advert(True),
@@ -180,7 +183,8 @@ class _Page:
         return text.upper()
 
     def _some(self, chance: float, *parts: Callable[[], str]) -> str:
-        return "".join(part() for part in self.random.sample(parts, len(parts)) if self._chance(chance))
+        shuffled = self.random.sample(parts, len(parts))
+        return "".join(part() for part in shuffled if self._chance(chance))
 
     def _chance(self, chance: float) -> bool:
         return self.random.random() < chance

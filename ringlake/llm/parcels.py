@@ -102,7 +102,8 @@ class Route:
         planes = [list(_planes(column, order)) for column in columns]
         starts, sizes = runs(stops[order])
         compressor = zstandard.ZstdCompressor(level=1)
-        payloads = [_encode(compressor, planes, slice(*rows)) for rows in zip(starts, starts + sizes)]
+        parcels = map(slice, starts, starts + sizes)
+        payloads = [_encode(compressor, planes, rows) for rows in parcels]
         return pa.table([stops[order[starts]], sizes, payloads], schema=NO_PARCELS.schema)
 
 
@@ -141,4 +142,6 @@ def _decode(parcels: pa.Table, fields: Mapping[str, DTypeLike]) -> Records:
             for target in [rows] if kind.shape else rows.T[:planes]:
                 target[:] = np.ndarray(target.shape, np.uint8, content, at)
                 at += target.size
-    return {name: raw[name].view(kind.base).reshape(-1, *kind.shape) for name, kind in kinds.items()}
+    return {
+        name: raw[name].view(kind.base).reshape(-1, *kind.shape) for name, kind in kinds.items()
+    }

@@ -1,4 +1,4 @@
-"""Texts as weighted shingles: their probability Jaccard similarity, and signatures that estimate it.
+"""Texts as weighted shingles: their probability Jaccard index, and signatures that estimate it.
 
 After Moulton and Jiang, "Maximally Consistent Sampling and the Jaccard Index of Probability
 Distributions" (ICDM 2018), and Ertl, "ProbMinHash" (TKDE 2020). If no shingle repeats within a
@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from ringlake.llm.arrays import GOLDEN, extend_hash, mix, offsets_of, owners, runs
+from ringlake.llm.arrays import GOLDEN, extend_hash, mix, offsets_of, owners, runs, shard_of
 from ringlake.llm.words import NOT_SPACE, Words
 
 _ARRIVALS_AT_ONCE = 2**19
@@ -82,7 +82,7 @@ def signatures(bags: Bags, registers: int) -> np.ndarray:
         elapsed = np.cumsum(waits, axis=1)
         times = (elapsed / weights).astype(np.float32).view(np.uint32).astype(np.uint64)
         arrivals = times << 32 | shingles & 0xFFFFFFFF
-        targets = texts[:, None] * registers + ((bits & 0xFFFFFFFF) * registers >> 32).view(np.int64)
+        targets = texts[:, None] * registers + shard_of(bits << 32, registers)
         np.minimum.at(winners.ravel(), targets.ravel(), arrivals.ravel())
         alive = np.flatnonzero(arrivals[:, -1] < winners.max(axis=1)[texts])
         shingles, weights, texts = shingles[alive], weights[alive], texts[alive]
@@ -99,7 +99,7 @@ def band_hashes(signature_rows: np.ndarray, bands: int) -> np.ndarray:
 
 
 def similarity(left: Bag, right: Bag) -> float:
-    """The exact probability Jaccard index: over shared `i`, 1 / sum of max(x_j / x_i, y_j / y_i)."""
+    """The exact index: the sum over shared i of 1 / (sum over j of max(x_j / x_i, y_j / y_i))."""
     _, in_left, in_right = np.intersect1d(
         left.shingles, right.shingles, assume_unique=True, return_indices=True
     )

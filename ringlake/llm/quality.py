@@ -39,7 +39,8 @@ def _matches(line: Column, pattern: str) -> Column:
 
 def _is_navigation(line: Column, n_words: Column) -> Column:
     """A menu or breadcrumb trail, with a separator every few words, or a single menu entry."""
-    return (_matches(line, _SEPARATOR) >= F.greatest(n_words / 6, F.lit(1))) | line.rlike(_MENU_ENTRY)
+    is_trail = _matches(line, _SEPARATOR) >= F.greatest(n_words / 6, F.lit(1))
+    return is_trail | line.rlike(_MENU_ENTRY)
 
 
 def _is_boilerplate(line: Column, n_words: Column) -> Column:

@@ -42,19 +42,19 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_failed",
         "kept",
         "lost_share",
-        F.array_join("broken_rules", ",").alias("broken_rules"),
+        _joined("broken_rules").alias("broken_rules"),
     )
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """How many of each document's words lie in ten-word windows of benchmark items, and whose."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return find_benchmark_overlap(_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
         _count("item_ids").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        F.sha2(_joined("item_ids"), 256).alias("items_sha256"),
         "contaminated",
     )
 
@@ -83,8 +83,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
-        return F.array_join(spans, ",")
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return _joined(spans)
 
     return scan_secrets(_documents(spark, data_dir)).select(
         "doc_id",
@@ -102,8 +102,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         _count("core_matches").alias("n_base"),
         F.array_min("core_matches.start").alias("first_word"),
         F.array_max("core_matches.start").alias("last_word"),
-        F.array_join(F.sort_array(F.array_distinct("core_matches.label")), ",").alias("base_labels"),
-        F.array_join("labels", ",").alias("labels"),
+        _joined(F.sort_array(F.array_distinct("core_matches.label"))).alias("base_labels"),
+        _joined("labels").alias("labels"),
         "score",
     )
 
@@ -144,5 +144,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def _joined(values: Column | str) -> Column:
+    return F.array_join(values, ",")
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")

@@ -65,7 +65,7 @@ def discoveries(p_values: Sequence[float], lengths: Sequence[int], rate: float)
     """
     weights = [math.log2(1 + length) for length in lengths]
     total = sum(weights)
-    ranked = sorted((p * total / weight, at) for at, (p, weight) in enumerate(zip(p_values, weights)))
+    ranked = sorted((p_values[at] * total / weight, at) for at, weight in enumerate(weights))
     passing = [rank for rank, (scaled, _) in enumerate(ranked, 1) if scaled <= rate * rank]
     return sorted(at for _, at in ranked[: max(passing, default=0)])
 
@@ -77,7 +77,7 @@ def symbol_uniformity(token: str, alphabet: str) -> float:
 
 
 def class_uniformity(token: str, alphabet: str) -> float:
-    """The same on vowels, small and capital consonants and the rest, which short tokens can fail."""
+    """The same on vowels, small and capital consonants and the rest: sharper on short tokens."""
     seen, sizes = Counter(map(_CLASS_OF.get, token)), _CLASS_SIZES[alphabet]
     expected = {kind: size * len(token) / len(alphabet) for kind, size in sizes.items()}
     statistic = sum((seen[kind] - count) ** 2 / count for kind, count in expected.items())

@@ -45,7 +45,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = 32 * 2**20) -> DataFrame:
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     path = row_hash() + (1 << HASH_BITS)
-    sizes = materialize(docs.select(path.alias("path"), F.octet_length(whole_text()).alias("bytes")))
+    sizes = materialize(docs.select(path, F.octet_length(whole_text())).toDF("path", "bytes"))
 
     unused = "_" + max(docs.columns, key=len)
     cell, found, entry = (f"{unused}_{role}" for role in ("cell", "found", "entry"))
@@ -86,7 +86,7 @@ def _directories(sizes: DataFrame, max_bytes: int) -> list[tuple[int, DataFrame]
 
 
 def _settle(sizes: DataFrame, top: int, depth: int, max_bytes: int) -> DataFrame:
-    """Each cell of `depth` bits with its shortest prefix, from `top` bits on, that need not split."""
+    """Each cell of `depth` bits with its shortest prefix, of `top` bits or more, that is final."""
     cells = sizes.groupBy(_prefix(F.col("path"), depth).alias("cell")).agg(
         F.sum("bytes").alias("bytes"), F.min("path").alias("first"), F.max("path").alias("last")
     )

@@ -67,7 +67,7 @@ def remove_repeated_passages(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     search = _Search(min_bytes, parts_for(docs, block_bytes))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text")).toDF("doc_id", "text")
     blocks = texts.withColumn("address", F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.parts)))
     # The texts are shuffled once and read three times, and Spark's own codec barely shrinks prose.
     blocks = annotate(blocks, "text", _compressed, "text binary")
@@ -200,7 +200,7 @@ class _Search:
         return pa.table(columns)
 
     def _pieces_of(self, data: np.ndarray, offsets: np.ndarray, most: int) -> Records:
-        """All windows of some texts, in runs of at `most` with one `anchor`: `start` and `windows`."""
+        """All windows of some texts, as pieces with one anchor and no more than `most` each."""
         changes, anchors = _minimizers(data, self.width, most)
         last_starts = np.maximum(offsets[1:] - self.width + 1, offsets[:-1])
         cuts = np.sort(np.concatenate((changes, offsets, last_starts)), kind="stable")
@@ -250,7 +250,7 @@ class _Search:
         return bits
 
     def _scan_suffixes(self, pieces: Records, anchor_bounds: np.ndarray) -> np.ndarray:
-        """Sort the suffixes of each anchor's pieces; equal windows then stand next to each other."""
+        """Sort the suffixes of each anchor's pieces, which makes equal windows neighbours."""
         lengths = self._lengths(pieces)
         data = pieces["content"][np.arange(self.piece_bytes) < lengths[:, None]]
         piece_at, window_at = owners(lengths), ranges(0, lengths)
@@ -266,8 +266,8 @@ class _Search:
 
     def _hashes(self, data: np.ndarray, pieces: Records) -> np.ndarray:
         parts = 1 + len(pieces["start"]) // _HASHED_AT_ONCE
-        spans = (np.array_split(column, parts) for column in (pieces["start"], self._lengths(pieces)))
-        return np.concatenate([hash_spans(data, starts, lengths) for starts, lengths in zip(*spans)])
+        spans = np.array_split(np.stack([pieces["start"], self._lengths(pieces)]), parts, axis=1)
+        return np.concatenate([hash_spans(data, starts, lengths) for starts, lengths in spans])
 
 
 def _minimizers(data: np.ndarray, width: int, choices: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 _SYLLABLES = "ka lo mi ne su ra té ön bi da ve xu pol ter ing".split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "\x00  İ K 😀 字", "\n\n.\n", "a" * 3000]
+_ODD_CHARACTERS = "\x00\xa0 İ \N{KELVIN SIGN} 😀 字"
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", _ODD_CHARACTERS, "\n\n.\n", "a" * 3000]
 
 
 def prose(random: Random, words: int) -> str:
     """So many invented words in closed sentences, on one line."""
     drawn = ("".join(random.choices(_SYLLABLES, k=random.randint(1, 3))) for _ in range(words))
-    marked = (f"{word}." if at % 9 == 8 or at == words - 1 else word for at, word in enumerate(drawn))
+    marked = (word + "." * (at % 9 == 8 or at == words - 1) for at, word in enumerate(drawn))
     return " ".join(marked).capitalize()
 
 

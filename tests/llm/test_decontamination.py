@@ -31,7 +31,8 @@ def brute_force(text: str | None, items: list[tuple], width: int | None, changes
 
 
 @pytest.mark.parametrize(
-    ("width", "changes", "block_bytes"), [(10, 0, 2**20), (10, 0, 300), (10, 2, 2**20), (None, 3, 500)]
+    ("width", "changes", "block_bytes"),
+    [(10, 0, 2**20), (10, 0, 300), (10, 2, 2**20), (None, 3, 500)],
 )
 def test_every_occurrence_of_a_window_is_found(spark, width, changes, block_bytes):
     random = Random(3)
@@ -44,7 +45,8 @@ def test_every_occurrence_of_a_window_is_found(spark, width, changes, block_byte
     rows = [*numbered([*texts, *ODD_TEXTS, prose(random, 200)]), (None, other), (None, other)]
     docs = with_clashes(table(spark, rows), "n_hit", "item_ids", "hit_spans")
 
-    result = find_benchmark_overlap(docs, table(spark, items, "item_id"), width, changes, block_bytes)
+    benchmark = table(spark, items, "item_id")
+    result = find_benchmark_overlap(docs, benchmark, width, changes, block_bytes)
     actual = [
         (r.doc_id, r.n_words, list(map(tuple, r.hit_spans)), r.n_hit, r.item_ids, r.contaminated)
         for r in result.collect()

@@ -26,6 +26,7 @@ from tests.llm.corpus import in_order, numbered, prose, table, with_clashes
 # The articles, notices and comments are made up for the test.
 ONE, TWO, REMARK = (prose(Random(words), words) for words in (60, 45, 70))
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "Sport", "About"))
+MARKUP = r"</?(p|a|b|li|td|div|svg)( class=ad| hidden)?>|x|<|<!--"
 PAGES = {
     "semantic": f"""<header><h1>The Daily Site</h1><nav><ul>{MENU}</ul></nav></header>
         <div id="cookieBanner"><p>We use cookies to run this site.</p><button>OK</button></div>
@@ -38,7 +39,8 @@ PAGES = {
     "named": f"""<div class="wrap has-sidebar"><div id="menu"><ul>{MENU}</ul></div>
         <div class="post"><h2>Big news</h2><div class="entry-content"><p>{ONE}<p>{TWO}</div>
         <div class="comments"><div class="comment"><p>{REMARK}</p></div></div></div>
-        <div class="sidebar"><p>{REMARK}</p></div></div><div id="footer">Imprint and terms.</div>""",
+        <div class="sidebar"><p>{REMARK}</p></div></div>
+        <div id="footer">Imprint and terms.</div>""",
     "bare": f"""<div class="c1"><ul>{MENU}</ul></div><div class="c2"><h1>Big news</h1>
         <p>{ONE}</p><p>{TWO}</p></div><div class="c3"><h3>More</h3><ul>{MENU}</ul></div>
         <div class="c4">Copyright by nobody.</div>""",
@@ -70,7 +72,7 @@ def test_markup_is_read_as_a_browser_shows_it(html, visible):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.from_regex(r"</?(p|a|b|li|td|div|svg)( class=ad| hidden)?>|x|<|<!--", fullmatch=True)))
+@given(st.lists(st.from_regex(MARKUP, fullmatch=True)))
 def test_any_markup_gives_a_tree_in_document_order(parts):
     forest, path = parse_pages(["".join(parts)]), [-1]
     for node, parent in enumerate(forest.parents):

@@ -32,9 +32,15 @@ class Textbook:
         for gram, count in counts.items():
             self.after[gram[:-1]][gram[-1]] = count
         spectrum = Counter((len(gram), count) for gram, count in counts.items())
-        self.discounts = [self.discount([spectrum[w + 1, c] for c in range(5)]) for w in range(order)]
+        self.discounts = [
+            self.discount([spectrum[width, count] for count in range(5)])
+            for width in range(1, order + 1)
+        ]
         self.totals = {
-            context: (sum(seen.values()), sum(self.discounts[len(context)][min(c, 3)] for c in seen.values()))
+            context: (
+                sum(seen.values()),
+                sum(self.discounts[len(context)][min(count, 3)] for count in seen.values()),
+            )
             for context, seen in self.after.items()
         }
 
@@ -69,14 +75,17 @@ class Textbook:
         )
 
 
-@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 2**20), (2, 30_000), (3, 9_000), (5, 40_000)])
+@pytest.mark.parametrize(
+    ("order", "shard_bytes"), [(1, 2**20), (2, 30_000), (3, 9_000), (5, 40_000)]
+)
 def test_scores_equal_the_textbook_formulas(spark, order, shard_bytes):
     random = Random(order)
     training = [*(prose(random, random.randint(1, 60)) for _ in range(150)), prose(random, 9_000)]
     training += [*ODD_TEXTS, *training[:30], "la " * 70_000]
     texts = [*training[-45:], prose(random, 500), "never seen before", training[0].upper()]
     docs = with_clashes(table(spark, [(None, text) for text in training]), "count", "address")
-    model, textbook = train_language_model(docs, order, None, shard_bytes), Textbook(training, order)
+    model = train_language_model(docs, order, shard_bytes=shard_bytes)
+    textbook = Textbook(training, order)
 
     rows = model.score(with_clashes(table(spark, numbered(texts)), "score")).collect()
     assert len(rows) == len(texts)

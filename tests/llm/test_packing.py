@@ -48,7 +48,8 @@ def filled(rows: list) -> dict[int, int]:
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     random = Random(8)
-    marks = [*"aJΣς'1.,  \n\t\x1c\x85 \N{COMBINING CARON}\N{COMBINING ACUTE ACCENT}", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    marks = [*"aJΣς'1.,  \n\t\x1c\x85\xa0\N{COMBINING CARON}\N{COMBINING ACUTE ACCENT}"]
+    marks += ["'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(random.choices(marks, k=30)) for _ in range(300)]
     texts += [*ODD_TEXTS, prose(random, 30_000), "a " * 63, "a " * 64]
     rows = [*numbered(texts), (None, "twice"), (None, "twice")]
@@ -94,9 +95,9 @@ def test_sequences_can_be_taken_apart_again(spark):
     rows = numbered(prose(Random(words), words) for words in range(1, 80))
     packed = pack_pieces(tokenize_into_pieces(table(spark, rows), 100), 100)
     recovered = [
-        (at.doc_id, at.piece, 100 * at.piece, at.length, bytes(row.ids[4 * at.offset :][: 4 * at.length]))
+        (doc_id, piece, 100 * piece, length, bytes(row.ids[4 * offset : 4 * (offset + length)]))
         for row in assemble_sequences(packed).collect()
-        for at in row.pieces
+        for offset, length, doc_id, piece in row.pieces
     ]
     assert in_order(recovered) == pieces_of(rows, 100, tokenizer_file())
 

@@ -45,13 +45,14 @@ def brute_force(text: str | None) -> tuple:
 
 def test_the_measures_equal_plain_counting(spark):
     random = Random(1)
-    parts = ["a", "b", "A", "<é>", " ", " ", "\n", "\n", "\r", "\t", " "]
+    parts = ["a", "b", "A", "<é>", " ", " ", "\n", "\n", "\r", "\t", "\xa0"]
     texts = ["".join(random.choices(parts, k=random.randrange(300))) for _ in range(150)]
-    texts += [*ODD_TEXTS, prose(random, 60_000), "x y\n" * 30_000, prose(random, 49), prose(random, 50)]
+    texts += [*ODD_TEXTS, "x y\n" * 30_000, *(prose(random, words) for words in (49, 50, 60_000))]
     rows = [*numbered(texts), (None, BODY), (None, BODY)]
     docs = with_clashes(table(spark, rows), "kept", "n_words", "clean_text")
     expected = [(doc_id, *brute_force(text)) for doc_id, text in rows]
-    assert in_order(assess_quality(docs).select("doc_id", *MEASURES).collect()) == in_order(expected)
+    measured = assess_quality(docs).select("doc_id", *MEASURES)
+    assert in_order(measured.collect()) == in_order(expected)
 
 
 def test_each_rule_removes_its_line_and_nothing_else(spark):

@@ -59,7 +59,8 @@ def test_redaction_leaves_no_secret_and_all_other_text(spark):
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_random_tokens_are_recognised_the_better_the_longer_they_are(encoding):
     def recall(length: int) -> float:
-        return sum(structure_p_value(drawn(encoding, length, seed)) < 0.02 for seed in range(400)) / 400
+        tokens = (drawn(encoding, length, seed) for seed in range(400))
+        return sum(structure_p_value(token) < 0.02 for token in tokens) / 400
 
     assert 0.8 < recall(20) < recall(40)
     assert recall(40) > 0.98
@@ -76,7 +77,8 @@ def test_random_tokens_are_recognised_the_better_the_longer_they_are(encoding):
     ],
 )
 def test_each_test_keeps_its_level_and_sees_its_flaw(test, flawed):
-    alarms = sum(test(drawn("base16", 64, seed), ENCODINGS["base16"]) < 0.05 for seed in range(2000))
+    tokens = (drawn("base16", 64, seed) for seed in range(2000))
+    alarms = sum(test(token, ENCODINGS["base16"]) < 0.05 for token in tokens)
     assert 50 < alarms < 150
     assert test(flawed, ENCODINGS["base16"]) < 1e-6
 

@@ -30,7 +30,8 @@ def documents(count: int) -> list[tuple]:
 @pytest.mark.parametrize("limit", [700, 9_000, 10**9])
 def test_only_oversized_buckets_split(cramped, limit):
     rows = [*documents(400), *((None, text) for text in ODD_TEXTS), (-1, "long " * 20_000)]
-    rows += [*((7, f"version {number} " * 20) for number in range(200)), *[(-2, "again " * 50)] * 40]
+    rows += [(7, f"version {number} " * 20) for number in range(200)]
+    rows += [(-2, "again " * 50)] * 40
     docs = with_clashes(table(cramped, rows), "shard", "cell", "path", "bytes")
     expected = brute_force(docs.select("doc_id", "text", row_hash().alias("hash")).collect(), limit)
     placed = assign_shards(docs, limit)
@@ -43,7 +44,8 @@ def test_growth_moves_rows_only_into_the_halves_of_their_shard(spark):
         {row.doc_id: row for row in assign_shards(table(spark, documents(count)), 6_000).collect()}
         for count in (300, 330)
     )
-    assert all(after[id_].shard >> (after[id_].depth - row.depth) == row.shard for id_, row in before.items())
+    for doc_id, row in before.items():
+        assert after[doc_id].shard >> (after[doc_id].depth - row.depth) == row.shard
     assert sum(after[id_].shard == row.shard for id_, row in before.items()) > 150
 
 

@@ -31,7 +31,8 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
         for start in range(len(text) - width + 1):
             if first[text[start : start + width]] < rank:
                 removed[start : start + width] = b"\1" * width
-        stretches = (list(run) for gone, run in groupby(range(len(text)), removed.__getitem__) if gone)
+        runs = groupby(range(len(text)), removed.__getitem__)
+        stretches = (list(run) for gone, run in runs if gone)
         kept = bytes(byte for byte, gone in zip(text, removed) if not gone)
         result.append((doc_id, len(text), [(run[0], run[-1] + 1) for run in stretches], kept))
     return in_order(result)
@@ -54,7 +55,9 @@ def test_suffixes_are_sorted_within_each_text(texts):
     assert suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), offsets).tolist() == expected
 
 
-@pytest.mark.parametrize(("width", "block_bytes"), [(50, 20_000), (50, 2**22), (13, 50_000), (1, 10**5)])
+@pytest.mark.parametrize(
+    ("width", "block_bytes"), [(50, 20_000), (50, 2**22), (13, 50_000), (1, 100_000)]
+)
 def test_exactly_the_bytes_in_earlier_windows_are_removed(spark, width, block_bytes):
     random = Random(width)
     base, passage = prose(random, 300), prose(random, 14)
