@@ -19,3 +19,8 @@ def usage_date() -> Column:
 def usage_totals() -> list[Column]:
     """The event count and the sum of each counter, which is null if no event reports it."""
     return [F.count("*").alias("event_count"), *(F.sum(name).alias(name) for name in COUNTERS)]
+
+
+def summed_totals() -> list[Column]:
+    """The same figures as `usage_totals`, from rows that are such totals already."""
+    return [F.sum(name).alias(name) for name in ("event_count", *COUNTERS)]

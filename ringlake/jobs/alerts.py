@@ -19,7 +19,7 @@ from ringlake.session import in_parallel
 from ringlake.streaming.runs import catch_up
 from ringlake.tables.lake import Lake, writing_to
 from ringlake.tables.merge import merge, stored_rows_of
-from ringlake.tables.table import Batch
+from ringlake.tables.table import DAY, Batch, Table
 
 THRESHOLDS_PCT = (80, 100)
 
@@ -48,34 +48,33 @@ def allowance_alerts_stream(
             lambda: refine(lake, SUBSCRIPTIONS, data_dir, then=[track_current]),
             lambda: load_list(lake, "ref_plans", data_dir),
         )
-        allowances = current_allowances(lake.read("subscription_current"), lake.read("ref_plans"))
-        raise_alerts(lake, allowances)
+        raise_alerts(lake)
     return lake.read("allowance_alerts")
 
 
-def raise_alerts(lake: Lake, allowances: DataFrame) -> None:
+def raise_alerts(lake: Lake) -> None:
     """Follow the clean usage, carrying each customer's monthly total from batch to batch.
 
     The totals tell which alerts are due. Only for those are the month's events put in order, to
     find the one that crossed the line. An event that arrives after an alert, but happened before
-    it, makes that alert due again; so the result does not depend on how events were batched.
+    it, makes that alert due again, and all months of a customer whose allowance has changed are
+    judged anew. So the result does not depend on how any input was batched.
     """
     alerts = lake.table("allowance_alerts")
-    totals = alerts.side_table("monthly_totals")
+    totals, terms = alerts.side_table("monthly_totals"), alerts.side_table("allowances")
+    _store_allowances(lake, terms, alerts)
+    allowances = terms.read().where("allowance_bytes IS NOT NULL").drop("changed")
 
     def write(events: DataFrame, batch: Batch) -> None:
-        arrived = (
+        arrived = materialize(
             _data_events(events)
             .groupBy(*_MONTH)
             .agg(F.sum("bytes").alias("used_bytes"), F.min("event_time").alias("earliest_new"))
         )
-        merge(totals, "customer_id", events, lambda stored: _add(arrived, stored), batch)
-        months = stored_rows_of(totals, "customer_id", events).where("earliest_new IS NOT NULL")
-        due = materialize(_due(months, allowances, stored_rows_of(alerts, "customer_id", events)))
-        # As a constant, the first month concerned lets the scan skip all older files.
-        (first_month,) = due.agg(F.min("month_start")).first()
-        recent = lake.read(USAGE.silver).where(F.col("event_time") >= first_month)
-        raised = _crossings(_data_events(recent), due)
+        merge(totals, "customer_id", arrived, lambda stored: _add(arrived, stored), batch)
+        months = stored_rows_of(totals, "customer_id", arrived).where("earliest_new IS NOT NULL")
+        due = materialize(_due(months, allowances, stored_rows_of(alerts, "customer_id", arrived)))
+        raised = _crossings(lake.read(USAGE.silver), due)
 
         def upsert(stored: DataFrame | None) -> DataFrame:
             return raised if stored is None else stack([raised, stored.join(due, _ALERT, "anti")])
@@ -84,6 +83,34 @@ def raise_alerts(lake: Lake, allowances: DataFrame) -> None:
 
     catch_up(lake.stream(USAGE.silver), alerts, write)
 
+    changed = terms.read().where("changed")
+    if not alerts.latest().holds(_review(terms)) and not changed.isEmpty():
+        due = materialize(_due(stored_rows_of(totals, "customer_id", changed), allowances, None))
+        raised = _crossings(lake.read(USAGE.silver), due)
+        merge(alerts, "customer_id", changed, lambda _: raised, _review(terms))
+
+
+def _review(terms: Table) -> Batch:
+    """The batch in which the alerts take in the latest version of the allowances."""
+    return Batch("allowances", terms.latest().number)
+
+
+def _store_allowances(lake: Lake, terms: Table, alerts: Table) -> None:
+    """Store the allowances to judge by. One stays `changed` until the alerts have followed it."""
+    sources = (SUBSCRIPTIONS.current, "ref_plans")
+    inputs = {name: lake.table(name).latest().number for name in sources}
+    if terms.latest().notes.get("inputs") == inputs:
+        return
+    now = current_allowances(*map(lake.read, inputs))
+    changed = F.lit(False)
+    if terms.exists():
+        before = terms.read().toDF("customer_id", "before", "was_changed")
+        now = now.join(before, "customer_id", "full")
+        unreviewed = F.lit(not alerts.latest().holds(_review(terms))) & F.col("was_changed")
+        changed = ~F.col("allowance_bytes").eqNullSafe(F.col("before")) | unreviewed
+    rows = now.select("customer_id", "allowance_bytes", changed.alias("changed"))
+    terms.replace(rows.where("changed OR allowance_bytes IS NOT NULL"), notes={"inputs": inputs})
+
 
 def _data_events(usage: DataFrame) -> DataFrame:
     return usage.where(F.col("event_type") == "DATA").select(
@@ -124,8 +151,11 @@ def _due(months: DataFrame, allowances: DataFrame, alerts: DataFrame | None) ->
     return reached.select(*_ALERT, "allowance_bytes")
 
 
-def _crossings(events: DataFrame, due: DataFrame) -> DataFrame:
+def _crossings(usage: DataFrame, due: DataFrame) -> DataFrame:
     """For each due alert, the first event with which the month's total reaches the threshold."""
+    # As constants, the months concerned let the scan skip the folders of all other days.
+    (months,) = due.agg(F.collect_set(F.unix_date("month_start"))).first()
+    events = _data_events(usage.where(F.unix_date(month_of(DAY)).isin(months)))
     concerned = materialize(skew_join(events, due.select(*_MONTH), _MONTH, "left_semi"))
     order = KeyOrder(concerned, _MONTH, ["event_time", "event_id"])
     running = order.annotate(concerned, used_before=sum_before(F.col("bytes")))

@@ -1,5 +1,8 @@
 """Taking raw data into the lake: as it was sent, once, and with its provenance."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +11,20 @@ from pyspark.sql import functions as F
 from ringlake.functions.json_text import RESCUED, member_names, object_members
 from ringlake.operators.frames import stack
 from ringlake.session import in_parallel
-from ringlake.sources.extracts import empty_extract, extract_name, read_extract, stream_extract
-from ringlake.sources.landing import read_list, stream_lines, stream_records, with_parsed_event
-from ringlake.sources.schemas import LISTS, PROBE, RECORDS
+from ringlake.sources.extracts import (
+    as_bronze,
+    empty_extract,
+    extract_name,
+    has_extract,
+    read_extract,
+    stream_extract,
+)
+from ringlake.sources.landing import as_records, read_list, stream_lines, with_parsed_event
+from ringlake.sources.schemas import EXTRACTS, LISTS, PROBE, RECORDS
 from ringlake.streaming.runs import append_stream
 from ringlake.tables.lake import Lake, writing_to
 from ringlake.tables.location import Location
+from ringlake.tables.table import Batch, Table
 
 # The columns under which the entries of all lists are shown together.
 _LIST_OVERVIEW = {
@@ -22,45 +33,102 @@ _LIST_OVERVIEW = {
     "ref_cell_towers": {"tower_id": "ref_id", "city": "label", "region_id": "tower_region_id"},
 }
 
-# A file in the place of a bronze table, which says that the lake reads the extract directly.
-_READ_IN_PLACE = "_read_in_place"
+# Opens the raw rows of a feed as a stream, given whether it may deliver them `in_steps`.
+RawSource = Callable[..., DataFrame]
+
+_INHERITED = "inherited"
+_DRAINED = "-drained"
 
 
 def ingest(
     lake: Lake, name: str, extracts_dir: str | None = None, landing_dir: str | None = None
 ) -> None:
-    """Append to a bronze table the files that are new in its extract and in its landing folder."""
+    """Append to a bronze table the files that are new in its extract and in its landing folder.
+
+    A large backlog is committed in steps, and a stopped run resumes after the last of them.
+    """
     spark, table = lake.spark, lake.table(name)
-    if (table.location / _READ_IN_PLACE).exists():
+    if lake.extract_pointer(name).exists():
         raise ValueError(f"This lake reads {name} from extracts; a bronze table would double rows")
-    if _delivery(spark, extracts_dir, extract_name(name)):
-        append_stream(stream_extract(spark, extracts_dir, name), table, "extracts")
+    if has_extract(spark, extracts_dir, name):
+        append_stream(stream_extract(spark, extracts_dir, name, in_steps=True), table, "extracts")
+    elif origin := _stored_table(spark, extracts_dir, name):
+        _inherit(table, origin, name)
     if folder := _delivery(spark, landing_dir, name):
-        if name in RECORDS:
-            landed = stream_records(spark, folder.path, RECORDS[name])
-        else:
-            landed = with_parsed_event(stream_lines(spark, folder.path))
-        append_stream(landed, table, "landing")
+        with _backlog(table) as began:
+            lines = _without_inherited(table, stream_lines(spark, folder.path, began))
+            fields = RECORDS.get(name)
+            landed = as_records(lines, fields) if fields else with_parsed_event(lines)
+            append_stream(landed, table, "landing")
     if not table.exists():
         table.append(empty_extract(spark, name))
 
 
-def raw_stream(lake: Lake, name: str, extracts_dir: str | None = None) -> DataFrame:
-    """The raw rows of a feed, as a stream.
+def raw_source(lake: Lake, name: str, extracts_dir: str | None = None) -> RawSource:
+    """Where the raw rows of a feed come from.
 
     A lake that has the feed's bronze table first takes new extracts into it. Any other lake reads
     the extract where it lies: it is bronze already, and a copy would only cost a pass.
     """
     if extracts_dir is None:
-        return lake.stream(name)
+        return partial(lake.stream, name)
     if lake.has(name):
         ingest(lake, name, extracts_dir)
-        return lake.stream(name)
-    if not _delivery(lake.spark, extracts_dir, extract_name(name)):
+        return partial(lake.stream, name)
+    if not has_extract(lake.spark, extracts_dir, name):
         raise FileNotFoundError(f"There is no extract of {name} in {extracts_dir}")
-    if not (marker := lake.table(name).location / _READ_IN_PLACE).exists():
-        marker.write_text(extracts_dir)
-    return stream_extract(lake.spark, extracts_dir, name)
+    if not (pointer := lake.extract_pointer(name)).exists():
+        pointer.write_text(Location(lake.spark, extracts_dir).uri)
+    return partial(stream_extract, lake.spark, extracts_dir, name)
+
+
+def require_raw_tables(folder: Location) -> None:
+    """Refuse a folder that holds none of the raw tables, as it would build an empty lake."""
+    finders = (has_extract, _stored_table)
+    if not any(find(folder.spark, folder.path, name) for name in EXTRACTS for find in finders):
+        raise FileNotFoundError(f"There is no known table in {folder.path}")
+
+
+def _stored_table(spark: SparkSession, layer_dir: str | None, name: str) -> Table | None:
+    """A raw table in the layer `bronze` or `purged` of another lake."""
+    folders = (_delivery(spark, layer_dir, dataset) for dataset in (name, f"{name}_purged"))
+    return next((Table(folder) for folder in folders if folder and Table(folder).exists()), None)
+
+
+def _inherit(table: Table, origin: Table, name: str) -> None:
+    """Start a bronze table with the rows of another lake's, and note which files those came in."""
+    version = origin.latest()
+    batch = Batch(_INHERITED, version.number)
+    if table.latest().holds(batch):
+        return
+    if table.exists():
+        raise ValueError(f"This lake has rows of {name} already; rebuild into a new one")
+    rows = as_bronze(name, origin.read(version))
+    table.side_table(_INHERITED).replace(rows.select("_source_file").distinct())
+    table.append(rows, batch)
+
+
+def _without_inherited(table: Table, lines: DataFrame) -> DataFrame:
+    files = table.side_table(_INHERITED)
+    if not files.exists():
+        return lines
+    return lines.join(files.read(), "_source_file", "left_anti").select(*lines.columns)
+
+
+@contextmanager
+def _backlog(table: Table) -> Iterator[datetime]:
+    """When the present backlog was begun. All its rows get that time, whatever steps it takes.
+
+    Copies are ranked by their time of arrival, so silver would otherwise depend on the steps.
+    """
+    marks = table.location / "_backlogs"
+    mark = marks.last_child("*")
+    if mark is None or mark.name.endswith(_DRAINED):
+        number = int(mark.name.removesuffix(_DRAINED)) + 1 if mark else 1
+        mark = marks / f"{number:010d}"
+        mark.write_text("")
+    yield datetime.fromtimestamp(mark.modified_at(), UTC)
+    (marks / f"{mark.name}{_DRAINED}").write_text("")
 
 
 def load_list(
@@ -72,6 +140,8 @@ def load_list(
         rows = read_list(spark, source.path, LISTS[name])
     elif source := _delivery(spark, extracts_dir, extract_name(name)):
         rows = read_extract(spark, extracts_dir, name)
+    elif origin := _stored_table(spark, extracts_dir, name):
+        source, rows = origin.folder(origin.latest().number), origin.read()
     else:
         if not table.exists():
             table.replace(empty_extract(spark, name))
@@ -133,8 +203,8 @@ def file_events_probe(
 ) -> DataFrame:
     """Ingest the folder `probe`, apart from all other jobs, to check that new files are found."""
     with writing_to(spark, lake_dir, track="probe") as lake:
-        lines = stream_records(spark, f"{landing_dir}/{{probe}}", PROBE, rescue=False)
-        append_stream(lines, lake.table("file_events_probe"))
+        lines = stream_lines(spark, f"{landing_dir}/{{probe}}", datetime.now(UTC))
+        append_stream(as_records(lines, PROBE, rescue=False), lake.table("file_events_probe"))
     stored = lake.read("file_events_probe")
     return stored.select(*PROBE.names, F.col("_source_file").alias("source_file"))
 

@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.jobs.bronze import raw_stream
+from ringlake.jobs.bronze import RawSource, raw_source
 from ringlake.plans.datasets import DERIVATIONS
 from ringlake.plans.feeds import TRACKED_CUSTOMER_COLUMNS, ChangeFeed, EventFeed, Feed
-from ringlake.plans.products import five_minute_usage
+from ringlake.plans.products import daily_usage_by_customer, five_minute_usage
 from ringlake.session import in_parallel
 from ringlake.streaming.cdc import merge_current, merge_history
 from ringlake.streaming.dedup import RUN, append_first_events
+from ringlake.streaming.records import append_valid, with_input_file
 from ringlake.streaming.runs import append_stream, catch_up, runs_so_far
 from ringlake.tables.lake import Lake
 from ringlake.tables.table import Batch
@@ -24,28 +25,42 @@ def refine(
     lake: Lake, feed: Feed, extracts_dir: str | None = None, then: Sequence[Flow] = ()
 ) -> None:
     """Sort a feed's new raw rows into silver and quarantine, and run the flows that read silver."""
-    raw = raw_stream(lake, feed.bronze, extracts_dir)
 
     def onward() -> None:
-        keep_valid(lake, feed, raw)
+        keep_valid(lake, feed, source)
         in_parallel(lake.spark, *(partial(flow, lake, feed) for flow in then))
 
-    aside = [partial(keep_rejects, lake, feed, raw)] if feed.quarantine else []
+    source = raw_source(lake, feed.bronze, extracts_dir)
+    aside = [partial(keep_rejects, lake, feed, source)] if feed.quarantine else []
     in_parallel(lake.spark, onward, *aside)
 
 
-def keep_valid(lake: Lake, feed: Feed, raw: DataFrame) -> None:
-    """Append the new valid rows to silver; for events, without copies and late ones."""
-    table, typed = lake.table(feed.silver), feed.rule.counted(feed.typed(raw))
-    if isinstance(feed, EventFeed):
-        append_first_events(typed, table, feed.first_copies, feed.rule.holds())
+def keep_valid(lake: Lake, feed: Feed, source: RawSource) -> None:
+    """Append the new valid rows to silver; for events, without copies and late ones.
+
+    Events are taken in as one batch, since within a batch none is late.
+    """
+    table, are_events = lake.table(feed.silver), isinstance(feed, EventFeed)
+    typed = feed.typed(with_input_file(source(in_steps=not are_events), feed.bronze))
+    if are_events:
+        append_first_events(typed, table, feed.first_copies, feed.rule.holds(), feed.arranged)
     else:
-        append_stream(feed.rule.keep(typed), table)
+        append_valid(typed, table, feed.rule.holds(), feed.arranged)
 
 
-def keep_rejects(lake: Lake, feed: Feed, raw: DataFrame) -> None:
+def keep_rejects(lake: Lake, feed: Feed, source: RawSource) -> None:
     """Append every new invalid row to the quarantine, late or repeated as it may be."""
-    append_stream(feed.rejected(raw), lake.table(feed.quarantine))
+    append_stream(feed.rejected(source(in_steps=True)), lake.table(feed.quarantine))
+
+
+def track_daily_usage(lake: Lake, feed: Feed) -> None:
+    """Append the totals of the new clean usage, so that no later step has to read old events."""
+    table = lake.table("usage_daily_totals")
+
+    def write(events: DataFrame, batch: Batch) -> None:
+        table.append(daily_usage_by_customer(events), batch)
+
+    catch_up(lake.stream(feed.silver, in_steps=True), table, write)
 
 
 def track_current(lake: Lake, feed: ChangeFeed) -> None:

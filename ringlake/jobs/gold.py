@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlake.jobs.bronze import load_list
-from ringlake.jobs.flows import closing, publish, refine, track_current
+from ringlake.jobs.flows import closing, publish, refine, track_current, track_daily_usage
 from ringlake.plans.feeds import CUSTOMERS, INVOICES, PAYMENTS, SUBSCRIPTIONS, USAGE
 from ringlake.session import in_parallel
 from ringlake.streaming.dedup import RUN
@@ -46,7 +46,7 @@ def usage_by_region(
     with writing_to(spark, lake_dir) as lake:
         in_parallel(
             spark,
-            lambda: refine(lake, USAGE, data_dir),
+            lambda: refine(lake, USAGE, data_dir, then=[track_daily_usage]),
             lambda: refine(lake, CUSTOMERS, data_dir, then=[track_current]),
         )
         publish(lake, "usage_by_region")

@@ -15,7 +15,7 @@ from ringlake.plans.datasets import Datasets
 from ringlake.plans.feeds import CUSTOMERS, DIGITAL, FILE_FEEDS
 from ringlake.plans.products import SHARED_COLUMNS, shared_view
 from ringlake.session import in_parallel
-from ringlake.sources.schemas import EXTRACTS
+from ringlake.sources.schemas import EXTRACTS, LISTS
 from ringlake.tables.lake import writing_to
 
 
@@ -27,6 +27,7 @@ def customer_360_safe(
 ) -> DataFrame:
     """Publish the customer view for outside recipients, and return it as they will read it.
 
+    The folder `sharing/customer_360_safe` is plain Parquet, and holds only the current rows.
     Raises `PersonalDataError`, and writes nothing, if one of `columns` is tagged as personal.
     """
     shared = shared_view(Datasets(spark, data_dir)["customer_360"], columns)
@@ -41,7 +42,9 @@ def deleted_customer_erasure(
     """Write each raw table without the rows of the customers whose last change is a delete.
 
     The input stays as it is. Of the erased customers only the id and the sequence of the delete
-    are kept. Returns, per table, the rows before, erased and stored, and the customers concerned.
+    are kept. The lookup lists are copied too, so that `refresh` can build a whole lake from the
+    folder `purged`. Returns, per table, the rows before, erased and stored, and the customers
+    concerned.
     """
     data = Datasets(spark, data_dir)
     names = [feed.bronze for feed in FILE_FEEDS]
@@ -60,7 +63,12 @@ def deleted_customer_erasure(
         register = lake.table("erased_customers")
         register.replace(deletes.select("customer_id", F.col("sequence").alias("delete_sequence")))
         erased = register.read()
-        in_parallel(spark, *(partial(purge, name) for name in names))
+        lists = {name: lake.table(f"{name}_purged") for name in LISTS if data.has_raw(name)}
+        in_parallel(
+            spark,
+            *(partial(purge, name) for name in names),
+            *(partial(table.replace, data[name]) for name, table in lists.items()),
+        )
 
     before = stack(filed(n).select(F.lit(n).alias("table_name"), "customer_id") for n in names)
     after = stack(lake.read(f"{n}_purged").select(F.lit(n).alias("table_name")) for n in names)

@@ -6,8 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlake.jobs.bronze import ingest, load_list
-from ringlake.jobs.flows import closing, publish, refine, track_current, track_customer_history
+from ringlake.jobs.bronze import ingest, load_list, require_raw_tables
+from ringlake.jobs.flows import (
+    closing,
+    publish,
+    refine,
+    track_current,
+    track_customer_history,
+    track_daily_usage,
+)
 from ringlake.operators.frames import compare_with, literal_rows, stack
 from ringlake.plans.datasets import DERIVATIONS
 from ringlake.plans.feeds import FILE_FEEDS, Feed
@@ -15,6 +22,7 @@ from ringlake.session import in_parallel
 from ringlake.sources.schemas import LISTS
 from ringlake.tables.catalog import CATALOG
 from ringlake.tables.lake import Lake, writing_to
+from ringlake.tables.location import Location
 
 # The datasets that follow a silver table batch by batch: that table, and the flow.
 _FOLLOWERS = {
@@ -22,15 +30,17 @@ _FOLLOWERS = {
     "customer_history": ("customer_changes_valid", track_customer_history),
     "subscription_current": ("subscription_changes_valid", track_current),
     "usage_5m": ("usage_events_clean", closing("usage_5m")),
+    "usage_daily_totals": ("usage_events_clean", track_daily_usage),
 }
 _PUBLISHED = ("customer_360", "billing_summary", "usage_by_region")
 
+# What a refresh is asked for. The daily totals are only a step on the way to one of these.
 DATASETS = (
     *(feed.bronze for feed in FILE_FEEDS),
     *LISTS,
     *(feed.silver for feed in FILE_FEEDS),
     *(feed.quarantine for feed in FILE_FEEDS if feed.quarantine),
-    *_FOLLOWERS,
+    *(name for name in _FOLLOWERS if name != "usage_daily_totals"),
     *_PUBLISHED,
 )
 
@@ -46,9 +56,12 @@ def refresh(
 
     On an empty lake this builds everything; afterwards it reads only new files. A run that was
     stopped is completed by the next one. Naming `datasets` limits the run to those, and to the
-    feeds that they need.
+    feeds that they need. For a new lake, `extracts_dir` may also be the folder `bronze` or `purged`
+    of another: that rebuilds it under the present rules, with or without its erased customers.
     """
     needed = _with_inputs(datasets)
+    if extracts_dir is not None:
+        require_raw_tables(Location(spark, extracts_dir))
 
     def advance(feed: Feed) -> None:
         ingest(lake, feed.bronze, extracts_dir, landing_dir)

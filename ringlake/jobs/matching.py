@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlake.jobs.bronze import raw_stream
-from ringlake.operators.frames import stack
+from ringlake.jobs.bronze import raw_source
+from ringlake.operators.frames import cached, stack
 from ringlake.operators.joins import skew_join
+from ringlake.operators.layout import by_day
 from ringlake.plans.billing import PAYMENT_TERM_DAYS
 from ringlake.plans.feeds import INVOICES, PAYMENTS
 from ringlake.streaming.runs import catch_up
 from ringlake.tables.lake import writing_to
-from ringlake.tables.table import Batch, Table
+from ringlake.tables.table import DAY, Batch, Table
 
 _INVOICE = ("invoice_id", "customer_id", "invoice_date", "invoice_amount")
 _PAYMENT = ("invoice_id", "payment_id", "payment_time", "payment_amount")
@@ -21,8 +22,10 @@ def invoice_payment_stream_match(
 ) -> DataFrame:
     """Each invoice row paired with the successful payments made on it within 30 days."""
     with writing_to(spark, lake_dir) as lake:
-        invoices = INVOICES.cleaned(raw_stream(lake, INVOICES.bronze, data_dir))
-        payments = PAYMENTS.cleaned(raw_stream(lake, PAYMENTS.bronze, data_dir))
+        invoices, payments = (
+            feed.cleaned(raw_source(lake, feed.bronze, data_dir)(in_steps=True))
+            for feed in (INVOICES, PAYMENTS)
+        )
         match_payments(invoices, payments, lake.table("invoice_payment_matches"))
     return lake.read("invoice_payment_matches")
 
@@ -38,25 +41,31 @@ def match_payments(invoices: DataFrame, payments: DataFrame, matches: Table) ->
     paid = payments.where("status = 'SUCCESS'").withColumnRenamed("amount", "payment_amount")
     both = stack(
         [
-            billed.select(*_INVOICE, F.unix_date("invoice_date").alias("day")),
-            paid.select(*_PAYMENT, F.unix_date(F.to_date("payment_time")).alias("day")),
+            billed.select(*_INVOICE, F.col("invoice_date").alias(DAY)),
+            paid.select(*_PAYMENT, F.to_date("payment_time").alias(DAY)),
         ]
     )
 
-    def write(new: DataFrame, batch: Batch) -> None:
-        pairs = _pair(new, new)
-        if waiting.exists():
-            first, last = new.agg(F.min("day"), F.max("day")).first()
-            reach = F.lit(first) - PAYMENT_TERM_DAYS, F.lit(last) + PAYMENT_TERM_DAYS
-            old = waiting.read().where(F.col("day").between(*reach))
-            pairs = stack([pairs, _pair(new, old), _pair(old, new)])
-        matches.append(pairs, batch)
-        # Written last, so that a replay of the batch does not pair its rows with themselves.
-        waiting.append(new.sortWithinPartitions("day"), batch)
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows) as new:
+            pairs = _pair(new, new)
+            if waiting.exists():
+                old = waiting.read().where(F.unix_date(DAY).isin(_partner_days(new)))
+                pairs = stack([pairs, _pair(new, old), _pair(old, new)])
+            matches.append(pairs, batch)
+            # Written last, so that a replay of the batch does not pair its rows with themselves.
+            waiting.append(by_day(new, DAY, "invoice_id"), batch)
 
     catch_up(both, matches, write)
 
 
+def _partner_days(rows: DataFrame) -> list[int]:
+    """The days from 1970 on which a row could have a partner. The calendar bounds their number."""
+    first = F.unix_date(DAY) - F.col("payment_id").isNotNull().cast("int") * (PAYMENT_TERM_DAYS - 1)
+    starts = rows.select(first).distinct().collect()
+    return sorted({start + day for (start,) in starts for day in range(PAYMENT_TERM_DAYS)})
+
+
 def _pair(invoices_from: DataFrame, payments_from: DataFrame) -> DataFrame:
     invoices = invoices_from.where("payment_id IS NULL").select(*_INVOICE)
     payments = payments_from.where("payment_id IS NOT NULL").select(*_PAYMENT)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.functions.values import AMOUNT_TOTAL
-from ringlake.jobs.bronze import load_list, raw_stream
+from ringlake.jobs.bronze import load_list, raw_source
 from ringlake.operators.frames import stack
 from ringlake.plans.feeds import SUBSCRIPTION_STATUSES, SUBSCRIPTIONS
 from ringlake.plans.lists import with_plan_terms
@@ -23,17 +23,20 @@ def plan_revenue_live(
     """Per plan: its current subscriptions by status, and the monthly revenue of the active ones."""
     with writing_to(spark, lake_dir) as lake:
         load_list(lake, "ref_plans", data_dir)
-        changes = SUBSCRIPTIONS.cleaned(raw_stream(lake, SUBSCRIPTIONS.bronze, data_dir))
-        track_plan_revenue(changes, lake.read("ref_plans"), lake.table("plan_revenue"))
+        source = raw_source(lake, SUBSCRIPTIONS.bronze, data_dir)
+        changes = SUBSCRIPTIONS.cleaned(source(in_steps=True))
+        track_plan_revenue(changes, lake.table("ref_plans"), lake.table("plan_revenue"))
     return lake.read("plan_revenue")
 
 
-def track_plan_revenue(changes: DataFrame, plans: DataFrame, summary: Table) -> None:
+def track_plan_revenue(changes: DataFrame, plan_list: Table, summary: Table) -> None:
     """Update the summary from a stream of valid changes, without counting all subscriptions again.
 
     For the subscriptions that a batch touches, their former state is taken back and their new
-    state is added.
+    state is added. When the plan list has changed, the stored counts are priced anew.
     """
+    listed = plan_list.latest()
+    plans, priced_by = plan_list.read(listed), {"inputs": {"ref_plans": listed.number}}
     log, states = SUBSCRIPTIONS.log, summary.side_table("subscriptions")
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -41,11 +44,13 @@ def track_plan_revenue(changes: DataFrame, plans: DataFrame, summary: Table) ->
         parts = [_contribution(apply_changes(log, former, rows), 1)]
         if former is not None:
             parts += [_contribution(former, -1), summary.read()]
-        summary.replace(_totals(stack(parts), plans), batch)
+        summary.replace(_totals(stack(parts), plans), batch, priced_by)
         # Written last: until then, a replay of the batch finds the same former states.
         merge_current(states, log, rows, batch)
 
     catch_up(changes, summary, write)
+    if summary.latest().notes.get("inputs") != priced_by["inputs"]:
+        summary.replace(_totals(summary.read(), plans), notes=priced_by)
 
 
 def _contribution(states: DataFrame, sign: int) -> DataFrame:

@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlake.functions.traffic import COUNTERS, event_bytes, usage_totals
+from ringlake.functions.traffic import event_bytes, summed_totals, usage_totals
 from ringlake.functions.values import sum_or_zero
+from ringlake.jobs.bronze import raw_source
 from ringlake.jobs.flows import Flow, closing, keep_rejects, refine, track_current
 from ringlake.plans.feeds import CUSTOMERS, MESSAGES, USAGE_FIELDS
 from ringlake.plans.products import WINDOW_LENGTH, with_current_region
 from ringlake.session import in_parallel
 from ringlake.sources.broker import POSITION, stream_messages
+from ringlake.sources.extracts import has_extract
 from ringlake.streaming.dedup import RUN
 from ringlake.streaming.runs import append_stream, catch_up
 from ringlake.streaming.windows import window_totals
@@ -51,7 +53,7 @@ def usage_realtime_quarantine(
     """The messages that hold no valid usage event. Their position finds the raw text in bronze."""
     with writing_to(spark, lake_dir, _TRACK) as lake:
         ingest_messages(lake, data_dir)
-        keep_rejects(lake, MESSAGES, lake.stream(MESSAGES.bronze))
+        keep_rejects(lake, MESSAGES, raw_source(lake, MESSAGES.bronze))
     return lake.read(MESSAGES.quarantine).select(*USAGE_FIELDS, *POSITION, "reject_reason")
 
 
@@ -97,11 +99,12 @@ def realtime_usage_by_region(
 ) -> DataFrame:
     """Live usage per closed five-minute window, event type and the customer's current region.
 
-    Regions come from the lake's customer table, which is built from `data_dir` if there is none.
+    Regions come from the lake's customer table, which first takes in the changes that are new in
+    `data_dir`. Without that feed there, the table is used as the file-fed jobs have left it.
     """
 
     def provide_customers() -> None:
-        if not lake.has(CUSTOMERS.current):
+        if has_extract(spark, data_dir, CUSTOMERS.bronze) or not lake.has(CUSTOMERS.current):
             with writing_to(spark, lake.root.path):
                 refine(lake, CUSTOMERS, data_dir, then=[track_current])
 
@@ -128,5 +131,4 @@ def _close_regional_windows(lake: Lake) -> None:
         subtotals.append(rows.drop("window"), batch)
 
     catch_up(lake.stream(MESSAGES.silver), subtotals, write)
-    totals = [F.sum(name).alias(name) for name in ("event_count", *COUNTERS)]
-    append_stream(window_totals(subtotals.read_stream(), by, totals, WINDOW_LENGTH), table)
+    append_stream(window_totals(subtotals.read_stream(), by, summed_totals(), WINDOW_LENGTH), table)

@@ -1,30 +1,24 @@
-"""Visits in the stream of app and web events."""
+"""Visits in the stream of app and web events.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+Spark's own session windows close by a watermark in milliseconds, which can hold back a session
+that has ended. So open sessions wait in a table, and close by the exact time.
+"""
 
-from ringlake.jobs.bronze import ingest
-from ringlake.jobs.flows import closing, refine
-from ringlake.plans.feeds import DIGITAL, DIGITAL_FIELDS
-from ringlake.streaming.dedup import RUN
-from ringlake.streaming.windows import session_totals
-from ringlake.tables.lake import writing_to
+from datetime import timedelta
 
-SESSION_GAP = "30 minutes"
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from ringlake.jobs.bronze import ingest
+from ringlake.jobs.flows import refine
+from ringlake.operators.frames import stack
+from ringlake.plans.feeds import DIGITAL, Feed
+from ringlake.scratch import materialize
+from ringlake.streaming.runs import WATERMARK_DELAY, catch_up
+from ringlake.tables.lake import Lake, writing_to
+from ringlake.tables.table import Batch
 
-def sessions_of(events: DataFrame) -> DataFrame:
-    """Each customer's runs of events with no gap longer than `SESSION_GAP`."""
-    position = F.struct("event_time", "event_id")
-    summary = [
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count("*").alias("event_count"),
-        F.min_by("event_name", position).alias("entry_event"),
-        F.max_by("event_name", position).alias("exit_event"),
-        F.bool_or(F.col("event_name") == "order_done").alias("has_order"),
-    ]
-    return session_totals(events.select(*DIGITAL_FIELDS), ["customer_id"], summary, SESSION_GAP)
+SESSION_GAP = timedelta(minutes=30)
 
 
 def digital_sessions(
@@ -33,5 +27,72 @@ def digital_sessions(
     """The finished visits: how each began and ended, and whether it led to an order."""
     with writing_to(spark, lake_dir) as lake:
         ingest(lake, DIGITAL.bronze, data_dir)
-        refine(lake, DIGITAL, then=[closing("digital_sessions", sessions_of)])
-    return lake.read("digital_sessions").drop(RUN)
+        refine(lake, DIGITAL, then=[track_sessions])
+    return lake.read("digital_sessions")
+
+
+def track_sessions(lake: Lake, feed: Feed) -> None:
+    """Extend the open sessions by the new events, and append those that no event can still join."""
+    table = lake.table("digital_sessions")
+    still_open = table.side_table("open_sessions")
+
+    def write(events: DataFrame, batch: Batch) -> None:
+        earlier = [still_open.read()] if still_open.exists() else []
+        sessions = materialize(_joined(stack([_stretches(events), *earlier])))
+        watermark = sessions.agg(F.max("last.event_time")).scalar() - WATERMARK_DELAY
+        is_closed = F.col("last.event_time") + SESSION_GAP <= watermark
+        table.append(_published(sessions.where(is_closed)), batch)
+        # Written last: until then, a replay of the batch starts from the same open sessions.
+        still_open.replace(sessions.where(~is_closed), batch)
+
+    catch_up(lake.stream(feed.silver), table, write)
+
+
+def _stretches(events: DataFrame) -> DataFrame:
+    """Events summed per customer and slot as long as the gap, in which no session can end.
+
+    However busy a customer is, the calendar bounds their stretches.
+    """
+    event = F.struct("event_time", "event_id", "event_name")
+    single = events.select(
+        "customer_id",
+        F.window("event_time", f"{SESSION_GAP.total_seconds()} seconds").alias("part"),
+        event.alias("first"),
+        event.alias("last"),
+        F.lit(1).alias("event_count"),
+        (F.col("event_name") == "order_done").alias("has_order"),
+    )
+    return _summed_by_part(single)
+
+
+def _joined(stretches: DataFrame) -> DataFrame:
+    """Each customer's runs of stretches with no pause longer than the gap."""
+    in_order = Window.partitionBy("customer_id").orderBy("first")
+    reached = F.max("last.event_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = stretches.withColumn("opens", F.col("first.event_time") > reached + SESSION_GAP)
+    return _summed_by_part(marked.withColumn("part", F.count_if("opens").over(in_order)))
+
+
+def _summed_by_part(stretches: DataFrame) -> DataFrame:
+    return (
+        stretches.groupBy("customer_id", "part")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("event_count").alias("event_count"),
+            F.bool_or("has_order").alias("has_order"),
+        )
+        .drop("part")
+    )
+
+
+def _published(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
+        "customer_id",
+        F.col("first.event_time").alias("session_start"),
+        F.col("last.event_time").alias("session_end"),
+        "event_count",
+        F.col("first.event_name").alias("entry_event"),
+        F.col("last.event_name").alias("exit_event"),
+        "has_order",
+    )

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlake.jobs.bronze import ingest, raw_stream
+from ringlake.jobs.bronze import ingest, raw_source
 from ringlake.jobs.flows import (
     keep_rejects,
     keep_valid,
@@ -29,6 +29,7 @@ from ringlake.plans.feeds import (
 from ringlake.streaming.dedup import RUN
 from ringlake.streaming.runs import append_stream
 from ringlake.tables.lake import Lake, writing_to
+from ringlake.tables.table import DAY
 
 
 def customer_changes_valid(
@@ -83,7 +84,7 @@ def billing_quarantine(
 
     def rejects(lake: Lake, feed: Feed) -> DataFrame:
         faults = F.array_join(feed.rule.failed_columns(), ", ")
-        rejected = feed.rejected(raw_stream(lake, feed.bronze, data_dir))
+        rejected = feed.rejected(raw_source(lake, feed.bronze, data_dir)(in_steps=True))
         reason = F.concat_ws(": ", "reject_reason", faults)
         return rejected.withColumns({"feed": F.lit(feed.bronze), "reject_reason": reason})
 
@@ -189,13 +190,13 @@ def _valid_rows(
     spark: SparkSession, feed: Feed, data_dir: str | None, lake_dir: str | None
 ) -> DataFrame:
     with writing_to(spark, lake_dir) as lake:
-        keep_valid(lake, feed, raw_stream(lake, feed.bronze, data_dir))
-    return lake.read(feed.silver)
+        keep_valid(lake, feed, raw_source(lake, feed.bronze, data_dir))
+    return lake.read(feed.silver).drop(DAY)
 
 
 def _rejected_rows(
     spark: SparkSession, feed: Feed, data_dir: str | None, lake_dir: str | None
 ) -> DataFrame:
     with writing_to(spark, lake_dir) as lake:
-        keep_rejects(lake, feed, raw_stream(lake, feed.bronze, data_dir))
+        keep_rejects(lake, feed, raw_source(lake, feed.bronze, data_dir))
     return lake.read(feed.quarantine)

@@ -1,21 +1,27 @@
 """Looking after stored tables: quality counts, replay from quarantine, layout and consolidation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.functions.json_text import RESCUED
 from ringlake.functions.traffic import COUNTERS, usage_date, usage_totals
 from ringlake.jobs.flows import refine, track_current
+from ringlake.jobs.realtime import usage_realtime_clean
+from ringlake.jobs.silver import usage_events_clean
 from ringlake.operators.frames import compare_with, stack
 from ringlake.plans.datasets import Datasets
 from ringlake.plans.feeds import CUSTOMERS, FEEDS, MESSAGES, USAGE, USAGE_FIELDS, ChangeFeed
 from ringlake.plans.quality import rule_outcomes, rule_verdicts
-from ringlake.streaming.runs import catch_up
+from ringlake.session import in_parallel
+from ringlake.streaming.runs import catch_up, runs_so_far
 from ringlake.tables.lake import Lake, writing_to
 from ringlake.tables.merge import merge
 from ringlake.tables.table import Batch, Table
 
-_SOURCES = ("FILE", "REALTIME")
+_SOURCES = {"REALTIME": MESSAGES.silver, "FILE": USAGE.silver}
+_RELEASED_THROUGH = "released_through_run"
 
 
 def expectation_report(
@@ -49,7 +55,14 @@ def release_quarantined(lake: Lake, feed: ChangeFeed) -> None:
     held = quarantine.read(version)
     released = lenient.keep(held).withColumn(RESCUED, F.lit(None).cast("string"))
     lake.table(feed.silver).append(released.drop("reject_reason"), Batch("replay", version.number))
-    quarantine.replace(held.where(~lenient.holds()))
+    notes = {_RELEASED_THROUGH: runs_so_far(lake.table(feed.silver))}
+    quarantine.replace(held.where(~lenient.holds()), notes=notes)
+
+
+def was_released(lake: Lake, feed: ChangeFeed) -> Column:
+    """Whether a typed change, which has its `run_no`, came in time for a release and qualified."""
+    last_run = lake.table(feed.quarantine).latest().notes.get(_RELEASED_THROUGH, 0)
+    return (F.col("run_no") <= last_run).eqNullSafe(True) & feed.rule.waive(RESCUED).holds()
 
 
 def customer_quarantine_replay(
@@ -95,7 +108,7 @@ def usage_table_clustering(
     )
 
 
-def upsert_usage(table: Table, events: DataFrame, source: str) -> None:
+def upsert_usage(table: Table, source: str, events: DataFrame, batch: Batch | None = None) -> None:
     """Upsert the events of one `source`, FILE or REALTIME, by event id.
 
     The table keeps the last report of each source, so repeating an upsert changes nothing. If a
@@ -108,9 +121,9 @@ def upsert_usage(table: Table, events: DataFrame, source: str) -> None:
     def combine(stored: DataFrame | None) -> DataFrame:
         rows = stack([reports, unreported.limit(0) if stored is None else stored])
         merged = rows.groupBy("event_id").agg(*(F.max(n).alias(n) for n in (*_SOURCES, "report")))
-        return merged.withColumn(source, F.coalesce("report", source)).drop("report")
+        return merged.withColumn(source, F.greatest("report", source)).drop("report")
 
-    merge(table, "event_id", reports, combine)
+    merge(table, "event_id", reports, combine, batch)
 
 
 def usage_sources_merge(
@@ -119,13 +132,18 @@ def usage_sources_merge(
     """One table of all usage: realtime events first, then file-fed events upserted over them.
 
     Files are the source of record, so their values win. `seen_in` is FILE, REALTIME or BOTH, and
-    `differs` marks the events on which the two paths disagree.
+    `differs` marks the events on which the two paths disagree. A run upserts only the clean events
+    that are new. If `data_dir` holds extracts, they are first taken into the lake's silver tables.
     """
-    data = Datasets(spark, data_dir)
     with writing_to(spark, lake_dir, track="usage_merge") as lake:
         table = lake.table("usage_all_sources")
-        upsert_usage(table, data[MESSAGES.silver], "REALTIME")
-        upsert_usage(table, data[USAGE.silver], "FILE")
+        origin = Lake(spark, data_dir)
+        if not any(map(origin.has, _SOURCES.values())):
+            jobs, origin = (usage_realtime_clean, usage_events_clean), lake
+            in_parallel(spark, *(partial(job, spark, data_dir, lake.root.path) for job in jobs))
+        for source, silver in _SOURCES.items():
+            if origin.has(silver):
+                catch_up(origin.stream(silver), table, partial(upsert_usage, table, source), source)
     file, realtime = F.col("FILE"), F.col("REALTIME")
     seen_in = F.when(file.isNull(), "REALTIME").when(realtime.isNull(), "FILE").otherwise("BOTH")
     return (

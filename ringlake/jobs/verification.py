@@ -1,18 +1,24 @@
 """Checking the tables that a run has stored against what its source implies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.functions.values import sum_or_zero
 from ringlake.jobs.flows import refine, track_current, track_customer_history
 from ringlake.jobs.realtime import usage_realtime_5m
+from ringlake.jobs.upkeep import was_released
+from ringlake.operators.joins import skew_join
 from ringlake.operators.ordered import KeyOrder, following
+from ringlake.operators.ranking import first_per_key
 from ringlake.operators.reconciliation import count_of, reconcile
+from ringlake.plans.audits import is_late
+from ringlake.plans.datasets import Datasets
 from ringlake.plans.feeds import CUSTOMERS, MESSAGES
 from ringlake.plans.products import WINDOW_LENGTH
 from ringlake.scratch import materialize
 from ringlake.sources.broker import raw_messages
 from ringlake.sources.extracts import read_extract
+from ringlake.streaming.records import with_run
 from ringlake.streaming.runs import WATERMARK_DELAY
 from ringlake.streaming.windows import window_totals
 from ringlake.tables.lake import Lake, writing_to
@@ -28,31 +34,63 @@ def realtime_reconciliation(
 
 
 def check_realtime_tables(lake: Lake, messages: DataFrame) -> DataFrame:
-    """Compare the counts in a lake's realtime tables with those that one run should have left."""
-    copies = lake.read(MESSAGES.silver).groupBy("event_id").count()
+    """Compare the counts in a lake's realtime tables with those that its runs should have left."""
     actual = [
         count_of(lake.read(MESSAGES.bronze), "bronze_rows"),
-        copies.agg(
-            sum_or_zero("count").alias("silver_rows"),
-            F.count_if(F.col("count") > 1).alias("repeated_silver_ids"),
-        ),
+        _silver_counts(lake.read(MESSAGES.silver)),
         count_of(lake.read(MESSAGES.quarantine), "quarantine_rows"),
         _closed_window_counts(lake.read("usage_realtime_5m")),
     ]
 
-    totals = [F.count("*").alias("event_count"), F.max("event_time").alias("newest")]
-    clean = MESSAGES.cleaned(messages)
-    windows = materialize(window_totals(clean, ["event_type"], totals, WINDOW_LENGTH))
-    watermark = windows.agg(F.max("newest") - WATERMARK_DELAY).scalar()
+    clean = materialize(_acceptable(MESSAGES.typed(_with_their_run(lake, messages))))
+    totals = [F.count("*").alias("event_count")]
+    windows = window_totals(clean, ["event_type"], totals, WINDOW_LENGTH)
+    watermark = clean.agg(F.max("event_time") - WATERMARK_DELAY).scalar()
     expected = [
         count_of(messages, "bronze_rows"),
-        windows.agg(sum_or_zero("event_count").alias("silver_rows")),
+        _silver_counts(clean),
         count_of(MESSAGES.rejected(messages), "quarantine_rows"),
         _closed_window_counts(windows.where(F.col("window_end") <= watermark)),
     ]
     return reconcile(actual, expected)
 
 
+def _with_their_run(lake: Lake, messages: DataFrame) -> DataFrame:
+    """Add the `run_no` and `watermark` of the run that first took a message's position in."""
+    position = ["kafka_partition", "kafka_offset"]
+    taken = with_run(lake.read(MESSAGES.bronze), MESSAGES.bronze, lake.table(MESSAGES.silver))
+    runs = taken.groupBy(*position).agg(F.min(F.struct("run_no", "watermark")).alias("run"))
+    return skew_join(messages, runs.select(*position, "run.*"), position)
+
+
+def _acceptable(events: DataFrame) -> DataFrame:
+    """Each id's first event in time of each run, if it is valid and no earlier run holds the id."""
+    in_time = events.where(~is_late() & F.col("event_id").isNotNull())
+
+    def keep_if_free(kept: Column, row: Column) -> Column:
+        held = F.exists(kept, lambda old: row["watermark"] < old["event_time"] + WATERMARK_DELAY)
+        return F.when(held, kept).otherwise(F.array_append(kept, row))
+
+    # An id has at most one first event per run, so these lists are as short as the list of runs.
+    is_valid = MESSAGES.rule.holds().alias("valid")
+    entry = F.struct("run_no", "watermark", "event_time", "event_type", is_valid)
+    return (
+        first_per_key(in_time, ["event_id", "run_no"], MESSAGES.order())
+        .groupBy("event_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("firsts"))
+        .select("event_id", F.inline(F.aggregate("firsts", F.slice("firsts", 1, 0), keep_if_free)))
+        .where("valid")
+    )
+
+
+def _silver_counts(events: DataFrame) -> DataFrame:
+    copies = events.groupBy("event_id").count()
+    return copies.agg(
+        sum_or_zero("count").alias("silver_rows"),
+        F.count_if(F.col("count") > 1).alias("repeated_silver_ids"),
+    )
+
+
 def _closed_window_counts(windows: DataFrame) -> DataFrame:
     return windows.agg(
         F.count("*").alias("closed_windows"),
@@ -66,19 +104,19 @@ def customer_cdc_reconciliation(
     """Bring the customer tables up to date, and check them against the whole change log.
 
     Merges only ever see a part of the log. This shows whether they add up to a rebuild from it.
-    Changes that were released from quarantine by hand show up as differences too.
+    Changes that were released from quarantine count as valid.
     """
     with writing_to(spark, lake_dir) as lake:
         refine(lake, CUSTOMERS, data_dir, then=[track_current, track_customer_history])
-    if lake.has(CUSTOMERS.bronze):
-        return check_customer_tables(lake, lake.read(CUSTOMERS.bronze))
-    return check_customer_tables(lake, read_extract(spark, data_dir, CUSTOMERS.bronze))
+    return check_customer_tables(lake, Datasets(spark, lake.root.path)[CUSTOMERS.bronze])
 
 
 def check_customer_tables(lake: Lake, raw_changes: DataFrame) -> DataFrame:
     """Check that no change is lost, the current state is right, and the history agrees with it."""
     current, history = lake.read(CUSTOMERS.current), lake.read("customer_history")
-    rebuilt = materialize(CUSTOMERS.log.current(CUSTOMERS.cleaned(raw_changes)))
+    changes = CUSTOMERS.typed(with_run(raw_changes, CUSTOMERS.bronze, lake.table(CUSTOMERS.silver)))
+    is_valid = CUSTOMERS.rule.holds() | was_released(lake, CUSTOMERS)
+    rebuilt = materialize(CUSTOMERS.log.current(changes.where(is_valid)))
     open_versions = history.where("end_sequence IS NULL").select(*current.columns)
     overlapping = (
         KeyOrder(history, ["customer_id"], ["start_sequence"])
@@ -94,9 +132,8 @@ def check_customer_tables(lake: Lake, raw_changes: DataFrame) -> DataFrame:
         count_of(rebuilt.subtract(open_versions), "missing_or_stale_open_versions"),
         count_of(overlapping, "overlapping_versions"),
     ]
-    is_valid = CUSTOMERS.rule.holds()
     expected = [
-        CUSTOMERS.typed(raw_changes).agg(
+        changes.agg(
             F.count_if(is_valid).alias("valid_changes"),
             F.count_if(~is_valid).alias("quarantined_changes"),
         ),

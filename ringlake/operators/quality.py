@@ -37,12 +37,6 @@ class Rule:
         """Exactly the rows that `keep` drops, with a `reject_reason`."""
         return rows.where(~self.holds()).withColumn("reject_reason", F.lit(self.reason))
 
-    def counted(self, rows: DataFrame) -> DataFrame:
-        """The same rows. Spark's listeners get `passed` and `failed` under the rule's name."""
-        verdict = F.col("_passed")
-        counts = F.count_if(verdict).alias("passed"), F.count_if(~verdict).alias("failed")
-        return rows.withColumn("_passed", self.holds()).observe(self.name, *counts).drop("_passed")
-
     def waive(self, column: str) -> "Rule":
         """The same rule without the condition on one column."""
         rest = {name: sql for name, sql in self.conditions.items() if name != column}

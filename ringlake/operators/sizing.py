@@ -6,3 +6,9 @@ from pyspark.sql import DataFrame
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's estimate, which starts from the size of the files read and is huge if unknown."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast the rows in a join, by its own threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold

@@ -8,11 +8,12 @@ from ringlake.plans.feeds import CUSTOMERS, FEEDS, MESSAGES, SUBSCRIPTIONS, USAG
 from ringlake.plans.products import (
     billing_by_date,
     customer_view,
+    daily_usage_by_customer,
     daily_usage_by_region,
     shared_view,
 )
 from ringlake.sources.broker import raw_messages
-from ringlake.sources.extracts import empty_extract, read_extract, stream_extract
+from ringlake.sources.extracts import empty_extract, extract_name, read_extract, stream_extract
 from ringlake.tables.lake import Lake
 
 # How each dataset is computed whole: a function, and the datasets that it takes.
@@ -22,7 +23,8 @@ DERIVATIONS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "customer_360": (customer_view, ["customer_current", "subscription_current", "ref_plans"]),
     "customer_360_safe": (shared_view, ["customer_360"]),
     "billing_summary": (billing_by_date, ["invoices_valid", "payments_valid"]),
-    "usage_by_region": (daily_usage_by_region, ["usage_events_clean", "customer_current"]),
+    "usage_daily_totals": (daily_usage_by_customer, ["usage_events_clean"]),
+    "usage_by_region": (daily_usage_by_region, ["usage_daily_totals", "customer_current"]),
 }
 
 
@@ -44,7 +46,7 @@ class Datasets:
         if name in DERIVATIONS:
             derive, inputs = DERIVATIONS[name]
             return derive(*(self[source] for source in inputs))
-        spark, folder = self._lake.spark, self._lake.root.path
+        spark, folder = self._lake.spark, self._extracts_dir(name)
         if name != MESSAGES.bronze:
             return read_extract(spark, folder, name)
         if self._lake.has(USAGE.bronze):
@@ -52,6 +54,10 @@ class Datasets:
             return raw_messages(empty_extract(spark, name))
         return raw_messages(read_extract(spark, folder, name))
 
+    def has_raw(self, name: str) -> bool:
+        """Whether the folder holds a raw table, as a bronze table or as an extract."""
+        return self._lake.has(name) or (self._lake.root / extract_name(name)).exists()
+
     def typed(self, feed: Feed) -> DataFrame:
         """Every row of a feed, typed but neither validated nor deduplicated."""
         return feed.typed(self[feed.bronze])
@@ -60,5 +66,9 @@ class Datasets:
         """The rows of `typed` as a stream."""
         if self._lake.has(feed.bronze):
             return feed.typed(self._lake.stream(feed.bronze))
-        extract = stream_extract(self._lake.spark, self._lake.root.path, feed.bronze)
+        extract = stream_extract(self._lake.spark, self._extracts_dir(feed.bronze), feed.bronze)
         return feed.typed(raw_messages(extract) if feed is MESSAGES else extract)
+
+    def _extracts_dir(self, name: str) -> str:
+        pointer = self._lake.extract_pointer(name)
+        return pointer.read_text() if pointer.exists() else self._lake.root.path

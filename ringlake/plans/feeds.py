@@ -11,6 +11,7 @@ from ringlake.functions.json_text import RESCUED, evaluate_once, parse_records,
 from ringlake.functions.traffic import COUNTERS
 from ringlake.functions.values import calendar_date, cents, code, instant
 from ringlake.operators.cdc import DELETE, UPSERT, ChangeLog
+from ringlake.operators.layout import by_day
 from ringlake.operators.privacy import tag_personal
 from ringlake.operators.quality import Rule, one_of, present, unless
 from ringlake.operators.ranking import first_per_key
@@ -31,15 +32,23 @@ TRACKED_CUSTOMER_COLUMNS = ("region", "segment")
 
 @dataclass(frozen=True, kw_only=True)
 class Feed:
-    """The way from a bronze table to its silver and quarantine tables."""
+    """The way from a bronze table to its silver and quarantine tables.
+
+    `time` is the column that says when a row happened, and `arrival` when it was taken in.
+    """
 
     bronze: str
     silver: str
     typed: Callable[[DataFrame], DataFrame]
     rule: Rule
     quarantine: str | None = None
+    time: str = "event_time"
     arrival: str = "_ingested_at"
 
+    def arranged(self, silver_rows: DataFrame) -> DataFrame:
+        """The rows as silver stores them: in a folder per day, sorted by customer."""
+        return by_day(silver_rows, self.time, "customer_id")
+
     def cleaned(self, bronze_rows: DataFrame) -> DataFrame:
         """The rows of the silver table."""
         return self.rule.keep(self.typed(bronze_rows))
@@ -55,6 +64,11 @@ class ChangeFeed(Feed):
 
     log: ChangeLog
     current: str
+    time: str = "effective_at"
+
+    def arranged(self, silver_rows: DataFrame) -> DataFrame:
+        """The log is read by key, so each of its files is sorted by that."""
+        return silver_rows.sortWithinPartitions(self.log.key, self.log.sequence)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -76,7 +90,11 @@ class EventFeed(Feed):
     def first_copies(self, events: DataFrame) -> DataFrame:
         """The first typed row of each event id. A raw line only serves to rank, and is left out."""
         contenders = events.where(self.rule.sql if self.validate_first else "event_id IS NOT NULL")
-        return first_per_key(contenders, ["event_id"], self.order()).drop("raw_line")
+        firsts = first_per_key(contenders, ["event_id"], self.order()).drop("raw_line")
+        if "payload" not in firsts.columns:
+            return firsts
+        # Cut from the event again, the payload need not be shuffled beside it.
+        return firsts.withColumn("payload", _payload_of("raw_event"))
 
     def cleaned(self, bronze_rows: DataFrame) -> DataFrame:
         """The rows of the silver table, when all bronze rows are taken in by one run."""
@@ -119,11 +137,15 @@ def _type_messages(rows: DataFrame) -> DataFrame:
     return _type_usage(records).fillna(0, list(COUNTERS))
 
 
+def _payload_of(event: str) -> Column:
+    return F.try_variant_get(event, "$.payload", "variant")
+
+
 def _type_digital_lines(rows: DataFrame) -> DataFrame:
     members = [text_at("_event", f"$.{name}").alias(name) for name in DIGITAL_FIELDS]
     events = evaluate_once(rows, "_event", F.col("raw_event")).select(
         *members,
-        F.try_variant_get("_event", "$.payload", "variant").alias("payload"),
+        _payload_of("_event").alias("payload"),
         F.col("_event").alias("raw_event"),
         *rows.drop("raw_event").columns,
     )
@@ -193,6 +215,7 @@ INVOICES = Feed(
     bronze="invoices",
     silver="invoices_valid",
     typed=_type_invoices,
+    time="invoice_date",
     rule=Rule(
         "valid_invoice",
         "Invalid invoice",
@@ -204,6 +227,7 @@ PAYMENTS = Feed(
     bronze="payments",
     silver="payments_valid",
     typed=_type_payments,
+    time="payment_time",
     rule=Rule(
         "valid_payment",
         "Invalid payment",

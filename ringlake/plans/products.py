@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.functions.traffic import usage_date, usage_totals
+from ringlake.functions.traffic import summed_totals, usage_date, usage_totals
 from ringlake.functions.values import AMOUNT_TOTAL, amount_total
 from ringlake.operators.joins import skew_join
 from ringlake.operators.privacy import refuse_personal, tag_personal
@@ -91,10 +91,18 @@ def with_current_region(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(rows, customers.select("customer_id", "region"), "customer_id")
 
 
-def daily_usage_by_region(usage: DataFrame, customers: DataFrame) -> DataFrame:
-    """Usage totals per day, event type and the customer's current region."""
-    located = with_current_region(usage, customers)
-    return located.groupBy(usage_date(), "region", "event_type").agg(*usage_totals())
+def daily_usage_by_customer(usage: DataFrame) -> DataFrame:
+    """Usage totals per day, customer and event type."""
+    return usage.groupBy(usage_date(), "customer_id", "event_type").agg(*usage_totals())
+
+
+def daily_usage_by_region(customer_totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """Usage totals per day, event type and the customer's current region.
+
+    It starts from totals per customer, so the busiest account brings few rows to the join.
+    """
+    located = with_current_region(customer_totals, customers)
+    return located.groupBy("usage_date", "region", "event_type").agg(*summed_totals())
 
 
 def five_minute_usage(usage: DataFrame) -> DataFrame:

@@ -14,8 +14,6 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    # Merge a busy customer's events into sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _STREAM_WRITE_SETTINGS = {
     # Spark's default encoding has no min/max statistics, so time filters could skip nothing.
@@ -24,9 +22,13 @@ _STREAM_WRITE_SETTINGS = {
     "spark.sql.variant.inferShreddingSchema": "false",
     # Let a task write accepted and refused rows side by side, without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # This rule would discard what was observed of a batch whose rows are all late or invalid.
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    ),
 }
 _CLUSTER_DEFAULTS = {
-    # The open windows and sessions of a large backlog do not fit on the executors' heaps.
+    # The open windows of a large backlog do not fit on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
 }
 _LOCAL_DEFAULTS = {
@@ -36,6 +38,8 @@ _LOCAL_DEFAULTS = {
     ),
     # The local file system keeps checksums itself; a second set costs threads for each partition.
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # A job to list a few hundred local folders takes longer than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 

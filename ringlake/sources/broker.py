@@ -22,6 +22,7 @@ OPTION_PREFIX = "spark.ringlake.broker.option."
 _CONSUMER_DEFAULTS = {
     "startingOffsets": "earliest",
     "failOnDataLoss": "false",
+    "maxOffsetsPerTrigger": "1000000000",
     "kafka.request.timeout.ms": "60000",
     "kafka.session.timeout.ms": "30000",
 }
@@ -47,7 +48,7 @@ def consumer_options(settings: Mapping[str, str]) -> dict[str, str]:
 def stream_messages(spark: SparkSession, archive_dir: str | None = None) -> DataFrame:
     """Raw messages from the configured broker or, if there is none, from a folder of extracts."""
     if archive_dir is not None and not spark.conf.get(SERVERS_SETTING, None):
-        return raw_messages(stream_extract(spark, archive_dir, "usage_messages"))
+        return raw_messages(stream_extract(spark, archive_dir, "usage_messages", in_steps=True))
     reader = spark.readStream.format("kafka").options(**consumer_options(spark.conf.getAll))
     return raw_messages(reader.load())
 

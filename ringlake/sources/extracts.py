@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringlake.sources.files import file_stream, no_rows
 from ringlake.sources.landing import with_parsed_event
 from ringlake.sources.schemas import EXTRACTS
+from ringlake.tables.location import Location
 
 
 def extract_name(table: str) -> str:
@@ -17,23 +18,31 @@ def extract_path(folder: str, name: str) -> str:
     return f"{folder}/{extract_name(name)}"
 
 
+def has_extract(spark: SparkSession, folder: str | None, name: str) -> bool:
+    """Whether there is a folder, and it holds the extract of a raw table."""
+    return folder is not None and Location(spark, extract_path(folder, name)).exists()
+
+
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of an extract."""
-    return _as_bronze(name, spark.read.schema(EXTRACTS[name]).parquet(extract_path(folder, name)))
+    return as_bronze(name, spark.read.schema(EXTRACTS[name]).parquet(extract_path(folder, name)))
 
 
-def stream_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_extract(
+    spark: SparkSession, folder: str, name: str, in_steps: bool = False
+) -> DataFrame:
     """An extract as a stream. Files added to its directory are picked up by later runs."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     pattern = extract_path(folder, f"{{{name}}}")
-    return _as_bronze(name, file_stream(spark).schema(EXTRACTS[name]).parquet(pattern))
+    return as_bronze(name, file_stream(spark, in_steps).schema(EXTRACTS[name]).parquet(pattern))
 
 
 def empty_extract(spark: SparkSession, name: str) -> DataFrame:
     """No rows, with the columns of a raw table."""
-    return _as_bronze(name, no_rows(spark, EXTRACTS[name]))
+    return as_bronze(name, no_rows(spark, EXTRACTS[name]))
 
 
-def _as_bronze(name: str, rows: DataFrame) -> DataFrame:
+def as_bronze(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of an extract with the columns of its bronze table."""
     declared = rows.select(*EXTRACTS[name].names)
     return with_parsed_event(declared) if name == "digital_lines" else declared

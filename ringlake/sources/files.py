@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+STEP_BYTES_SETTING = "spark.ringlake.stepBytes"
+DEFAULT_STEP_BYTES = 2**40
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+
+def file_stream(spark: SparkSession, in_steps: bool = False) -> DataStreamReader:
     """A reader that takes every file below a folder once, however old its modification time.
 
     By default Spark passes over files that are a week older than the newest one it has seen.
+    `in_steps` cuts a large backlog into several batches, so that a failure repeats only one. That
+    is only for streams whose result does not depend on where batches end.
     """
-    return spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    step_bytes = spark.conf.get(STEP_BYTES_SETTING, str(DEFAULT_STEP_BYTES))
+    return reader.option("maxBytesPerTrigger", step_bytes) if in_steps else reader
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,5 +1,7 @@
 """The landing area: one folder per feed, with files of one JSON document per line."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,25 +10,22 @@ from ringlake.functions.json_text import parse_records
 from ringlake.sources.files import file_stream
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, ingested_at: datetime) -> DataFrame:
     """The lines of new files, each with its file and the time at which it was taken in."""
     return (
-        file_stream(spark)
+        file_stream(spark, in_steps=True)
         .text(folder, lineSep="\n")
         .select(
             F.col("value").alias("raw_line"),
             F.col("_metadata.file_path").alias("_source_file", metadata={}),
-            F.current_timestamp().alias("_ingested_at"),
+            F.lit(ingested_at).alias("_ingested_at"),
         )
     )
 
 
-def stream_records(
-    spark: SparkSession, folder: str, schema: StructType, rescue: bool = True
-) -> DataFrame:
-    """One row under `schema` for every line of new files that is not blank."""
-    lines = stream_lines(spark, folder).where(F.col("raw_line").rlike(r"\S"))
-    return parse_records(lines, "raw_line", schema, rescue)
+def as_records(lines: DataFrame, schema: StructType, rescue: bool = True) -> DataFrame:
+    """One row under `schema` for every line that is not blank."""
+    return parse_records(lines.where(F.col("raw_line").rlike(r"\S")), "raw_line", schema, rescue)
 
 
 def with_parsed_event(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.operators.cdc import DELETE, OP, UPSERT, ChangeLog
@@ -52,15 +52,22 @@ def merge_history(
         if stored is None:
             return log.history(changes, tracked)
         restarts, restart = materialize(_restarts(log, stored, changes)), F.col(_RESTART)
-        is_earlier = restart.isNull() | (F.col("start_sequence") < restart)
-        untouched = skew_join(stored, restarts, log.key).where(is_earlier)
-        replayed = skew_join(all_changes.select(*log.columns, OP), restarts, log.key, "inner")
+        untouched = skew_join(stored, restarts, log.key).where(F.col("start_sequence") < restart)
+        concerned = all_changes.where(_could_concern(log, restarts)).select(*log.columns, OP)
+        replayed = skew_join(concerned, restarts, log.key, "inner")
         rebuilt = log.history(materialize(replayed.where(F.col(log.sequence) >= restart)), tracked)
         return rebuilt.unionByName(untouched.drop(_RESTART))
 
     merge(table, log.key, changes, combine, batch)
 
 
+def _could_concern(log: ChangeLog, restarts: DataFrame) -> Column:
+    """Constant bounds, by which the scan of a log that is sorted by key skips what lies outside."""
+    first, last, earliest = restarts.agg(F.min(log.key), F.max(log.key), F.min(_RESTART)).first()
+    key, sequence = F.col(log.key), F.col(log.sequence)
+    return key.between(F.lit(first), F.lit(last)) & (sequence >= F.lit(earliest))
+
+
 def _restarts(log: ChangeLog, versions: DataFrame, changes: DataFrame) -> DataFrame:
     """For each changed key, the sequence from which on its history is rebuilt."""
     earliest = changes.groupBy(log.key).agg(F.min(log.sequence).alias(_RESTART))

@@ -8,11 +8,13 @@ side table. It holds the ids of the last two watermark delays of event time, and
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringlake.streaming.records import Intake
 from ringlake.streaming.runs import WATERMARK_DELAY, catch_up
-from ringlake.tables.table import Batch, Table
+from ringlake.tables.location import Location
+from ringlake.tables.table import DAY, Batch, Table
 
 # The run, counted from 1, that stored a row.
 RUN = "_run"
@@ -27,12 +29,14 @@ def append_first_events(
     table: Table,
     first_copies: Callable[[DataFrame], DataFrame],
     is_acceptable: Column,
+    arrange: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Append the first copy of each new `event_id`, if it is acceptable.
 
     Events at or before the watermark of the earlier runs are dropped. A first copy, accepted or
-    not, holds its id until the watermark is one delay past its `event_time`. A batch is read,
-    shuffled and written once: the ids to hold are read back from the files just written.
+    not, holds its id until the watermark is one delay past its `event_time`. A batch is read and
+    written once, in the folders by day that `arrange` gives it: the ids to hold are read back from
+    the last days just written.
     """
     memory = table.side_table("held_ids")
     micros = F.unix_micros("event_time")
@@ -41,21 +45,34 @@ def append_first_events(
         base, before = table.latest(), memory.latest()
         if before.holds(batch):
             return
-        watermark, seen = F.lit(before.notes.get("watermark")).cast("bigint"), Observation()
-        advanced = F.greatest(watermark, F.max(micros) - _DELAY_MICROS).alias("watermark")
-        in_time = rows.observe(seen, advanced).where(F.coalesce(micros > watermark, F.lit(True)))
+        watermark = F.lit(before.notes.get("watermark")).cast("bigint")
+        advanced = F.greatest(watermark, F.max(micros) - _DELAY_MICROS)
+        intake = Intake(rows, batch, is_acceptable, advanced.alias("next_watermark"))
+        in_time = intake.rows.where(F.coalesce(micros > watermark, F.lit(True)))
         held = memory.read(before) if before.number else rows.select(*_IDS).limit(0)
-        kept = first_copies(in_time).join(held, "event_id", "left_anti")
+        kept = arrange(first_copies(in_time).join(held, "event_id", "left_anti"))
         kept = kept.withColumn(RUN, F.lit(batch.number + 1))
 
-        draft = table.write_draft(kept.withColumn(_ACCEPTED, is_acceptable), [_ACCEPTED])
-        parts = [part.path for part in draft.children(f"{_ACCEPTED}=*")]
-        written = table.spark.read.schema(held.schema).parquet(*parts)
-        still_held = held.union(written).where(micros + _DELAY_MICROS > seen.get["watermark"])
+        verdicts = {_ACCEPTED: is_acceptable, DAY: F.when(is_acceptable, F.col(DAY))}
+        draft = table.write_draft(kept.withColumns(verdicts), [_ACCEPTED])
+        next_watermark = intake.figures.get("next_watermark")
+        expiry = F.timestamp_micros(F.lit(next_watermark).cast("bigint") - _DELAY_MICROS)
+        still_held = held.union(_ids_from(draft, expiry)).where(F.col("event_time") > expiry)
         remembered = memory.write_draft(still_held.hint("rebalance"))
         if not base.holds(batch):
-            table.commit(draft / f"{_ACCEPTED}=true", base.extended(kept.schema, batch))
+            accepted = draft / f"{_ACCEPTED}=true"
+            intake.record(table, accepted, before.notes.get("watermark"))
+            table.commit(accepted, base.extended(kept.schema, batch))
         # Committed last: until then, a replay of the batch starts from the same memory.
-        memory.commit(remembered, before.replaced(held.schema, batch, seen.get))
+        notes = {"watermark": next_watermark}
+        memory.commit(remembered, before.replaced(held.schema, batch, notes))
 
     catch_up(events, table, write)
+
+
+def _ids_from(draft: Location, since: Column) -> DataFrame:
+    """The ids in a draft: all refused ones, and the accepted ones from the day of `since` on."""
+    reader = draft.spark.read.schema(f"event_id string, event_time timestamp, {DAY} date")
+    parts = [part.path for part in draft.children(f"{_ACCEPTED}=*")]
+    written = reader.option("basePath", draft.path).parquet(*parts)
+    return written.where(F.col(DAY).isNull() | (F.col(DAY) >= F.to_date(since))).select(*_IDS)

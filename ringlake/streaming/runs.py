@@ -49,8 +49,7 @@ def catch_up(
         write(no_rows(table.spark, stream.schema), Batch("creation", 0))
     if _log.isEnabledFor(logging.INFO):
         for batch in query.recentProgress:
-            rules = {rule: counts.asDict() for rule, counts in batch.observedMetrics.items()}
-            _log.info("%s read %d rows %s", table.location.name, batch.numInputRows, rules or "")
+            _log.info("%s read %d rows", table.location.name, batch.numInputRows)
 
 
 def append_stream(stream: DataFrame, table: Table, name: str = MAIN_STREAM) -> None:

@@ -33,14 +33,6 @@ def window_totals(
     return grouped.select(*bounds, *grouped.drop("window").columns)
 
 
-def session_totals(
-    events: DataFrame, by: Sequence[str], totals: Sequence[Column], gap: str
-) -> DataFrame:
-    """Totals per group and run of events in which no pause is longer than `gap`."""
-    sessions = _watermarked(events).groupBy(*by, F.session_window(_CLOCK, gap))
-    return sessions.agg(*totals).drop("session_window")
-
-
 def _watermarked(events: DataFrame) -> DataFrame:
     clocked = events.withColumn(_CLOCK, _shifted(F.col("event_time"), _CLOCK_LEAD))
     return clocked.withWatermark(_CLOCK, f"{WATERMARK_DELAY.total_seconds()} seconds")

@@ -1,6 +1,6 @@
 """Every dataset that a lake can hold, by layer, with what it is for."""
 
-from ringlake.sources.schemas import RECORDS
+from ringlake.sources.schemas import LISTS, RECORDS
 
 _LAYERS = {
     "bronze": {
@@ -26,6 +26,7 @@ _LAYERS = {
         "usage_events_clean": "Valid file-fed usage, without copies and late events.",
         "digital_events_clean": "Valid app and web events with their whole payload, each once.",
         "usage_realtime_clean": "Valid broker-fed usage, without copies and late events.",
+        "usage_daily_totals": "Each run's clean usage, summed per day, customer and event type.",
         "usage_all_sources": "Usage from files and from the broker, one row per event.",
         "usage_clustered": "Clean usage laid out for reads by date and customer.",
     },
@@ -55,7 +56,7 @@ _LAYERS = {
     },
     "purged": {
         f"{name}_purged": f"The rows of {name} that are not filed under an erased customer."
-        for name in (*RECORDS, "digital_lines")
+        for name in (*RECORDS, "digital_lines", *LISTS)
     },
     "sharing": {
         "customer_360_safe": "The customer view for outside recipients, without email addresses.",

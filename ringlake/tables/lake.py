@@ -11,7 +11,7 @@ from ringlake.session import configure
 from ringlake.tables.catalog import CATALOG
 from ringlake.tables.lease import lease
 from ringlake.tables.location import Location
-from ringlake.tables.table import Table
+from ringlake.tables.table import SharedTable, Table
 
 
 class Lake:
@@ -24,7 +24,14 @@ class Lake:
     def table(self, name: str) -> Table:
         """The table of a dataset, whether or not it has been written."""
         properties = CATALOG[name]
-        return Table(self.root / properties["layer"] / name, properties)
+        location = self.root / properties["layer"] / name
+        if properties["layer"] == "sharing":
+            return SharedTable(location, self.root / "_unshared" / name, properties)
+        return Table(location, properties)
+
+    def extract_pointer(self, name: str) -> Location:
+        """A file in the place of a bronze table, naming the extracts that are read instead."""
+        return self.table(name).location / "_read_in_place"
 
     def has(self, name: str) -> bool:
         """Whether the dataset has been written."""
@@ -38,9 +45,9 @@ class Lake:
         """A dataset as it stands now."""
         return self.table(name).read()
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, in_steps: bool = False) -> DataFrame:
         """A dataset that is only appended to, as a stream."""
-        return self.table(name).read_stream()
+        return self.table(name).read_stream(in_steps)
 
     def create_views(self, entitled: bool = False) -> list[str]:
         """Offer each stored dataset to `spark.sql` under its name, masked unless `entitled`."""

@@ -75,6 +75,7 @@ class Location:
 
     def publish_as(self, target: "Location") -> bool:
         """Rename a draft in one step. False if another writer has taken the name."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             return False
         # Hadoop moves a folder into a target that appeared in the meantime, instead of failing.

@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.operators.sizing import estimated_bytes
+from ringlake.operators.joins import skew_join
+from ringlake.operators.sizing import broadcastable, estimated_bytes
+from ringlake.scratch import materialize
 from ringlake.tables.table import Batch, Table, Version
 
 BUCKET_BYTES_SETTING = "spark.ringlake.bucketBytes"
@@ -23,23 +25,35 @@ def merge(
     combine: Callable[[DataFrame | None], DataFrame],
     batch: Batch | None = None,
 ) -> None:
-    """Replace the buckets of the arrivals' keys by `combine(their stored rows)`, in one step.
+    """Replace the rows of the arrivals' keys by `combine(their stored rows)`, in one step.
 
-    `combine` gets None for a new table. It must pass on the stored rows of keys that it does not
-    change. A table that outgrows its buckets is spread over more of them.
+    `combine` gets None for a new table. The other rows of the touched buckets are copied over,
+    without a shuffle if the keys are few enough to broadcast. A table that outgrows its buckets
+    is spread over more of them.
     """
     base = table.latest()
     if base.holds(batch):
         return
     count = _bucket_count(table, base, arrivals)
-    if count == base.notes.get("bucket_count"):
-        touched = _touched_buckets(base, key, arrivals)
+
+    def in_buckets(some: DataFrame, gather: bool) -> DataFrame:
+        placed = some.withColumn(_BUCKET, _bucket_of(key, count))
+        return placed.hint("rebalance", _BUCKET) if gather and count > 1 else placed
+
+    if base.number:
+        keys = materialize(arrivals.select(key).distinct())
+        respread = count != base.notes.get("bucket_count")
+        touched = (base.buckets or {}) if respread else _touched_buckets(base, key, keys)
+        stored = _scan(table, base, touched)
+        rows = combine(skew_join(stored, keys, key, "semi"))
+        shuffled = respread or not broadcastable(keys)
+        others = in_buckets(skew_join(stored, keys, key, "anti"), gather=shuffled)
+        bucketed = in_buckets(rows, gather=True).unionByName(others)
     else:
-        touched = base.buckets or {}
-    rows = combine(_scan(table, base, touched) if base.number else None)
-    bucketed = rows.withColumn(_BUCKET, _bucket_of(key, count))
+        touched, rows = {}, combine(None)
+        bucketed = in_buckets(rows, gather=True)
     if count > 1:
-        bucketed = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, key)
+        bucketed = bucketed.sortWithinPartitions(_BUCKET, key)
     draft = table.write_draft(bucketed, [_BUCKET])
     kept = {name: number for name, number in (base.buckets or {}).items() if name not in touched}
     written = {folder.name: base.number + 1 for folder in draft.children(f"{_BUCKET}=*")}

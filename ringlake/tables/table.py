@@ -19,6 +19,8 @@ from ringlake.tables.location import Location
 
 # A boolean column that marks rows which merges must remember but readers must not see.
 TOMBSTONE = "_deleted"
+# A date column by which appended rows are put in folders, so that a filter on it skips the others.
+DAY = "_day"
 
 _VERSION_FILE = "_version.json"
 _MAX_ROWS_PER_FILE = 5_000_000
@@ -81,12 +83,12 @@ class Table:
 
     def latest(self) -> Version:
         """The version that readers see now."""
-        folder = self.location.last_child("version=*")
+        folder = self._latest_folder()
         return Version(**json.loads((folder / _VERSION_FILE).read_text())) if folder else Version()
 
     def exists(self) -> bool:
         """Whether anything has been committed, even if it had no rows."""
-        return self.location.last_child("version=*") is not None
+        return self._latest_folder() is not None
 
     def folder(self, number: int) -> Location:
         """Where the files written by a version lie."""
@@ -105,19 +107,21 @@ class Table:
             folders = (self.folder(number) / name for name, number in version.buckets.items())
         return without_tombstones(self.scan(version, folders))
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, in_steps: bool = False) -> DataFrame:
         """The rows of a table that is only appended to, as a stream."""
         version = self._written()
         if version.first > 1 or version.buckets is not None:
             raise ValueError(f"{self.location.path} is rewritten, so a stream would repeat rows")
         schema = StructType.fromJson(version.schema)
-        return file_stream(self.spark).schema(schema).parquet(self.location.path)
+        reader = file_stream(self.spark, in_steps).schema(schema)
+        return reader.parquet(self.location.path).drop(DAY)
 
     def scan(self, version: Version, folders: Iterable[Location]) -> DataFrame:
         """Everything in some of a version's folders, tombstones included."""
         schema = StructType.fromJson(version.schema)
         paths = [folder.path for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*paths).select(*schema.names)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless the table already holds their batch."""
@@ -140,11 +144,12 @@ class Table:
 
     def write_draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
         """Write rows where no reader sees them until they are committed."""
-        draft = self.location.draft()
+        draft = self._draft()
+        folders = [*partition_by, DAY] if DAY in rows.columns else list(partition_by)
         (
             rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            .parquet(draft.path, partitionBy=list(partition_by), compression="zstd")
+            .parquet(draft.path, partitionBy=folders, compression="zstd")
         )
         return draft
 
@@ -168,6 +173,12 @@ class Table:
         below = [folder for side in sides for folder in side.unused_folders()]
         return old + self.location.drafts() + below
 
+    def _latest_folder(self) -> Location | None:
+        return self.location.last_child("version=*")
+
+    def _draft(self) -> Location:
+        return self.location.draft()
+
     def _written(self) -> Version:
         version = self.latest()
         if not version.number:
@@ -175,6 +186,35 @@ class Table:
         return version
 
 
+class SharedTable(Table):
+    """A table that is replaced whole, and whose folder is plain Parquet of the current rows alone.
+
+    Drafts and withdrawn versions lie in a `private` folder. While one version is swapped for the
+    next, a reader finds no folder for a moment, but never a mixture.
+    """
+
+    def __init__(self, location: Location, private: Location, properties: Mapping[str, str]):
+        super().__init__(location, properties)
+        self.private = private
+
+    def folder(self, number: int) -> Location:
+        return self.location
+
+    def commit(self, draft: Location, version: Version) -> None:
+        if self.location.exists():
+            self.location.publish_as(self._draft())
+        super().commit(draft, version)
+
+    def unused_folders(self) -> list[Location]:
+        return self.private.drafts()
+
+    def _latest_folder(self) -> Location | None:
+        return self.location if (self.location / _VERSION_FILE).exists() else None
+
+    def _draft(self) -> Location:
+        return self.private.draft()
+
+
 def without_tombstones(rows: DataFrame) -> DataFrame:
     """Stored rows as readers see them."""
     return rows.where(~F.col(TOMBSTONE)).drop(TOMBSTONE) if TOMBSTONE in rows.columns else rows

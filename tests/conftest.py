@@ -66,6 +66,8 @@ def cramped(session_with: Callable[[dict], SparkSession]) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

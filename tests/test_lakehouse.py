@@ -137,6 +137,12 @@ def test_only_entitled_viewers_see_addresses(spark, lake):
     assert values(inspection.sql(spark, folder, query, entitled=True)) == ["ann@mail.example"]
 
 
+def test_the_detail_list_is_in_the_order_of_customer_ids(spark, samples):
+    detail = dashboard.customer_detail_masked(spark, str(samples / "sf0.01"))
+    ids = [row.customer_id for row in detail.collect()]
+    assert len(ids) > 100 and ids == sorted(ids)
+
+
 def test_every_stored_email_column_is_tagged(spark, lake):
     inventory = inspection.inventory(spark, lake.root.path)
     tagged = dict(values(inventory, "dataset", "personal_columns"))

@@ -12,7 +12,7 @@ from ringlake.cli import commands
 from ringlake.operators.joins import skew_join
 from ringlake.operators.ranking import first_per_key
 from ringlake.operators.sizing import estimated_bytes
-from ringlake.plans import inspection
+from ringlake.plans import audits, inspection
 from ringlake.plans.customers import customer_change_feed
 from ringlake.plans.datasets import Datasets
 from ringlake.plans.products import customer_view
@@ -24,7 +24,7 @@ REPORTS = [
     function
     for function in commands().values()
     if function.__module__.startswith("ringlake.plans")
-    and function.__module__ != inspection.__name__
+    and function.__module__ not in (audits.__name__, inspection.__name__)
 ]
 
 

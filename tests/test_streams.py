@@ -22,6 +22,20 @@ from tests.rows import at, customer, deliver, messages, plan, subscription, usag
 MB = 1_000_000
 
 
+def never_late(subscriptions: list[dict]) -> list[dict]:
+    """Heavy usage by the subscriptions' owners, in no order but all within nine minutes."""
+    return [
+        usage(f"U{n}", f"10:0{n * 7 % 9}", customer_id=held["customer_id"], bytes_up=n * 40 * MB)
+        for n, held in enumerate(subscriptions)
+    ]
+
+
+def raised(listed: dict, step: int) -> dict:
+    """A plan with its fee and its allowance, where it has them, raised by so much."""
+    terms = ("monthly_fee", "data_gb")
+    return listed | {name: listed[name] + step for name in terms if listed[name] is not None}
+
+
 @pytest.fixture
 def run(spark, inbox, lake_dir):
     """Delivers some rows and runs a job, always on the same lake."""
@@ -139,6 +153,24 @@ def test_regional_windows_add_up_across_runs(run):
     assert values(closed, "region", "event_count") == [("NORTH", 2), (None, 1)]
 
 
+def test_moved_and_new_customers_get_their_region_in_the_next_run(run):
+    job = realtime.realtime_usage_by_region
+    run(job, customers_cdc=[customer("C1", 1)], usage_messages=messages([usage("R1", "10:01")]))
+    changes = [customer("C1", 2, "SOUTH"), customer("C2", 1, "WEST")]
+    more = [usage("R2", "10:06"), usage("R3", "10:07", customer_id="C2"), usage("R4", "10:30")]
+    closed = run(job, customers_cdc=changes, usage_messages=messages(more, 1))
+    assert values(closed, "region") == ["NORTH", "SOUTH", "WEST"]
+
+
+def test_a_session_closes_to_the_microsecond(run):
+    def closed(*events):
+        return values(run(digital_sessions, digital_lines=events), "session_end")
+
+    too_early = visit("D2", "10:40:00.000499", customer_id="C2")
+    assert not closed(visit("D1", "10:00:00.000500"), too_early)
+    assert closed(visit("D3", "10:40:00.000500", customer_id="C2")) == [at("10:00:00.000500")]
+
+
 def test_a_session_goes_on_after_a_restart_and_a_gap_of_exactly_30_minutes(run):
     assert run(digital_sessions, digital_lines=[visit("D1", "10:00", "sign_in")]).isEmpty()
     more = [visit("D2", "10:30", "order_done"), visit("D3", "11:00:01"), visit("D4", "11:40")]
@@ -161,21 +193,50 @@ def test_an_alert_moves_to_an_earlier_event_when_usage_arrives_out_of_order(run,
     assert alerts(usage("d", "10:04", bytes_up=500 * MB)) == moved
 
 
+def test_alerts_follow_a_changed_allowance_without_any_new_usage(run):
+    def alerts(**tables):
+        return values(run(allowance_alerts_stream, **tables), "customer_id", "threshold_pct")
+
+    def on_plans(sequence, first, second):
+        chosen = {"C1": first, "C2": second}
+        return [subscription(f"of {who}", sequence, who, chosen[who]) for who in chosen]
+
+    events = [usage("a", "10:00", bytes_up=900 * MB)]
+    events += [usage("b", "10:00", bytes_up=1500 * MB, customer_id="C2")]
+    plans = [plan("small", 9.0, data_gb=1), plan("large", 19.0, data_gb=10)]
+    first = {"subscriptions_cdc": on_plans(1, "small", "large"), "ref_plans": plans}
+    assert alerts(usage_events=events, **first) == [("C1", 80)]
+    assert alerts(subscriptions_cdc=on_plans(2, "large", "small")) == [("C2", 80), ("C2", 100)]
+    assert alerts(ref_plans=[plan("small", 9.0, data_gb=2)]) == []
+
+
+def test_revenue_follows_a_changed_fee_without_any_new_subscription(run):
+    first = {"subscriptions_cdc": [subscription("S1", 1, "C1", "P1")]}
+    for fee, changes in ((10.0, first), (25.0, {})):
+        summary = run(plan_revenue_live, ref_plans=[plan("P1", fee)], **changes)
+        assert values(summary, "monthly_revenue") == [fee]
+
+
 @pytest.mark.parametrize(
     ("job", "feeds"),
     [
         (silver.customer_history, ["customers_cdc"]),
-        (gold.customer_360, ["customers_cdc", "subscriptions_cdc"]),
+        (gold.customer_360, ["customers_cdc", "subscriptions_cdc", "ref_plans"]),
         (expectation_report, ["usage_events", "usage_messages"]),
-        (plan_revenue_live, ["subscriptions_cdc"]),
+        (plan_revenue_live, ["subscriptions_cdc", "ref_plans"]),
+        (allowance_alerts_stream, ["usage_events", "subscriptions_cdc", "ref_plans"]),
         (invoice_payment_stream_match, ["invoices", "payments"]),
     ],
 )
 def test_the_result_is_right_after_every_delivery(cramped, inbox, lake_dir, job, feeds):
     tables, statement = awkward_tables(seed=2), load_statements()[job.__name__]
-    deliver(inbox, ref_plans=tables["ref_plans"])
-    for part in (slice(100), slice(100, 104), slice(104, None)):
-        deliver(inbox, **{feed: tables[feed][part] for feed in feeds})
+    if job is allowance_alerts_stream:
+        tables["usage_events"] = never_late(tables["subscriptions_cdc"])
+    for number, part in enumerate((slice(100), slice(100, 104), slice(104, None))):
+        parts = {feed: tables[feed][part] for feed in feeds} | {"ref_plans": []}
+        if "ref_plans" in feeds:
+            parts["ref_plans"] = [raised(listed, number) for listed in tables["ref_plans"]]
+        deliver(inbox, **parts)
         assert assert_equals_statement(job(cramped, inbox, lake_dir), statement, inbox)
 
 
@@ -183,7 +244,7 @@ def test_each_run_logs_how_many_rows_passed_its_rule(run, caplog):
     events = [usage("U1", "10:00"), usage("U1", "10:00"), usage("U2", "10:00", "FAX")]
     with caplog.at_level(logging.INFO, "ringlake"):
         run(silver.usage_events_clean, usage_events=events)
-    assert "{'valid_usage_event': {'passed': 2, 'failed': 1}}" in caplog.text
+    assert "usage_events_clean, run 1: 2 rows passed and 1 failed" in caplog.text
 
 
 def test_the_broker_comes_from_the_settings():
