@@ -29,7 +29,7 @@ from ringlake.plans.feeds import (
 from ringlake.streaming.dedup import RUN
 from ringlake.streaming.runs import append_stream
 from ringlake.tables.lake import Lake, writing_to
-from ringlake.tables.table import DAY
+from ringlake.tables.table import FOLDER_COLUMNS
 
 
 def customer_changes_valid(
@@ -191,7 +191,7 @@ def _valid_rows(
 ) -> DataFrame:
     with writing_to(spark, lake_dir) as lake:
         keep_valid(lake, feed, raw_source(lake, feed.bronze, data_dir))
-    return lake.read(feed.silver).drop(DAY)
+    return lake.read(feed.silver).drop(*FOLDER_COLUMNS)
 
 
 def _rejected_rows(

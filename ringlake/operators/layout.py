@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.tables.table import DAY
+from ringlake.tables.table import DAY, MONTH
 
 
 def by_day(rows: DataFrame, time: Column | str, *order: str) -> DataFrame:
@@ -14,3 +14,12 @@ def by_day(rows: DataFrame, time: Column | str, *order: str) -> DataFrame:
     """
     dated = rows.withColumn(DAY, F.to_date(time))
     return dated.hint("rebalance", DAY).sortWithinPartitions(DAY, *order)
+
+
+def by_month(rows: DataFrame, time: Column | str, *order: str) -> DataFrame:
+    """The same with the `MONTH` as the folder, where a folder per day would hold too little.
+
+    A large day still fills files of its own, so a read of one skips the others by their statistics.
+    """
+    dated = rows.withColumn(DAY, F.to_date(time)).withColumn(MONTH, F.trunc(DAY, "month"))
+    return dated.hint("rebalance", DAY).sortWithinPartitions(MONTH, DAY, *order).drop(DAY)

@@ -19,8 +19,8 @@ from ringlake.tables.location import Location
 
 # A boolean column that marks rows which merges must remember but readers must not see.
 TOMBSTONE = "_deleted"
-# A date column by which appended rows are put in folders, so that a filter on it skips the others.
-DAY = "_day"
+# Date columns by which rows are put in folders, so that a filter on them skips the others.
+FOLDER_COLUMNS = MONTH, DAY = "_month", "_day"
 
 _VERSION_FILE = "_version.json"
 _MAX_ROWS_PER_FILE = 5_000_000
@@ -114,7 +114,7 @@ class Table:
             raise ValueError(f"{self.location.path} is rewritten, so a stream would repeat rows")
         schema = StructType.fromJson(version.schema)
         reader = file_stream(self.spark, in_steps).schema(schema)
-        return reader.parquet(self.location.path).drop(DAY)
+        return reader.parquet(self.location.path).drop(*FOLDER_COLUMNS)
 
     def scan(self, version: Version, folders: Iterable[Location]) -> DataFrame:
         """Everything in some of a version's folders, tombstones included."""
@@ -145,7 +145,7 @@ class Table:
     def write_draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
         """Write rows where no reader sees them until they are committed."""
         draft = self._draft()
-        folders = [*partition_by, DAY] if DAY in rows.columns else list(partition_by)
+        folders = [*partition_by, *(name for name in FOLDER_COLUMNS if name in rows.columns)]
         (
             rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)

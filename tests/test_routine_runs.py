@@ -14,7 +14,7 @@ from ringlake.jobs.upkeep import usage_sources_merge
 from ringlake.operators.cdc import ChangeLog
 from ringlake.sources.files import STEP_BYTES_SETTING
 from ringlake.tables.lake import Lake
-from ringlake.tables.table import DAY, Table
+from ringlake.tables.table import DAY, MONTH, Table
 from tests.compare import values
 from tests.rows import customer, deliver, invoice, land, messages, payment, usage, visit
 
@@ -37,10 +37,8 @@ def test_a_read_of_one_day_opens_no_file_of_another(spark, inbox, lake_dir):
         usage_events=events,
         usage_messages=messages(events),
         digital_lines=[visit("D1", "10:00"), visit("D2", "10:00", **NEXT_MORNING)],
-        invoices=[invoice("I1", 1), invoice("I2", 1, NEXT_DAY)],
-        payments=[payment("Y1", "I1", 1), payment("Y2", "I2", 1, NEXT_DAY)],
     )
-    names = ["usage_events_clean", "digital_events_clean", "invoices_valid", "payments_valid"]
+    names = ["usage_events_clean", "digital_events_clean"]
     lake = lakehouse.refresh(spark, lake_dir, inbox, datasets=names)
     usage_realtime_clean(spark, inbox, lake_dir)
     spoil(lake_dir, f"silver/*/*/{DAY}=2025-03-01")
@@ -48,6 +46,16 @@ def test_a_read_of_one_day_opens_no_file_of_another(spark, inbox, lake_dir):
         assert values(lake.read(name).where(F.col(DAY) == NEXT_DAY), "customer_id") == ["C1"]
 
 
+def test_a_read_of_one_billing_month_opens_no_file_of_another(spark, inbox, lake_dir):
+    days = ["2025-03-31", "2025-04-01"]
+    deliver(inbox, invoices=[invoice(day, 1, day) for day in days])
+    deliver(inbox, payments=[payment("Y1", day, 1, day) for day in days])
+    lake = lakehouse.refresh(spark, lake_dir, inbox, datasets=["billing_summary"])
+    spoil(lake_dir, f"silver/*/*/{MONTH}=2025-03-01")
+    for name in ("invoices_valid", "payments_valid"):
+        assert values(lake.read(name).where(F.col(MONTH) == days[1]), "invoice_id") == days[1:]
+
+
 def test_the_busiest_customer_makes_no_outsized_file(session_with, inbox, lake_dir):
     spark = session_with(
         {
