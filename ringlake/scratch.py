@@ -1,18 +1,27 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlake.session import is_local
+from ringlake.tables.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, str] = {}
+_choosing = Lock()
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new folder that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/ringlake-{uuid4().hex}"
+    """The path of a new folder that every executor can reach, until the application ends."""
+    with _choosing:
+        shared = _shared_folder(spark)
+        if shared not in _own_folders:
+            _own_folders[shared] = Location(spark, shared).temporary_child("ringlake-").path
+        return f"{_own_folders[shared]}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

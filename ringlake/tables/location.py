@@ -65,6 +65,13 @@ class Location:
             found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
         return sorted(found)
 
+    def temporary_child(self, prefix: str) -> "Location":
+        """Make a new folder below this one, which is removed when the application's JVM ends."""
+        child = self / f"{prefix}{uuid4().hex}"
+        self._fs.mkdirs(child._path)
+        self._fs.deleteOnExit(child._path)
+        return child
+
     def draft(self) -> "Location":
         """A new folder below this one that readers pass over, as its name starts with `_`."""
         return self / f"_draft-{uuid4().hex}"
