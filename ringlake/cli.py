@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,9 @@ from ringlake.tables.lake import Lake
 Command = Callable[..., DataFrame | Lake]
 
 
-def commands() -> dict[str, Command]:
-    """Every public job, report and model, which are the functions that start from a session."""
-    modules = [
+def commands(modules: Sequence[ModuleType] = ()) -> dict[str, Command]:
+    """The public functions that start from a session; by default all jobs, reports and models."""
+    modules = modules or [
         import_module(f"{package.__name__}.{module.name}")
         for package in (jobs, plans, models)
         for module in iter_modules(package.__path__)
@@ -36,11 +37,11 @@ def commands() -> dict[str, Command]:
     }
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> ArgumentParser:
     """One subcommand per function, with an option for each of its parameters."""
     parser = ArgumentParser(prog="ringlake", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in sorted(commands().items()):
+    for name, function in sorted(commands(modules).items()):
         text = inspect.getdoc(function)
         summary = text.partition("\n")[0].replace("%", "%%")
         options = subparsers.add_parser(name, help=summary, description=text)
@@ -55,9 +56,9 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the command that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     command, entitled, output, show = map(arguments.pop, ("command", "entitled", "output", "show"))
     if "entitled" in inspect.signature(command).parameters:
         arguments["entitled"] = entitled
