@@ -33,7 +33,7 @@ _WORD_MARKS = {
     "share sharing social related recommended trending popular tags meta byline copyright legal "
     "ad ads adv advert adverts advertisement advertising adsense adslot banner sponsor sponsored "
     "promo promotion cookie cookies consent gdpr notice notification alert popup modal overlay "
-    "newsletter subscribe signup login search form disclaimer paywall skip",
+    "dialog newsletter subscribe signup login search form disclaimer paywall skip",
     "named_comments": "comment comments commentlist reply replies respond responses discussion "
     "disqus feedback reviews",
 }

@@ -26,6 +26,20 @@ _PARTS = {
     "comment": ("article", "comment reply comment-body"),
     "tools": ("footer", "share social tags entry-meta byline related"),
 }
+# What an article holds besides plain paragraphs: the markup around its entries, and that of each.
+_INSETS = (
+    ("{}", "<h2>{}</h2>"),
+    ("{}", "<pre>{}</pre>"),
+    ("{}", "<div>{}</div>"),
+    ("{}", "<p><a>{}</a></p>"),
+    ("<div>{}</div>", "<p>{}</p>"),
+    ("<ul>{}</ul>", "<li>{}</li>"),
+    ("<ol>{}</ol>", "<li><p>{}</p></li>"),
+    ("<blockquote>{}</blockquote>", "<p>{}</p>"),
+    ("<figure><img>{}</figure>", "<figcaption>{}</figcaption>"),
+    ("<table><tr>{}</tr></table>", "<td>{}</td>"),
+    ("<table><tbody>{}</tbody></table>", "<tr><td>{}</td></tr>"),
+)
 
 
 def composed_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -41,6 +55,7 @@ class _Page:
         self.semantic, self.named = random.choice([(1, 1), (1, 0.3), (0.5, 0.7), (0, 1), (0, 0)])
         self.stop = random.choice([".", ".", ".", ",", ""])
         self.paragraph_words = random.choice([4, 20, 60, 60, 150, 400])
+        self.paragraph = random.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [15, 4, 1])[0]
         self.main_text: list[str] = []
 
     def compose(self) -> tuple[str, str]:
@@ -66,9 +81,6 @@ class _Page:
         plain = self._chance(0.4)
         count = self.random.choice([1, 1, 2, 3, 5, 8, 12, 20, 45])
         blocks = [self._paragraph() if plain else self._block() for _ in range(count)]
-        if self._chance(0.12):
-            form = self.random.choice(["<div>{}</div>", "{}<br><br>"])
-            blocks = [form.format(b[3:-4]) if b.startswith("<p>") else b for b in blocks]
         if self._chance(0.12):
             sections = ("".join(blocks[at : at + 3]) for at in range(0, count, 3))
             blocks = [f"<section>{section}</section>" for section in sections]
@@ -78,25 +90,15 @@ class _Page:
         return self._part("article", content) if self._chance(0.92) else content
 
     def _block(self) -> str:
-        def several(form: str, most_words: int) -> str:
-            count = self.random.randint(2, 5)
-            entries = (self._main(self._words(1, most_words)) for _ in range(count))
-            return "".join(map(form.format, entries))
-
-        def inset(form: str) -> str:
-            return form.format(self._main(self._prose(40)))
-
-        others = [
-            lambda: f"<h2>{self._main(self._words(1, 8))}</h2>",
-            lambda: f"<h3>{self._main(self._words(1, 8))}</h3>",
-            lambda: f"<ul>{several('<li>{}</li>', self.random.choice([3, 20]))}</ul>",
-            lambda: f"<table><tr>{several('<td>{}', 3)}<tr>{several('<td>{}', 3)}</table>",
-            lambda: inset(self.random.choice(["<blockquote><p>{}</blockquote>", "<pre>{}</pre>"])),
-            lambda: inset("<figure><img><figcaption>{}</figcaption></figure>"),
-            lambda: self._advert(True),
-            lambda: self.random.choice([self._sidebar, self._notice, self._form, self._menu])(True),
-        ]
-        return self._paragraph() if self._chance(0.6) else self.random.choice(others)()
+        if self._chance(0.55):
+            return self._paragraph()
+        if self._chance(0.25):
+            furniture = (self._advert, self._sidebar, self._notice, self._form, self._menu)
+            return self.random.choice(furniture)(True)
+        outer, inner = self.random.choice(_INSETS)
+        most_words, count = self.random.choice([3, 9, 40, 150]), self.random.choice([1, 1, 2, 4])
+        entries = (self._main(self._prose(most_words)) for _ in range(count))
+        return outer.format("".join(map(inner.format, entries)))
 
     def _paragraph(self) -> str:
         text = self._main(self._prose(self.paragraph_words))
@@ -104,7 +106,7 @@ class _Page:
             text += f" <a>{self._main(self._words(1, 4))}</a> {self._main(self._prose(20))}"
         if self._chance(0.02):
             text += f' <span class="ad">{self._prose(8)}</span> {self._main(self._prose(20))}'
-        return f"<p>{text}</p>"
+        return self.paragraph.format(text)
 
     def _menu(self, telling: bool = False) -> str:
         return self._part("menu", self._links(2), telling)
@@ -142,10 +144,13 @@ class _Page:
 
     def _comments(self, telling: bool = False) -> str:
         author = self.random.choice(["", "<a>{}</a>", "<b>{}</b>", "<div>{}</div>", "<h4>{}</h4>"])
+        loose = self._chance(0.2)
         comments = [
-            self._part("comment", author.format(self._words(1, 4)) + f"<p>{self._prose(120)}</p>")
+            self._part("comment", author.format(self._words(1, 4)) + self._blurb(120), loose)
             for _ in range(self.random.choice([1, 2, 3, 6, 15]))
         ]
+        if loose:
+            return "".join(comments)
         content = self._some(0.6, self._heading) + "".join(comments) + self._some(0.3, self._form)
         return self._part("comments", content, telling)
 
@@ -153,7 +158,8 @@ class _Page:
         """An element for a part of the page. Within an article, furniture is always `telling`."""
         tag, names = _PARTS[name]
         tag = tag if self._chance(self.semantic) else "div"
-        if self._chance(self.named) or (telling and tag in ("div", "section")):
+        if self._chance(self.named) or (telling and tag in ("div", "section", "article")):
+            tag = "p" if telling and "<" not in content and self._chance(0.5) else tag
             return f'<{tag} class="{self.random.choice(names.split())}">{content}</{tag}>'
         return f"<{tag}>{content}</{tag}>"
 
