@@ -16,6 +16,8 @@ DEFAULT_BUCKET_BYTES = 128 * 2**20
 MAX_BUCKETS = 16_384
 
 _BUCKET = "bucket"
+# A merge without a shuffle adds a file to each bucket, so one in this many gathers them again.
+_COMPACT_EVERY = 16
 
 
 def merge(
@@ -46,7 +48,7 @@ def merge(
         touched = (base.buckets or {}) if respread else _touched_buckets(base, key, keys)
         stored = _scan(table, base, touched)
         rows = combine(skew_join(stored, keys, key, "semi"))
-        shuffled = respread or not broadcastable(keys)
+        shuffled = respread or base.number % _COMPACT_EVERY == 0 or not broadcastable(keys)
         others = in_buckets(skew_join(stored, keys, key, "anti"), gather=shuffled)
         bucketed = in_buckets(rows, gather=True).unionByName(others)
     else:
