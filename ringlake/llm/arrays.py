@@ -29,7 +29,7 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive items of these lengths start, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
     return offsets
 
 

@@ -2,6 +2,7 @@
 
 import os
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ringlake.llm.arrays import offsets_of
-from ringlake.llm.texts import annotate
+from ringlake.llm.arrays import hash_spans, offsets_of, ranges, shard_of
+from ringlake.llm.texts import Texts, annotate
+from ringlake.llm.words import NOT_SPACE, word_spans
 
 ID_BYTES = 4
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _ID_TYPE = "<u4"
-_CACHED_WORDS = 700_000
-_WORDS_AT_ONCE = 2_000
+_SLOTS = 2**22
+_POOL_BYTES = 64 * 2**20
+_WORDS_AT_ONCE = 200
 _PROBE = " It's\ta  word,\n\n(and 12 more):\r\ndone. "
 
 
@@ -52,43 +55,64 @@ def tokenize_into_pieces(
 
 def _cut(definition: Broadcast, max_tokens: int, end_id: int, texts: pa.Array) -> list[list]:
     end, step = end_id.to_bytes(ID_BYTES, "little"), max_tokens * ID_BYTES
-    documents = (ids + end for ids in _encoder(definition.value).encode(texts.to_pylist()))
+    documents = (ids + end for ids in _encoder(definition.value).encode(texts))
     return [[[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]]
 
 
 class _Encoder:
-    """A tokenizer that remembers the ids of words, if white space means nothing else to it."""
+    """A tokenizer that remembers the ids of words, if white space means nothing else to it.
+
+    A word's hash chooses its slot, which holds that hash and the place of its ids in one pool.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        probe = [_PROBE.encode()]
+        self._forget()
+        probe = pa.array([_PROBE], pa.binary())
         separable = self._by_words(probe) == self._whole(probe)
         self.encode = self._by_words if separable else self._whole
 
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
-        strings = (text.decode(errors="replace") for text in texts)
+    def _forget(self) -> None:
+        self.slots = np.zeros(_SLOTS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
+        self.pool = bytearray()
+
+    def _whole(self, texts: pa.Array) -> list[bytes]:
+        strings = (text.decode(errors="replace") for text in texts.to_pylist())
         encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in strings)
         return [np.array(encoding.ids, _ID_TYPE).tobytes() for encoding in encodings]
 
-    def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        words = [text.split() for text in texts]
-        new = list(set().union(*words).difference(self.known))
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[start : start + _WORDS_AT_ONCE])
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
-
-    def _learn(self, words: list[bytes]) -> None:
-        strings = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = (offsets_of(counts) * ID_BYTES).tolist()
-        self.known.update(zip(words, (ids[start:end] for start, end in zip(bounds, bounds[1:]))))
+    def _by_words(self, texts: pa.Array) -> list[bytes]:
+        if len(self.pool) > _POOL_BYTES:
+            self._forget()
+        data, bounds = Texts.of(texts)
+        starts, lengths = word_spans(data, bounds, NOT_SPACE)
+        hashes = hash_spans(data, starts, lengths)
+        entries = self.slots.take(shard_of(hashes, _SLOTS))
+
+        missing = np.flatnonzero(entries["hash"] != hashes)
+        _, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        new, raw = missing[firsts], data.tobytes()
+        spans = zip(starts[new].tolist(), (starts + lengths)[new].tolist())
+        words = [raw[start:end].decode(errors="replace") for start, end in spans]
+        entries[missing] = self._learn(words, hashes[new])[which]
+
+        ids = np.frombuffer(self.pool, _ID_TYPE)[ranges(entries["start"], entries["count"])]
+        cuts = offsets_of(entries["count"])[np.searchsorted(starts, bounds)]
+        return [ids[start:end].tobytes() for start, end in pairwise(cuts)]
+
+    def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
+        first, counts = len(self.pool) // ID_BYTES, []
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[at : at + _WORDS_AT_ONCE]
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            self.pool += np.array(encoding.ids, _ID_TYPE).tobytes()
+            counts += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+        starts = first + offsets_of(counts)[:-1]
+        entries = np.rec.fromarrays([hashes, starts, counts], self.slots.dtype)
+        self.slots[shard_of(hashes, _SLOTS)] = entries
+        return entries
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

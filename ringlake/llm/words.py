@@ -13,6 +13,18 @@ NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
 
+def word_spans(
+    data: np.ndarray, bounds: np.ndarray, word_bytes: bytes
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each maximal run of word bytes within the texts between `bounds`."""
+    in_word = np.frombuffer(data.tobytes().translate(word_bytes), bool)
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = in_word[1:] & in_word[:-1]
+    joined[bounds] = False
+    starts = np.flatnonzero(in_word & ~joined[:-1])
+    return starts, np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
+
+
 class Words(NamedTuple):
     """One value per word: those of text `i` are `values[offsets[i]:offsets[i + 1]]`."""
 
@@ -21,17 +33,11 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, word_bytes: bytes) -> "Words":
-        """Hash each maximal run of word bytes."""
+        """The hashes of the words, which consist of `word_bytes`."""
         data, bounds = Texts.of(texts)
-        lowered = data.tobytes().lower()
-        in_word = np.frombuffer(lowered.translate(word_bytes), bool)
-        joined = np.zeros(len(data) + 1, bool)
-        joined[1:-1] = in_word[1:] & in_word[:-1]
-        joined[bounds] = False
-        starts = np.flatnonzero(in_word & ~joined[:-1])
-        lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
-        hashes = hash_spans(np.frombuffer(lowered, np.uint8), starts, lengths)
-        return cls(hashes, np.searchsorted(starts, bounds))
+        starts, lengths = word_spans(data, bounds, word_bytes)
+        lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
+        return cls(hash_spans(lowered, starts, lengths), np.searchsorted(starts, bounds))
 
     @property
     def counts(self) -> np.ndarray:
