@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ringlake.llm.workers import ship_library
+from ringlake.llm.workers import prepare_workers
 from ringlake.operators.components import component_roots
 from ringlake.scratch import materialize
 
@@ -17,7 +17,7 @@ def class_roots(links: DataFrame, task_links: int = 2**20) -> DataFrame:
     Every task first contracts about `task_links` links to stars. That leaves short chains, which
     the distributed star contraction then closes in few passes.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     stored = materialize(links.toDF("node", "other"))
     tasks = max(1, -(-stored.count() // task_links))
     nearby = stored.repartitionByRange(tasks, "other", "node")

@@ -23,7 +23,7 @@ from ringlake.llm.arrays import covered, find, offsets_of, owners, ranges, runs
 from ringlake.llm.expressions import let, span_total, with_fields
 from ringlake.llm.texts import SPANS, annotate, in_batches, parts_for, span_lists, utf8
 from ringlake.llm.words import ALPHANUMERIC, Words
-from ringlake.llm.workers import ship_library
+from ringlake.llm.workers import prepare_workers
 from ringlake.scratch import materialize
 
 _SHINGLE_WORDS = 3
@@ -54,7 +54,7 @@ def find_benchmark_overlap(
     """
     if max_changed_words < 0 or (window_words is not None and window_words < 1):
         raise ValueError("A window needs a word, and changes cannot be negative")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text")).toDF("id", "text")
     blocks = parts_for(benchmark, block_bytes)
 

@@ -24,7 +24,7 @@ from ringlake.llm.hash_arrays import HashArrays, make_mappable
 from ringlake.llm.parcels import NO_PARCELS, PARCELS, Records, Route, pick
 from ringlake.llm.texts import annotate, in_batches, parts_for, utf8
 from ringlake.llm.words import NOT_SPACE, Words
-from ringlake.llm.workers import ship_library
+from ringlake.llm.workers import prepare_workers
 from ringlake.scratch import scratch_folder
 from ringlake.tables.location import Location
 
@@ -111,7 +111,7 @@ def train_language_model(
     if order < 1:
         raise ValueError("order must be positive")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     location = Location(spark, folder or scratch_folder(spark))
     if location.exists():
         raise FileExistsError(location.path)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.llm.workers import ship_library
+from ringlake.llm.workers import prepare_workers
 from ringlake.scratch import materialize
 
 _PLACE = ("sequence_id", "offset")
@@ -76,7 +76,7 @@ def pack_pieces(
     negative or over the capacity is an error. Other columns travel along, and those with the
     names of new ones are replaced. The input is computed once.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     stored = materialize(pieces.drop(*_PLACE))
     pools = max(1, -(-stored.count() // pool_pieces))
     pooled = stored.select(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ringlake.llm.arrays import runs, runs_from
 from ringlake.llm.expressions import with_fields
-from ringlake.llm.workers import ship_library
+from ringlake.llm.workers import prepare_workers
 
 BATCH_BYTES = 2**20
 SPANS = "array<struct<start: long, end: long>>"
@@ -64,7 +64,7 @@ def annotate(
 
     Only the text travels to Python. Columns that have the name of a new one are replaced.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     kind = to_arrow_type(fields)
 

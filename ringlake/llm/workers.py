@@ -1,4 +1,4 @@
-"""Making the library importable in the Python workers of a session."""
+"""Preparing a session for Python workers: they get the library, and batches they can hold."""
 
 import io
 from pathlib import Path
@@ -12,12 +12,22 @@ from pyspark.sql import SparkSession
 from ringlake.scratch import scratch_folder
 from ringlake.tables.location import Location
 
+# A worker holds several copies of a batch and of its result, which can be larger than the batch.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8MB"
+
 _PACKAGE = Path(__file__).parents[1]
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches small unless their size has been chosen."""
+    _ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the source files to the executors, once per application.
 
     A library that runs from an archive was given to `--py-files`, and is there already.

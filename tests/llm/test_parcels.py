@@ -5,12 +5,12 @@ import pyarrow as pa
 import pytest
 
 from ringlake.llm.parcels import PARCELS, Route
-from ringlake.llm.workers import ship_library
+from ringlake.llm.workers import prepare_workers
 
 
 @pytest.mark.parametrize("fan_out", [1024, 3])
 def test_records_make_a_round_trip(spark, fan_out):
-    ship_library(spark)
+    prepare_workers(spark)
     route = Route({"number": "i8", "odd": "?", "digits": ("u1", (2,))}, 20, fan_out)
 
     def send(batches):
