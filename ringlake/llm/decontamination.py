@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.llm.arrays import covered, find, offsets_of, owners, ranges, runs
-from ringlake.llm.expressions import let, span_total, with_fields
+from ringlake.llm.expressions import let, span_total, spare_name, with_fields
 from ringlake.llm.texts import SPANS, annotate, in_batches, parts_for, span_lists, utf8
 from ringlake.llm.words import ALPHANUMERIC, Words
 from ringlake.llm.workers import prepare_workers
@@ -66,7 +66,7 @@ def find_benchmark_overlap(
 
     found = searched(docs, 0)
     for block in range(1, blocks):
-        name = "_" + max(found.columns, key=len)
+        name = spare_name()
         so_far = materialize(found.withColumn(name, F.struct("hit_spans", "item_ids")))
         both = searched(so_far, block)
         found = with_fields(both, _united(both[name])).drop(name)

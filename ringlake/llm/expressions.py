@@ -13,12 +13,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def spare_name() -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return f"_{uuid4().hex}"
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, in place of any that have their names.
 
     The struct passes through a generator, so no later filter or projection computes it again.
     """
-    name = f"_{uuid4().hex}"
+    name = spare_name()
     computed = rows.withColumn(name, F.explode(F.array(struct)))
     fields = computed.schema[name].dataType.names
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

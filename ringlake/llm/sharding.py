@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.llm.expressions import whole_text
+from ringlake.llm.expressions import spare_name, whole_text
 from ringlake.operators.joins import skew_join
 from ringlake.scratch import materialize
 
@@ -47,18 +47,17 @@ def assign_shards(docs: DataFrame, max_bytes: int = 32 * 2**20) -> DataFrame:
     path = row_hash() + (1 << HASH_BITS)
     sizes = materialize(docs.select(path, F.octet_length(whole_text())).toDF("path", "bytes"))
 
-    unused = "_" + max(docs.columns, key=len)
-    cell, found, entry = (f"{unused}_{role}" for role in ("cell", "found", "entry"))
+    full_path, cell, found, entry = (spare_name() for _ in range(4))
 
     def look_up(rows: DataFrame, level: tuple[int, DataFrame]) -> DataFrame:
         depth, directory = level
         entries = directory.select(F.col("cell").alias(cell), F.struct(*_SHARD).alias(entry))
-        joined = skew_join(rows.withColumn(cell, _prefix(F.col(unused), depth)), entries, cell)
+        joined = skew_join(rows.withColumn(cell, _prefix(F.col(full_path), depth)), entries, cell)
         return joined.withColumn(found, F.coalesce(found, entry)).drop(cell, entry)
 
-    hashed = docs.withColumns({unused: path, found: F.lit(None)})
+    hashed = docs.withColumns({full_path: path, found: F.lit(None)})
     placed = reduce(look_up, _directories(sizes, max_bytes), hashed)
-    return placed.withColumns({name: F.col(found)[name] for name in _SHARD}).drop(unused, found)
+    return placed.withColumns({name: F.col(found)[name] for name in _SHARD}).drop(full_path, found)
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = 32 * 2**20) -> DataFrame:
