@@ -21,6 +21,7 @@ Records = dict[str, np.ndarray]
 PARCELS = "address long, size long, payload binary"
 NO_PARCELS = pa.schema({"address": "int64", "size": "int64", "payload": "binary"}).empty_table()
 _ONWARD = "_onward"
+_MOST_TASKS = 2**17
 
 
 def pick(records: Records, which: np.ndarray) -> Records:
@@ -45,6 +46,12 @@ class Route:
         """The parcels that take each record to its address."""
         return self._pack(records, addresses.astype(np.int64, copy=False), self._widths()[0])
 
+    def by_address(self, rows: DataFrame) -> GroupedData:
+        """Group rows by `address`. Addresses are dealt evenly, over as many tasks as they need."""
+        numbered = rows.withColumn("address", F.col("address").cast("int"))
+        tasks = min(self.addresses, _MOST_TASKS)
+        return numbered.repartitionById(tasks, "address").groupBy("address")
+
     def deliver(
         self, parcels: DataFrame, task: Callable[[int, Records], pa.Table], schema: str = PARCELS
     ) -> DataFrame:
@@ -67,7 +74,7 @@ class Route:
         def receive(residents: pa.Table, group: pa.Table) -> pa.Table:
             return task(residents, _decode(group, self.fields))
 
-        return rows.groupBy("address").cogroup(self._grouped(parcels)).applyInArrow(receive, schema)
+        return self.by_address(rows).cogroup(self._grouped(parcels)).applyInArrow(receive, schema)
 
     def _grouped(self, parcels: DataFrame) -> GroupedData:
         for width in self._widths()[:-1]:
@@ -75,7 +82,7 @@ class Route:
         empty_parcels = parcels.sparkSession.range(self.addresses).select(
             F.col("id").alias("address"), F.lit(0).alias("size"), F.lit(b"").alias("payload")
         )
-        return parcels.unionByName(empty_parcels).groupBy("address")
+        return self.by_address(parcels.unionByName(empty_parcels))
 
     def _widths(self) -> list[int]:
         """How many addresses share a parcel on each leg of the way."""
@@ -93,7 +100,8 @@ class Route:
             return self._pack(records, addresses, width // self.fan_out)
 
         salted = parcels.withColumn("salt", F.pmod(F.xxhash64("payload"), F.lit(width)))
-        return salted.groupBy("address", "salt").applyInArrow(repack, PARCELS)
+        dealt = salted.repartition(min(self.addresses, _MOST_TASKS), "address", "salt")
+        return dealt.groupBy("address", "salt").applyInArrow(repack, PARCELS)
 
     def _pack(self, records: Records, addresses: np.ndarray, width: int) -> pa.Table:
         stops = addresses // width

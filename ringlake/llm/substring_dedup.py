@@ -75,7 +75,7 @@ def remove_repeated_passages(
     def report_anchors(block: pa.Table) -> pa.Table:
         return search.report_anchors(block)
 
-    anchors = blocks.groupBy("address").applyInArrow(report_anchors, PARCELS)
+    anchors = search.anchors.by_address(blocks).applyInArrow(report_anchors, PARCELS)
     shared = search.anchors.deliver(anchors, search.find_shared)
     pieces = search.shared.deliver_to(blocks, shared, search.cut)
     repeats = search.pieces.deliver(pieces, search.find_repeats)
