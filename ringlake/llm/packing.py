@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringlake.llm.texts import parts_for
 from ringlake.llm.workers import prepare_workers
-from ringlake.scratch import materialize
 
 _PLACE = ("sequence_id", "offset")
 _SEQUENCE_BITS = 32
@@ -63,23 +63,25 @@ class BestFit:
             node, is_open = node // 2, is_open or self.has_room[node ^ 1]
 
 
+def pools_for(docs: DataFrame, pool_bytes: int = 64 * 2**20) -> int:
+    """The pools that some documents need. By default each fills thousands of sequences."""
+    return parts_for(docs, pool_bytes)
+
+
 def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = 4096,
-    keys: Sequence[str] = ("doc_id", "piece"),
-    pool_pieces: int = 2**15,
+    pieces: DataFrame, pools: int, capacity: int = 4096, keys: Sequence[str] = ("doc_id", "piece")
 ) -> DataFrame:
     """Add to each row, by its `length`, a `sequence_id` and its `offset` there, gapless from 0.
 
-    Equal lengths are taken in the order of `keys`, so the result does not depend on partitioning.
+    Each of the `pools` is one task, and leaves about half a sequence unfilled. Equal lengths are
+    taken in the order of `keys`, so the result does not depend on partitioning.
+
     Rows may repeat, and each gets a place of its own. A null length counts as 0; one that is
     negative or over the capacity is an error. Other columns travel along, and those with the
-    names of new ones are replaced. The input is computed once.
+    names of new ones are replaced.
     """
     prepare_workers(pieces.sparkSession)
-    stored = materialize(pieces.drop(*_PLACE))
-    pools = max(1, -(-stored.count() // pool_pieces))
-    pooled = stored.select(
+    pooled = pieces.drop(*_PLACE).select(
         F.struct("*").alias("row"),
         F.pmod(F.xxhash64(*keys), F.lit(pools)).cast("int").alias("pool"),
         F.coalesce("length", F.lit(0)).alias("size"),

@@ -9,7 +9,7 @@ from ringlake.llm.html_extraction import extract_main_text
 from ringlake.llm.language_model import train_language_model
 from ringlake.llm.license_scan import scan_licenses
 from ringlake.llm.near_dedup import NearDuplicates
-from ringlake.llm.packing import pack_pieces
+from ringlake.llm.packing import pack_pieces, pools_for
 from ringlake.llm.quality import assess_quality
 from ringlake.llm.secret_scan import KNOWN_FORMS, scan_secrets
 from ringlake.llm.sharding import write_shards
@@ -110,8 +110,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
-    pieces = tokenize_into_pieces(_documents(spark, data_dir))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    docs = read_table(spark, data_dir, "documents")
+    pieces = tokenize_into_pieces(spread(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces.drop("ids"), pools_for(docs))
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from ringlake.llm.workers import prepare_workers
 BATCH_BYTES = 2**20
 SPANS = "array<struct<start: long, end: long>>"
 
+_ROW_BYTES = 16
+
 
 class Texts(NamedTuple):
     """Texts in one byte array: text `i` is `data[offsets[i]:offsets[i + 1]]`."""
@@ -42,8 +44,8 @@ def utf8(column: str) -> Column:
 
 
 def parts_for(docs: DataFrame, part_bytes: int) -> int:
-    """How many parts it takes to hold all of `text`, at about `part_bytes` each."""
-    total = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    """How many parts it takes to hold all rows with their `text`, at about `part_bytes` each."""
+    total = docs.select(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
     return max(1, -(-total // part_bytes))
 
 

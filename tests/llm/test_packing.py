@@ -15,7 +15,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from ringlake.llm import queries
-from ringlake.llm.packing import BestFit, assemble_sequences, pack_pieces
+from ringlake.llm.packing import BestFit, assemble_sequences, pack_pieces, pools_for
 from ringlake.llm.tokens import DEFAULT_TOKENIZER, tokenize_into_pieces
 from tests.llm.corpus import ODD_TEXTS, in_order, numbered, prose, table, with_clashes
 
@@ -77,23 +77,23 @@ def test_pools_pack_almost_perfectly_whatever_the_partitioning(spark):
     rows = [(n, 0, min(256, 1 + int(random.expovariate(1 / 60)))) for n in range(6_000)]
     rows += [(None, None, None), (1, 0, 0), *[(-1, 0, 100)] * 5]
     pieces = with_clashes(spark.createDataFrame(rows, PIECES), "offset", "sequence_id")
-    packed = pack_pieces(pieces, 256, pool_pieces=1_000).collect()
+    packed = pack_pieces(pieces, pools=7, capacity=256).collect()
     lengths = filled(packed)
     assert in_order(row[:3] for row in packed) == in_order(rows)
     assert max(lengths.values()) == 256
     assert len(lengths) <= 1.01 * sum(lengths.values()) / 256
-    again = pack_pieces(pieces.repartition(5), 256, pool_pieces=1_000).collect()
+    again = pack_pieces(pieces.repartition(5), pools=7, capacity=256).collect()
     assert in_order(again) == in_order(packed)
 
 
 def test_a_piece_that_fits_no_sequence_is_an_error(spark):
     with pytest.raises(PythonException, match="fits no sequence"):
-        pack_pieces(spark.createDataFrame([(1, 0, 9)], PIECES), 8).collect()
+        pack_pieces(spark.createDataFrame([(1, 0, 9)], PIECES), pools=1, capacity=8).collect()
 
 
 def test_sequences_can_be_taken_apart_again(spark):
     rows = numbered(prose(Random(words), words) for words in range(1, 80))
-    packed = pack_pieces(tokenize_into_pieces(table(spark, rows), 100), 100)
+    packed = pack_pieces(tokenize_into_pieces(table(spark, rows), 100), pools=2, capacity=100)
     recovered = [
         (doc_id, piece, 100 * piece, length, bytes(row.ids[4 * offset : 4 * (offset + length)]))
         for row in assemble_sequences(packed).collect()
@@ -103,7 +103,9 @@ def test_sequences_can_be_taken_apart_again(spark):
 
 
 def test_no_documents_give_no_sequences(spark):
-    assert assemble_sequences(pack_pieces(tokenize_into_pieces(table(spark, [])))).collect() == []
+    docs = table(spark, [])
+    packed = pack_pieces(tokenize_into_pieces(docs), pools_for(docs))
+    assert assemble_sequences(packed).collect() == []
 
 
 def test_the_query_packs_the_sample_documents_tightly(spark, samples):
