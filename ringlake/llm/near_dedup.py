@@ -23,6 +23,7 @@ from ringlake.llm import probminhash
 from ringlake.llm.arrays import find
 from ringlake.llm.components import class_roots
 from ringlake.llm.probminhash import Bags
+from ringlake.llm.shuffles import releasing_shuffles
 from ringlake.llm.texts import annotate, in_batches, utf8
 from ringlake.operators.joins import skew_join
 from ringlake.operators.ranking import first_per_key
@@ -81,18 +82,22 @@ class NearDuplicates:
         originals = sketches.groupBy("bag").agg(
             F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets")
         )
-        members = _in_shared_buckets(originals.where("node IS NOT NULL"))
-        candidates = texts.withColumnRenamed("doc_id", "node").join(members, "node", "semi")
-        candidates = materialize(candidates.distinct())
-        followers = materialize(self._verified(_followers(members), candidates))
-        links = followers.where("linked").select("node", "leader")
-        roots = class_roots(links.union(self._links_between_followers(followers, candidates)))
+        with releasing_shuffles(docs.sparkSession):
+            roots = class_roots(self._links(originals.where("node IS NOT NULL"), texts))
 
         copies = skew_join(sketches.drop("buckets"), originals.drop("buckets"), "bag")
         class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node"))
         rooted = skew_join(copies, roots, "node")
         return rooted.select("doc_id", "version", class_id.alias("class_id"))
 
+    def _links(self, originals: DataFrame, texts: DataFrame) -> DataFrame:
+        members = _in_shared_buckets(originals)
+        candidates = texts.withColumnRenamed("doc_id", "node").join(members, "node", "semi")
+        candidates = materialize(candidates.distinct())
+        followers = materialize(self._verified(_followers(members), candidates))
+        to_leaders = followers.where("linked").select("node", "leader")
+        return to_leaders.union(self._links_between_followers(followers, candidates))
+
     def _sketch(self, texts: pa.Array) -> list:
         bags = Bags.of(texts, self.shingle_words)
         signatures = probminhash.signatures(bags, self.bands * self.band_rows)
