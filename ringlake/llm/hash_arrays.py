@@ -1,17 +1,21 @@
 """Tables from 64-bit hashes to rows of counts, as sorted arrays in files that are memory-mapped.
 
-A table has one Arrow file per range of hashes. In a file, a directory leads to a bucket of about
-16 sorted keys, and each key has the number of its row among the file's distinct rows.
+A task writes one shard, which is a range of hashes. In it a directory leads to a bucket of about
+16 sorted keys, and each key has a code: the number of its row among the shard's distinct rows.
+Many shards are then joined into one file, so that a reader maps and searches few.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cached_property
-from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import urlparse
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
@@ -19,113 +23,165 @@ from pyspark.sql import SparkSession
 from ringlake.llm.arrays import extend_hash, offsets_of, runs, shard_of
 
 _BUCKET_KEYS = 16
+_SEARCHED_AT_ONCE = 2**13
 
 
-class Shard(NamedTuple):
-    """The arrays of one file. `rows` holds the distinct rows, one after the other."""
+class _Layout(NamedTuple):
+    """What a shard begins with: the bytes at which its arrays start, and two of their sizes."""
 
     directory: np.ndarray
     keys: np.ndarray
     codes: np.ndarray
     rows: np.ndarray
+    buckets: np.ndarray
+    code_bytes: np.ndarray
 
 
+@dataclass(frozen=True)
 class HashArrays:
-    """The table `name` in a shared folder: `shards` files whose rows have `width` counts.
+    """The table `name` in a shared folder, of so many `shards`, whose rows have `width` counts.
 
-    With `short_keys` a key is the low half of its hash, while the high half chooses file and
-    bucket. An absent hash is then mistaken for a present one about four times in a billion.
+    A key is the last `key_bytes` of its hash, 8 or 4, while the first four choose its bucket.
+    With 4, an absent hash is mistaken for a present one about four times in a billion.
     """
 
-    def __init__(self, folder: str, name: str, shards: int, width: int, short_keys: bool = False):
-        self.folder, self.name, self.shards, self.width = folder, name, shards, width
-        self.key_type = np.uint32 if short_keys else np.uint64
+    folder: str
+    name: str
+    shards: int
+    width: int
+    key_bytes: int = 8
+    shards_per_file: int = 1024
 
-    def write(self, shard: int, hashes: np.ndarray, columns: list[np.ndarray]) -> None:
-        """Store the distinct hashes of one shard. A repeated task writes the same file again."""
+    @property
+    def files(self) -> int:
+        """The number of files that the shards are joined into."""
+        return -(-self.shards // self.shards_per_file)
+
+    def write(self, workspace: str, shard: int, hashes: np.ndarray, columns: list) -> None:
+        """Store the distinct hashes of one shard. A repeated task writes the same bytes again."""
         buckets = 1 + len(hashes) // _BUCKET_KEYS
-        bucket, keys = self._bucket_of(hashes, buckets), hashes.astype(self.key_type)
+        bucket, keys = self._bucket_of(hashes, buckets), hashes.astype(f"<u{self.key_bytes}")
         order = np.argsort(keys)
         order = order[np.argsort(_narrow(bucket[order]), kind="stable")]
-        row_hashes = 0
-        for column in columns:
-            row_hashes = extend_hash(row_hashes, column.astype(np.uint64))
-        distinct, codes = np.unique(row_hashes, return_inverse=True)
-        examples = np.empty(len(distinct), np.int64)
-        examples[codes] = np.arange(len(codes))
-        arrays = Shard(
-            directory=_narrow(offsets_of(np.bincount(bucket, minlength=buckets))),
-            keys=keys[order],
-            codes=_narrow(codes[order]),
-            rows=_narrow(np.stack([column[examples] for column in columns], axis=1).ravel()),
-        )
-        lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
-        self._publish(shard, pa.record_batch(lists, names=Shard._fields))
+        directory = offsets_of(np.bincount(bucket, minlength=buckets)).astype("<u4")
+        rows, codes = _distinct_rows(columns)
+        arrays = [_aligned(array) for array in (directory, keys[order], codes[order], rows)]
+        starts = offsets_of([8 * len(_Layout._fields), *map(len, arrays)])[1:-1]
+        layout = _aligned(np.array([*starts, buckets, codes.itemsize]))
+        with _new_file(workspace, f"{self.name}-shard-{shard}") as file:
+            file.write(zstandard.compress(b"".join([layout, *arrays]), level=1))
+
+    def join(self, workspace: str, number: int) -> None:
+        """Write one file of the table: its shards one after the other, and where each starts."""
+        files, path = _file_system(workspace)
+        with _new_file(self.folder, self._file_name(number)) as file:
+            starts = []
+            for shard in self._shards_in(number):
+                starts.append(file.tell())
+                with files.open_input_stream(f"{path}/{self.name}-shard-{shard}") as part:
+                    file.write(zstandard.decompress(part.read()))
+            file.write(_aligned(np.array(starts)))
+
+    def make_mappable(self, spark: SparkSession) -> None:
+        """Have Spark copy the joined files to each executor, unless all have the folder mounted."""
+        if not _is_mounted(self.folder):
+            for number in range(self.files):
+                spark.sparkContext.addFile(f"{self.folder}/{self._file_name(number)}")
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of each hash, or zeros if it is absent. Only the pages touched are read."""
-        rows = np.zeros((len(hashes), self.width), np.int64)
-        shards = _narrow(shard_of(hashes, self.shards))
-        order = np.argsort(shards, kind="stable")
-        for asking in np.split(order, runs(shards[order])[0])[1:]:
-            shard = self.shard(int(shards[asking[0]]))
-            if len(shard.keys):
-                found, places = self._search(shard, hashes[asking])
-                rows[asking[found]] = shard.rows.take(shard.codes[places], axis=0)
-        return rows
-
-    def shard(self, number: int) -> Shard:
-        """The arrays of one file, mapped when first used. Workers share their pages."""
-        if number not in self._mapped:
-            with pa.memory_map(str(self._local_folder / self._file(number))) as file:
-                batch = pa.ipc.open_file(file).get_batch(0)
-            arrays = Shard(*(column.values.to_numpy() for column in batch.columns))
-            self._mapped[number] = arrays._replace(rows=arrays.rows.reshape(-1, self.width))
-        return self._mapped[number]
-
-    def _search(self, shard: Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Binary search in every hash's bucket at once: which are there, and in what places."""
-        bucket = self._bucket_of(hashes, len(shard.directory) - 1)
-        keys = hashes.astype(self.key_type)
-        place, end = shard.directory[bucket].astype(np.int64), shard.directory[bucket + 1]
-        last = end.astype(np.int64) - 1
+        """The columns of the hashes' rows, with zeros for an absent one.
+
+        Each distinct hash is sought once and in order, and only the pages touched are read.
+        """
+        distinct, which = np.unique(hashes, return_inverse=True)
+        columns = np.zeros((self.width, len(distinct)), np.int64)
+        files, shards = np.divmod(shard_of(distinct, self.shards), self.shards_per_file)
+        for start, count in zip(*runs(files, np.arange(len(distinct)) // _SEARCHED_AT_ONCE)):
+            (content, layouts), now = self._mapped(files[start]), slice(start, start + count)
+            layout = _Layout(*layouts.take(shards[now], axis=1))
+            found, places = self._search(content, layout, distinct[now])
+            columns[:, now] = self._columns(content, layout, places) * found
+        return columns.take(which, axis=1)
+
+    def values(self, shard: int) -> np.ndarray:
+        """The columns of the rows of all keys of a shard."""
+        content, layouts = self._mapped(shard // self.shards_per_file)
+        layout = _Layout(*layouts[:, shard % self.shards_per_file])
+        size = content.view("<u4")[layout.directory // 4 + layout.buckets]
+        return self._columns(content, layout, np.arange(size))
+
+    def _search(
+        self, content: np.ndarray, layout: _Layout, hashes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Binary search in every hash's bucket at once: whether it is there, and in what place."""
+        stored, wanted = content.view(f"<u{self.key_bytes}"), hashes.astype(f"<u{self.key_bytes}")
+        entry = layout.directory // 4 + self._bucket_of(hashes, layout.buckets.view(np.uint64))
+        base = layout.keys // self.key_bytes
+        place, last = base + content.view("<u4")[entry], base + content.view("<u4")[entry + 1] - 1
+        filled = place <= last
         for power in reversed(range(int((last - place).max()).bit_length())):
             probe = np.minimum(place + (1 << power), last)
-            place += (probe - place) * (shard.keys[probe] <= keys)
-        found = np.flatnonzero((shard.keys.take(place, mode="clip") == keys) & (place <= last))
-        return found, place[found]
+            place += (probe - place) * (stored[probe] <= wanted)
+        return filled & (stored[place] == wanted), place - base
+
+    def _columns(self, content: np.ndarray, layout: _Layout, places: np.ndarray) -> np.ndarray:
+        from_any_byte = np.ndarray(len(content) - 3, "<u4", content, strides=(1,))
+        codes = from_any_byte[layout.codes + places * layout.code_bytes]
+        starts = layout.rows // 8 + (codes & (1 << 8 * layout.code_bytes) - 1) * self.width
+        return content.view("<i8").take(starts + np.arange(self.width)[:, None], mode="clip")
 
-    def _bucket_of(self, hashes: np.ndarray, buckets: int) -> np.ndarray:
+    def _bucket_of(self, hashes: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
         return shard_of((hashes >> 32) * self.shards << 32, buckets)
 
-    def _publish(self, shard: int, batch: pa.RecordBatch) -> None:
-        if _is_mounted(self.folder):
-            files, folder = LocalFileSystem(), urlparse(self.folder).path
-        else:
-            files, folder = FileSystem.from_uri(self.folder)
-        files.create_dir(f"{folder}/{self.name}")
-        draft = f"{folder}/{self.name}/_draft-{uuid4().hex}"
-        with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as file:
-            file.write_batch(batch)
-        files.move(draft, f"{folder}/{self._file(shard)}")
+    def _file_name(self, number: int) -> str:
+        return f"{self.name}-{number}"
+
+    def _shards_in(self, number: int) -> range:
+        return range(self.shards)[number * self.shards_per_file :][: self.shards_per_file]
 
-    def _file(self, shard: int) -> str:
-        return f"{self.name}/{shard:06d}.arrow"
+    def _mapped(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """A file's bytes, whose pages all workers of a machine share, and its shards' layouts."""
+        if number not in self._open_files:
+            mounted = _is_mounted(self.folder)
+            folder = urlparse(self.folder).path if mounted else SparkFiles.getRootDirectory()
+            content = np.asarray(np.memmap(f"{folder}/{self._file_name(number)}", np.uint8, "r"))
+            starts = content.view("<i8")[-len(self._shards_in(number)) :]
+            layouts = content.view("<i8")[starts // 8 + np.arange(len(_Layout._fields))[:, None]]
+            layouts[: _Layout._fields.index("buckets")] += starts
+            self._open_files[number] = content, layouts
+        return self._open_files[number]
 
     @cached_property
-    def _mapped(self) -> dict[int, Shard]:
+    def _open_files(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         return {}
 
-    @cached_property
-    def _local_folder(self) -> Path:
-        path = Path(urlparse(self.folder).path)
-        return path if _is_mounted(self.folder) else Path(SparkFiles.get(path.name))
+
+def _distinct_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows, and for each row its number among them."""
+    hashes = 0
+    for column in columns:
+        hashes = extend_hash(hashes, column.astype(np.uint64))
+    distinct, codes = np.unique(hashes, return_inverse=True)
+    examples = np.empty(len(distinct), np.int64)
+    examples[codes] = np.arange(len(codes))
+    return np.stack([column[examples] for column in columns], axis=1, dtype="<i8"), _narrow(codes)
 
 
-def make_mappable(spark: SparkSession, folder: str) -> None:
-    """Have Spark copy a finished folder to each executor, unless they all have it mounted."""
-    if not _is_mounted(folder):
-        spark.sparkContext.addFile(folder, recursive=True)
+@contextmanager
+def _new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A file that appears under its name only once it is whole."""
+    files, path = _file_system(folder)
+    files.create_dir(path)
+    draft = f"{path}/_draft-{uuid4().hex}"
+    with files.open_output_stream(draft) as file:
+        yield file
+    files.move(draft, f"{path}/{name}")
+
+
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    if _is_mounted(folder):
+        return LocalFileSystem(), urlparse(folder).path
+    return FileSystem.from_uri(folder)
 
 
 def _is_mounted(folder: str) -> bool:
@@ -134,3 +190,7 @@ def _is_mounted(folder: str) -> bool:
 
 def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def _aligned(array: np.ndarray) -> bytes:
+    return array.tobytes() + bytes(-array.nbytes % 8)

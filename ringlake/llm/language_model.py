@@ -10,9 +10,9 @@ every shuffle and dealt by the hash of the whole n-gram, so no frequent word fil
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.llm.arrays import extend_hash, owners, runs, shard_of
-from ringlake.llm.hash_arrays import HashArrays, make_mappable
+from ringlake.llm.hash_arrays import HashArrays
 from ringlake.llm.parcels import NO_PARCELS, PARCELS, Records, Route, pick
+from ringlake.llm.shuffles import releasing_shuffles
 from ringlake.llm.texts import annotate, in_batches, parts_for, utf8
 from ringlake.llm.words import NOT_SPACE, Words
 from ringlake.llm.workers import prepare_workers
@@ -38,7 +39,6 @@ _COUNTS = ("count", "total", *_FOLLOWERS)
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _BATCH_BYTES = 4 * 2**20
 _DESCRIPTION = "model.json"
-_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double, perplexity double"
 
 
@@ -46,11 +46,13 @@ _SCORES = "n_tokens long, n_known long, unigram_score double, score double, perp
 class LanguageModel:
     """A trained model. Its arrays stay in `folder`; this is only their description.
 
+    `name` begins the names of its files, which keeps the copies of two models apart.
     `discounts` has those for counts of 1, 2, and 3 or more per order. `root` is what is known
     about the empty context: the total of the unigrams' counts and their three kinds.
     """
 
     folder: str
+    name: str
     order: int
     shards: int
     tokens: int
@@ -73,8 +75,9 @@ class LanguageModel:
         raised by a half. Unseen words are all one token. A null text is empty and so is only its
         end. Rows are scored one by one, and columns with the names of new ones are replaced.
         """
-        make_mappable(docs.sparkSession, self.folder)
-        tables = _Tables(self.folder, self.order, self.shards)
+        tables = _Tables(self.folder, self.name, self.order, self.shards)
+        for table in (tables.vocabulary, *tables.grams.values()):
+            table.make_mappable(docs.sparkSession)
         return annotate(docs, "text", partial(self._score, tables), _SCORES, _BATCH_BYTES)
 
     def _score(self, tables: "_Tables", texts: pa.Array) -> list[np.ndarray]:
@@ -82,15 +85,15 @@ class LanguageModel:
         n_tokens = ids.counts - (self.order - 1)
         targets = ids.starts(self.order) + self.order - 1
         probability = np.full(len(targets), 1 / (self.distinct_tokens + 1))
-        contexts, hashes = np.array([self.root]), np.zeros(len(ids.values), np.uint64)
+        context, hashes = self.root, np.zeros(len(ids.values), np.uint64)
         for width, discounts in enumerate(self.discounts, 1):
             hashes = extend_hash(np.roll(hashes, 1), ids.values)
-            grams = tables.grams[width].lookup(hashes)
-            count, total = grams[targets, 0], contexts[:, 0]
-            kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
-            freed = sum(contexts[:, kind] * discount for kind, discount in enumerate(discounts, 1))
+            counts, *as_context = tables.grams[width].lookup(hashes)
+            count, (total, *followers) = counts[targets], context
+            kept = count - np.array([0, *discounts]).take(count, mode="clip")
+            freed = sum(number * discount for number, discount in zip(followers, discounts))
             np.divide(kept + freed * probability, total, out=probability, where=total > 0)
-            contexts = grams[targets - 1, 1:]
+            context = [column[targets - 1] for column in as_context]
 
         per_text = partial(np.bincount, owners(n_tokens))
         score = per_text(np.log10(probability))
@@ -115,24 +118,27 @@ def train_language_model(
     location = Location(spark, folder or scratch_folder(spark))
     if location.exists():
         raise FileExistsError(location.path)
-    tables = _Tables(location.uri, order, parts_for(docs, shard_bytes))
+    workspace = Location(spark, scratch_folder(spark))
+    tables = _Training(location.uri, workspace.uri, order, parts_for(docs, shard_bytes))
     texts = docs.select(utf8("text").alias("text"))
 
-    with _releasing_shuffles(spark):
+    with releasing_shuffles(spark):
         words = texts.mapInArrow(tables.count_words, PARCELS)
         sizes = tables.words.deliver(words, tables.store_words, "tokens long, words long")
         ((tokens, distinct_tokens),) = sizes.select(F.sum("tokens"), F.sum("words")).collect()
+        tables.finish(spark, [tables.vocabulary])
 
         parcels = texts.mapInArrow(tables.count_grams, PARCELS)
         for width in range(order, 0, -1):
             parcels = tables.route(width).deliver(parcels, partial(tables.store_grams, width))
-        parcels.write.format("noop").mode("append").save()
+        _run(parcels)
+        tables.finish(spark, list(tables.grams.values()))
 
-    make_mappable(spark, location.uri)
     spectra = tables.spectra(spark)
     total, once, twice, *often = spectra[0]
     model = LanguageModel(
         folder=location.uri,
+        name=tables.name,
         order=order,
         shards=tables.shards,
         tokens=tokens,
@@ -144,15 +150,8 @@ def train_language_model(
     return model
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_RELEASE_SETTING)
-    spark.conf.set(_RELEASE_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SETTING, before)
+def _run(tasks: DataFrame) -> None:
+    tasks.write.format("noop").mode("append").save()
 
 
 def _discounts(seen: list[int]) -> list[float]:
@@ -165,23 +164,33 @@ def _discounts(seen: list[int]) -> list[float]:
 
 
 class _Tables:
-    """The arrays of a model, and the tasks that fill them."""
+    """The arrays of a model: each word's id and count, and the n-grams by their width."""
 
-    def __init__(self, folder: str, order: int, shards: int):
-        self.order, self.shards = order, shards
-        self.words = Route({"hash": "u8", "count": "i8"}, shards)
-        self.vocabulary = HashArrays(folder, "vocabulary", shards, 2)
+    def __init__(self, folder: str, name: str, order: int, shards: int):
+        self.name, self.order, self.shards = name, order, shards
+        self.vocabulary = HashArrays(folder, f"{name}-vocabulary", shards, 2)
+        # The longest n-grams are the context of nothing.
+        self.counts = dict.fromkeys(range(1, order), _COUNTS) | {order: _COUNTS[:1]}
         self.grams = {
-            width: HashArrays(folder, f"{width}-grams", shards, len(_COUNTS), short_keys=True)
-            for width in range(1, order + 1)
+            width: HashArrays(folder, f"{name}-{width}-grams", shards, len(counts), key_bytes=4)
+            for width, counts in self.counts.items()
         }
 
     def encode(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The texts' token ids behind a context of starts, and each token's count in training."""
         tokens = _tokens(texts)
-        ids, counts = self.vocabulary.lookup(tokens.values).T
+        ids, counts = self.vocabulary.lookup(tokens.values)
         return Words(ids, tokens.offsets).padded(_START_ID, before=self.order - 1), counts
 
+
+class _Training(_Tables):
+    """The tasks that fill a model's arrays, whose shards first go to a shared `workspace`."""
+
+    def __init__(self, folder: str, workspace: str, order: int, shards: int):
+        super().__init__(folder, uuid4().hex[:8], order, shards)
+        self.workspace = workspace
+        self.words = Route({"hash": "u8", "count": "i8"}, shards)
+
     def count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Parcels with the counts of the texts' tokens."""
         for texts in _bounded(batches):
@@ -194,7 +203,7 @@ class _Tables:
         words = _summed(words, ["hash"], words["hash"])
         words = pick(words, np.argsort(-words["count"], kind="stable"))
         ids = _FIRST_WORD_ID + shard + self.shards * np.arange(len(words["hash"]))
-        self.vocabulary.write(shard, words["hash"], [ids, words["count"]])
+        self.vocabulary.write(self.workspace, shard, words["hash"], [ids, words["count"]])
         return pa.table({"tokens": [int(words["count"].sum())], "words": [len(ids)]})
 
     def count_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,19 +221,32 @@ class _Tables:
         grams = _summed(grams, names, _hashes(grams, width))
         # Several starts only stand in for a shorter n-gram, at the beginning of a text.
         short = sum(grams[name] == _START_ID for name in names) > 1
-        columns = [grams[name][~short] for name in _COUNTS]
-        self.grams[width].write(shard, _hashes(grams, width)[~short], columns)
+        columns = [grams[name][~short] for name in self.counts[width]]
+        self.grams[width].write(self.workspace, shard, _hashes(grams, width)[~short], columns)
         if width == 1:
             return NO_PARCELS
         return self._send(list(_lower_order(grams, short, width)), width - 1)
 
+    def finish(self, spark: SparkSession, tables: list[HashArrays]) -> None:
+        """Join the shards of some tables into their files, with a task for each file."""
+        files = [(table, number) for table in tables for number in range(table.files)]
+
+        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for table, number in (files[at] for at in batch["id"].to_pylist()):
+                    table.join(self.workspace, number)
+                yield batch
+
+        _run(spark.range(0, len(files), numPartitions=len(files)).mapInArrow(join, "id long"))
+        for table in tables:
+            table.make_mappable(spark)
+
     def spectra(self, spark: SparkSession) -> list[list[int]]:
         """Per order: the total of its counts, and how many are 1, 2, 3, 4, and 5 or more."""
         names = ["width", "total", *(f"n{count}" for count in range(1, 6))]
 
         def spectrum(width: int, number: int) -> dict[str, int]:
-            shard = self.grams[width].shard(number)
-            counts = shard.rows[:, 0].astype(np.int64)[shard.codes]
+            counts = self.grams[width].values(number)[0]
             seen = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
             return dict(zip(names, [width, int(counts.sum()), *seen.tolist()]))
 
@@ -237,7 +259,7 @@ class _Tables:
 
     def route(self, width: int) -> Route:
         """The way of one order's partial sums to their shards."""
-        fields = dict.fromkeys(_word_fields(width), "u8") | dict.fromkeys(_COUNTS, "i8")
+        fields = dict.fromkeys(_word_fields(width), "u8") | dict.fromkeys(self.counts[width], "i8")
         return Route(fields, self.shards)
 
     def _send(self, parts: list[Records], width: int) -> pa.Table:

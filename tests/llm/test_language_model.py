@@ -122,15 +122,17 @@ def test_a_model_of_no_documents_knows_only_the_unknown_word(spark):
     assert model.score(table(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("short_keys", [False, True])
-def test_hash_arrays_return_what_was_stored_from_mapped_files(tmp_path, short_keys):
-    hashes, values = mix(np.arange(40_000, dtype=np.uint64)), np.arange(1, 40_001) ** 3
-    arrays = HashArrays(str(tmp_path), "cubes", 3, 1, short_keys)
+@pytest.mark.parametrize(("key_bytes", "count"), [(8, 400_000), (4, 40_000), (4, 3)])
+def test_hash_arrays_return_what_was_stored(tmp_path, key_bytes, count):
+    hashes, values = mix(np.arange(count, dtype=np.uint64)), np.arange(count) ** 3
+    arrays = HashArrays(str(tmp_path / "table"), "odd cubes", 3, 1, key_bytes, shards_per_file=2)
     for shard in range(3):
         own = (shard_of(hashes, 3) == shard) & (values % 2 == 1)
-        arrays.write(shard, hashes[own], [values[own]])
-    assert (arrays.lookup(hashes)[:, 0] == values * (values % 2)).all()
-    assert not arrays.shard(0).keys.flags.owndata
+        arrays.write(str(tmp_path), shard, hashes[own], [values[own]])
+    for number in range(arrays.files):
+        arrays.join(str(tmp_path), number)
+    assert (arrays.lookup(hashes)[0] == values * (values % 2)).all()
+    assert sorted(arrays.values(2)[0]) == list(values[own])
 
 
 def test_the_query_learns_from_four_fifths_and_scores_all(spark, samples):
