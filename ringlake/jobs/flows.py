@@ -43,7 +43,7 @@ def keep_valid(lake: Lake, feed: Feed, source: RawSource) -> None:
     table, are_events = lake.table(feed.silver), isinstance(feed, EventFeed)
     typed = feed.typed(with_input_file(source(in_steps=not are_events), feed.bronze))
     if are_events:
-        append_first_events(typed, table, feed.first_copies, feed.rule.holds(), feed.arranged)
+        append_first_events(typed, table, feed.first_copies, feed.rule.holds(), ["customer_id"])
     else:
         append_valid(typed, table, feed.rule.holds(), feed.arranged)
 

@@ -1,19 +1,23 @@
 """Laying rows out so that later reads can skip most of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.tables.table import DAY, MONTH
 
 
-def by_day(rows: DataFrame, time: Column | str, *order: str) -> DataFrame:
+def by_day(
+    rows: DataFrame, time: Column | str, *order: str, under: Sequence[str] = ()
+) -> DataFrame:
     """The rows with their `DAY`, gathered by it and sorted within it, ready to be written.
 
     Adaptive execution cuts a large day into files of the advised size, whichever keys fill it,
-    and lets one task write several small days.
+    and lets one task write several small days. `under` names the columns of any outer folders.
     """
     dated = rows.withColumn(DAY, F.to_date(time))
-    return dated.hint("rebalance", DAY).sortWithinPartitions(DAY, *order)
+    return dated.hint("rebalance", DAY).sortWithinPartitions(*under, DAY, *order)
 
 
 def by_month(rows: DataFrame, time: Column | str, *order: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ringlake.functions.json_text import RESCUED, evaluate_once, parse_records,
 from ringlake.functions.traffic import COUNTERS
 from ringlake.functions.values import calendar_date, cents, code, instant
 from ringlake.operators.cdc import DELETE, UPSERT, ChangeLog
-from ringlake.operators.layout import by_day, by_month
+from ringlake.operators.layout import by_month
 from ringlake.operators.privacy import tag_personal
 from ringlake.operators.quality import Rule, one_of, present, unless
 from ringlake.operators.ranking import first_per_key
@@ -46,7 +46,7 @@ class Feed:
     arrival: str = "_ingested_at"
 
     def arranged(self, silver_rows: DataFrame) -> DataFrame:
-        """The rows as silver stores them: in a folder per month, sorted by day and customer."""
+        """Records as silver stores them: in a folder per month, sorted by day and customer."""
         return by_month(silver_rows, self.time, "customer_id")
 
     def cleaned(self, bronze_rows: DataFrame) -> DataFrame:
@@ -83,10 +83,6 @@ class EventFeed(Feed):
     precedence: tuple[str, ...]
     validate_first: bool = False
 
-    def arranged(self, silver_rows: DataFrame) -> DataFrame:
-        """Events are many and seldom late, so each day gets a folder."""
-        return by_day(silver_rows, self.time, "customer_id")
-
     def order(self) -> list[Column]:
         """The sort order in which the first copy comes first."""
         return [F.expr(sql).asc_nulls_last() for sql in self.precedence]

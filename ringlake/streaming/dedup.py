@@ -5,12 +5,13 @@ store other values. Here copies are ranked, and the watermark and the remembered
 side table. It holds the ids of the last two watermark delays of event time, and no more.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringlake.operators.layout import by_day
 from ringlake.streaming.records import Intake
 from ringlake.streaming.runs import WATERMARK_DELAY, catch_up
 from ringlake.tables.location import Location
@@ -29,13 +30,13 @@ def append_first_events(
     table: Table,
     first_copies: Callable[[DataFrame], DataFrame],
     is_acceptable: Column,
-    arrange: Callable[[DataFrame], DataFrame],
+    order: Sequence[str] = (),
 ) -> None:
     """Append the first copy of each new `event_id`, if it is acceptable.
 
     Events at or before the watermark of the earlier runs are dropped. A first copy, accepted or
     not, holds its id until the watermark is one delay past its `event_time`. A batch is read and
-    written once, in the folders by day that `arrange` gives it: the ids to hold are read back from
+    written once, in a folder per day and in `order` within it: the ids to hold are read back from
     the last days just written.
     """
     memory = table.side_table("held_ids")
@@ -50,11 +51,11 @@ def append_first_events(
         intake = Intake(rows, batch, is_acceptable, advanced.alias("next_watermark"))
         in_time = intake.rows.where(F.coalesce(micros > watermark, F.lit(True)))
         held = memory.read(before) if before.number else rows.select(*_IDS).limit(0)
-        kept = arrange(first_copies(in_time).join(held, "event_id", "left_anti"))
-        kept = kept.withColumn(RUN, F.lit(batch.number + 1))
+        kept = first_copies(in_time).join(held, "event_id", "left_anti")
+        kept = kept.withColumns({RUN: F.lit(batch.number + 1), _ACCEPTED: is_acceptable})
+        kept = by_day(kept, F.when(kept[_ACCEPTED], kept["event_time"]), *order, under=[_ACCEPTED])
 
-        verdicts = {_ACCEPTED: is_acceptable, DAY: F.when(is_acceptable, F.col(DAY))}
-        draft = table.write_draft(kept.withColumns(verdicts), [_ACCEPTED])
+        draft = table.write_draft(kept, [_ACCEPTED])
         next_watermark = intake.figures.get("next_watermark")
         expiry = F.timestamp_micros(F.lit(next_watermark).cast("bigint") - _DELAY_MICROS)
         still_held = held.union(_ids_from(draft, expiry)).where(F.col("event_time") > expiry)
@@ -62,7 +63,7 @@ def append_first_events(
         if not base.holds(batch):
             accepted = draft / f"{_ACCEPTED}=true"
             intake.record(table, accepted, before.notes.get("watermark"))
-            table.commit(accepted, base.extended(kept.schema, batch))
+            table.commit(accepted, base.extended(kept.drop(_ACCEPTED).schema, batch))
         # Committed last: until then, a replay of the batch starts from the same memory.
         notes = {"watermark": next_watermark}
         memory.commit(remembered, before.replaced(held.schema, batch, notes))
