@@ -10,11 +10,12 @@ from pkgutil import iter_modules
 from types import ModuleType
 from typing import Any, get_args, get_origin
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ringlake import jobs, models, plans
 from ringlake.jobs.lakehouse import row_counts
 from ringlake.operators.privacy import mask_personal
+from ringlake.session import session_builder
 from ringlake.tables.lake import Lake
 
 Command = Callable[..., DataFrame | Lake]
@@ -65,7 +66,7 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ())
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ringlake").setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName(f"ringlake {command.__name__}").getOrCreate()
+    spark = session_builder().appName(f"ringlake {command.__name__}").getOrCreate()
     result = command(spark, **arguments)
     if isinstance(result, Lake):
         result = row_counts(result, result.stored()).orderBy("layer", "dataset")

@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# A refresh runs dozens of short streams. With these they share generated code instead of each
+# compiling its own. They only take effect when a session starts.
+_START_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 _DEFAULTS = {
     # Split a join partition that one busy key has filled, even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -20,7 +26,7 @@ _STREAM_WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Payloads are mostly read whole, and splitting them into columns doubles the cost of a write.
     "spark.sql.variant.inferShreddingSchema": "false",
-    # Let a task write accepted and refused rows side by side, without sorting them first.
+    # Let a task that writes to only a few folders do so without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
     # This rule would discard what was observed of a batch whose rows are all late or invalid.
     "spark.sql.adaptive.optimizer.excludedRules": (
@@ -40,9 +46,16 @@ _LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     # A job to list a few hundred local folders takes longer than the listing.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Let all cores share the writing of a small batch's many days.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
 }
 
 
+def session_builder() -> SparkSession.Builder:
+    """The builder for an application that runs this library's jobs."""
+    return SparkSession.builder.config(map=_START_SETTINGS)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run in one process on this machine."""
     master = spark.sparkContext.master

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from ringlake.operators.ordered import SLICE_ROWS_SETTING
 from ringlake.scratch import SHARED_FOLDER_SETTING
-from ringlake.session import configure
+from ringlake.session import configure, session_builder
 from ringlake.tables.merge import BUCKET_BYTES_SETTING
 from tests.awkward import awkward_tables
 from tests.rows import write_extracts
@@ -21,7 +21,8 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in which a failed task gets a second attempt, as on a cluster."""
     session = (
-        SparkSession.builder.master("local[*,2]")
+        session_builder()
+        .master("local[*,2]")
         .config("spark.driver.memory", "4g")
         # The tests run many small plans once each, so optimising their code does not pay.
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
