@@ -158,23 +158,41 @@ def _measures(text: Column, lines: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in windows that occur twice. Sorted, such windows are neighbours."""
-    count = F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0))
+    """How many words lie in windows that occur twice.
+
+    Sorting texts is slow. So windows are first sorted as numbers, half a hash and half their
+    start, and only those with a twin among these are compared word for word.
+    """
 
-    def window(word: Column, start: Column) -> Column:
-        following = (F.get(words, start + step) for step in range(1, _REPEAT_WINDOW))
-        return F.struct(F.concat_ws(" ", word, *following).alias("text"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(_REPEAT_WINDOW)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["text"] for step in (-1, 1))
-            return (entry["text"] == before) | (entry["text"] == after)
+    def as_number(_word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def as_text(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def words_covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
         return total(gaps, lambda gap: F.least(gap, F.lit(_REPEAT_WINDOW)))
 
-    windows = F.sort_array(F.transform(F.slice(words, 1, count), window))
-    return let(let(windows, repeated_starts), words_covered)
+    count = F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0))
+    numbers = F.transform(F.slice(words, 1, count), as_number)
+    suspects = _with_a_twin(numbers, lambda number: F.shiftright(number, 32))
+    texts = F.transform(suspects, lambda number: as_text(number.bitwiseAND(2**31 - 1).cast("int")))
+    repeated = _with_a_twin(texts, lambda entry: entry["text"])
+    return let(F.sort_array(repeated["start"]), words_covered)
+
+
+def _with_a_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another has too. The key must lead their sort order."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), twins)
