@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from ringlake import session
 from ringlake.jobs import gold, realtime, silver
 from ringlake.jobs.alerts import allowance_alerts_stream
 from ringlake.jobs.matching import invoice_payment_stream_match
@@ -132,6 +133,18 @@ def test_an_open_window_takes_in_later_runs_and_is_published_once(spark, run, la
     ]
 
 
+def test_open_windows_survive_a_restart_in_a_clusters_state_store(
+    session_with, inbox, lake_dir, monkeypatch
+):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    spark = session_with({})
+    for number, clock in enumerate(["10:04", "10:00", "10:15"]):
+        deliver(inbox, usage_events=[usage(f"U{number}", clock)])
+        windows = gold.usage_5m(spark, inbox, lake_dir)
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert values(windows, "window_start", "event_count") == [(at("10:00"), 2)]
+
+
 def test_a_run_before_the_first_file_leaves_empty_tables(spark, tmp_path, lake_dir):
     (tmp_path / "usage_events.parquet").mkdir()
     assert gold.usage_5m(spark, str(tmp_path), lake_dir).isEmpty()
