@@ -2,6 +2,8 @@
 
 import json
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,13 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if table.num_columns == 1 else rows
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_equals_statement(result: DataFrame, statement: str, folder: str | Path) -> int:
     """Check names, types and the rows with their multiplicity. Returns the number of rows."""
     with connect(folder) as database:

@@ -1,8 +1,6 @@
 """The physical plans have the properties that large inputs depend on."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -19,6 +17,7 @@ from ringlake.plans.products import customer_view
 from ringlake.sources.extracts import read_extract, stream_extract
 from ringlake.streaming.runs import catch_up
 from ringlake.tables.lake import Lake
+from tests.compare import plan_of
 
 REPORTS = [
     function
@@ -28,12 +27,6 @@ REPORTS = [
 ]
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.fixture(scope="module")
 def skew_prone(session_with):
     """A session in which a few kilobytes make an oversized partition."""

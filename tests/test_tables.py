@@ -1,5 +1,6 @@
 """Tables appear whole or not at all, take each batch once, and have one writer at a time."""
 
+import re
 import time
 from pathlib import Path
 
@@ -12,9 +13,9 @@ from ringlake import scratch
 from ringlake.scratch import SHARED_FOLDER_SETTING, materialize
 from ringlake.tables.lease import RunInProgressError, lease
 from ringlake.tables.location import Location
-from ringlake.tables.merge import merge, stored_rows_of
+from ringlake.tables.merge import BUCKET_BYTES_SETTING, merge, stored_rows_of
 from ringlake.tables.table import Batch, ConcurrentWriteError, Table
-from tests.compare import values
+from tests.compare import plan_of, values
 
 
 @pytest.fixture
@@ -94,6 +95,22 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(cramped, table):
     assert values(stored_rows_of(table, "id", cramped.range(9_999, 10_009))) == [9_999, 10_000]
 
 
+def test_a_merge_of_few_keys_does_not_shuffle_the_other_rows(session_with, tmp_path, monkeypatch):
+    spark, plans = session_with({BUCKET_BYTES_SETTING: 3_000}), []
+    table = Table(Location(spark, str(tmp_path / "table")))
+    add_missing(table, spark.range(10_000))
+    add_missing(table, spark.range(10_000))
+
+    def watched(rows, folders):
+        plans.append(plan_of(rows))
+        return Table.write_draft(table, rows, folders)
+
+    monkeypatch.setattr(table, "write_draft", watched)
+    merge(table, "id", spark.range(200), lambda _: spark.range(100))
+    assert len(re.findall(r"^\(\d+\) Exchange", plans[0], re.MULTILINE)) == 1
+    assert values(table.read()) == [*range(100), *range(200, 10_000)]
+
+
 def test_a_table_that_outgrows_its_buckets_gets_more(cramped, table):
     for end in (10, 5_000, 5_001):
         add_missing(table, cramped.range(end))
