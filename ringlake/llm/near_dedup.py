@@ -34,6 +34,8 @@ _BOUND_ROUNDING = 1e-3
 # A short text counts as this large, which bounds the number of texts in a tile.
 _LEAST_TEXT_BYTES = 2048
 _SHINGLES_AT_ONCE = 4096
+# The id and a hash of the text, which tells apart rows that share an id.
+_ROW = ["doc_id", "version"]
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,8 @@ class NearDuplicates:
     `tile_bytes` of text.
 
     A text of fewer words is one shingle, so it is linked to its copies only. Null and blank texts
-    are copies of each other. Rows that share an id are versions of one document, and a link of any
-    counts for all that are no copy of an earlier one. A row without an id takes no part.
+    are copies of each other. Rows that share an id are judged each by its own text, so two classes
+    can have the same least id. A row without an id takes no part.
     """
 
     threshold: float = 0.8
@@ -61,39 +63,48 @@ class NearDuplicates:
 
         That is null for a null id. Other columns are ignored, and no rows give no rows.
         """
-        return self._classes(docs).select("doc_id", "class_id")
+        sketches, rooted = self._components(docs)
+        least = rooted.groupBy("root").agg(F.min("first.doc_id").alias("class_id"))
+        named = skew_join(rooted, least, "root").select("bag", "class_id")
+        class_id = F.when(F.col("doc_id").isNotNull(), F.col("class_id"))
+        return skew_join(sketches, named, "bag").select("doc_id", class_id.alias("class_id"))
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """One row per class, the one with the least id, and all rows without an id.
 
-        All columns are kept. Among rows with that id and text, the other columns decide.
+        All columns are kept. Among rows with that id a hash of the text decides, and then the
+        other columns.
         """
-        key = ["doc_id", "version"]
-        rows = docs.select("doc_id", F.xxhash64(utf8("text")), F.struct("*")).toDF(*key, "row")
-        firsts = rows.join(self._classes(docs).where("doc_id = class_id"), key, "semi")
+        _, rooted = self._components(docs)
+        heads = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+        rows = docs.select("doc_id", F.xxhash64(utf8("text")), F.struct("*")).toDF(*_ROW, "row")
         others = F.to_json(F.col("row").dropFields("text"))
-        unique = first_per_key(firsts, key, [others]).select("row.*")
+        unique = first_per_key(rows.join(heads, _ROW, "semi"), _ROW, [others]).select("row.*")
         return unique.union(docs.where("doc_id IS NULL"))
 
-    def _classes(self, docs: DataFrame) -> DataFrame:
+    def _components(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each row's `doc_id` and `bag`, and each `bag` with its `first` row and its `root`.
+
+        Nodes are the numbers of rows, not their ids, so a shared id links and loads nothing.
+        """
         texts = docs.select(F.col("doc_id").cast("long"), utf8("text")).toDF("doc_id", "text")
+        texts = texts.withColumn("version", F.xxhash64("text"))
         sketched = annotate(texts, "text", self._sketch, "bag binary, buckets array<long>")
-        sketches = materialize(sketched.withColumn("version", F.xxhash64("text")).drop("text"))
-        originals = sketches.groupBy("bag").agg(
-            F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets")
-        )
+        numbered = sketched.drop("text").withColumn("node", F.monotonically_increasing_id())
+        sketches = materialize(numbered)
+        by_bag = sketches.where("doc_id IS NOT NULL").groupBy("bag")
+        node = F.min("node").alias("node")
         with releasing_shuffles(docs.sparkSession):
-            roots = class_roots(self._links(originals.where("node IS NOT NULL"), texts))
+            members = _in_shared_buckets(by_bag.agg(node, F.any_value("buckets").alias("buckets")))
+            wanted = materialize(sketches.select("node", *_ROW).join(members, "node", "semi"))
+            candidates = skew_join(texts, wanted, _ROW, "inner").select("node", "text")
+            roots = class_roots(self._links(members, materialize(candidates.distinct())))
 
-        copies = skew_join(sketches.drop("buckets"), originals.drop("buckets"), "bag")
-        class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node"))
-        rooted = skew_join(copies, roots, "node")
-        return rooted.select("doc_id", "version", class_id.alias("class_id"))
+        bags = by_bag.agg(node, F.min(F.struct(*_ROW)).alias("first")).join(roots, "node", "left")
+        rooted = bags.select("bag", "first", F.coalesce("root", "node").alias("root"))
+        return sketches.select("doc_id", "bag"), rooted
 
-    def _links(self, originals: DataFrame, texts: DataFrame) -> DataFrame:
-        members = _in_shared_buckets(originals)
-        candidates = texts.withColumnRenamed("doc_id", "node").join(members, "node", "semi")
-        candidates = materialize(candidates.distinct())
+    def _links(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
         followers = materialize(self._verified(_followers(members), candidates))
         to_leaders = followers.where("linked").select("node", "leader")
         return to_leaders.union(self._links_between_followers(followers, candidates))
@@ -153,10 +164,8 @@ class NearDuplicates:
             .toDF("shingle", "holders", "node", "share")
         )
         own = holders.where("holders = 1").groupBy("node").agg(F.sum("share").alias("share"))
-        versions = texts.withColumn("versions", F.count("*").over(Window.partitionBy("node")))
         may_link = F.zeroifnull("share") <= 1 - self.threshold + _BOUND_ROUNDING
-        hopeful = versions.join(own, "node", "left").where(may_link | (F.col("versions") > 1))
-        return hopeful.select("node", "text")
+        return texts.join(own, "node", "left").where(may_link).select("node", "text")
 
     def _tiled(self, followers: DataFrame) -> DataFrame:
         """Per leader a grid: unlinked followers along its rows, and all along its columns."""

@@ -91,6 +91,25 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(expected)
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    random = Random(14)
+    text, other, *unrelated = (prose(random, 200) for _ in range(40))
+    copies = [(5, edited(random, text, 1)), (9, edited(random, other, 1))]
+    firsts = [(3, text), (5, other), *((5, own) for own in unrelated)]
+    docs = table(spark, [*copies, *firsts])
+    assert in_order(NearDuplicates().keep_first(docs).collect()) == in_order(firsts)
+    classes = Counter(map(tuple, NearDuplicates().classes(docs).collect()))
+    assert classes == {(3, 3): 1, (5, 3): 1, (5, 5): 39, (9, 5): 1}
+
+
+def test_one_of_many_near_copies_under_one_id_stays(cramped):
+    random = Random(15)
+    text = prose(random, 300)
+    rows = [(7, edited(random, text, 1)) for _ in range(200)]
+    (kept,) = NearDuplicates().keep_first(table(cramped, rows)).collect()
+    assert NearDuplicates().keep_first(table(cramped, rows[::-1]).coalesce(1)).collect() == [kept]
+
+
 def test_no_documents_give_no_rows(spark):
     assert NearDuplicates().classes(table(spark, [])).collect() == []
 
