@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringlake.llm.dealing import Deal
 from ringlake.llm.expressions import spare_name, whole_text
 from ringlake.operators.joins import skew_join
 from ringlake.scratch import materialize
@@ -36,28 +37,28 @@ def assign_shards(docs: DataFrame, max_bytes: int = 32 * 2**20) -> DataFrame:
     """Add to each row its `shard`, with that shard's `depth` in bits and its `shard_bytes` of text.
 
     A shard's number is its prefix behind a leading 1: shard 1 holds everything, and shard `n`
-    splits into `2n` and `2n + 1`. No shard exceeds `max_bytes` unless it cannot be split, as it is
-    one longer text or the repeats of one row. It is then marked `oversized`; nothing is dropped.
+    splits into `2n` and `2n + 1`. No shard exceeds `max_bytes` unless it is one longer text. It is
+    then marked `oversized`; nothing is dropped. Repeats of a row stay together if they fit one
+    shard, and are otherwise spread over all.
 
     A null text has no bytes and a null id is an id like any other. No rows give no shards. Other
     columns travel along, and those with the names of new ones are replaced.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    path = row_hash() + (1 << HASH_BITS)
-    sizes = materialize(docs.select(path, F.octet_length(whole_text())).toDF("path", "bytes"))
-
-    full_path, cell, found, entry = (spare_name() for _ in range(4))
+    deal = Deal.of(docs, row_hash(), F.octet_length(whole_text()), max_bytes)
+    sizes = deal.sizes.select(_path("hash").alias("path"), "bytes")
+    cell, found, entry = (spare_name() for _ in range(3))
 
     def look_up(rows: DataFrame, level: tuple[int, DataFrame]) -> DataFrame:
         depth, directory = level
         entries = directory.select(F.col("cell").alias(cell), F.struct(*_SHARD).alias(entry))
-        joined = skew_join(rows.withColumn(cell, _prefix(F.col(full_path), depth)), entries, cell)
+        joined = skew_join(rows.withColumn(cell, _prefix(_path(deal.key), depth)), entries, cell)
         return joined.withColumn(found, F.coalesce(found, entry)).drop(cell, entry)
 
-    hashed = docs.withColumns({full_path: path, found: F.lit(None)})
-    placed = reduce(look_up, _directories(sizes, max_bytes), hashed)
-    return placed.withColumns({name: F.col(found)[name] for name in _SHARD}).drop(full_path, found)
+    unplaced = deal.rows.withColumn(found, F.lit(None))
+    placed = reduce(look_up, _directories(sizes, max_bytes), unplaced)
+    return placed.withColumns({name: F.col(found)[name] for name in _SHARD}).drop(deal.key, found)
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = 32 * 2**20) -> DataFrame:
@@ -104,5 +105,10 @@ def _settle(sizes: DataFrame, top: int, depth: int, max_bytes: int) -> DataFrame
     )
 
 
+def _path(hashes: str) -> Column:
+    """The bits of a hash behind a leading 1."""
+    return F.col(hashes).bitwiseAND((1 << HASH_BITS) - 1) + (1 << HASH_BITS)
+
+
 def _prefix(path: Column, depth: int) -> Column:
     return F.shiftright(path, HASH_BITS - depth)

@@ -3,6 +3,8 @@
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ringlake.llm import queries
 from ringlake.llm.sharding import HASH_BITS, assign_shards, row_hash, write_shards
@@ -23,6 +25,15 @@ def brute_force(rows: list, limit: int, shard: int = 1, depth: int = 0) -> list[
     ]
 
 
+def hashed(docs: DataFrame, limit: int) -> list:
+    """Id, text and hash of each row, where repeats that exceed the limit are numbered."""
+    copies = Window.partitionBy(row_hash())
+    size, count = F.sum(F.octet_length("text")).over(copies), F.count("*").over(copies)
+    number = F.row_number().over(copies.orderBy("text")).cast("long")
+    own = F.when((size > limit) & (count > 1), F.xxhash64(row_hash(), number))
+    return docs.select("doc_id", "text", F.coalesce(own, row_hash()).alias("hash")).collect()
+
+
 def documents(count: int) -> list[tuple]:
     return numbered(prose(Random(seed), 1 + seed % 90) for seed in range(count))
 
@@ -33,7 +44,7 @@ def test_only_oversized_buckets_split(cramped, limit):
     rows += [(7, f"version {number} " * 20) for number in range(200)]
     rows += [(-2, "again " * 50)] * 40
     docs = with_clashes(table(cramped, rows), "shard", "cell", "path", "bytes")
-    expected = brute_force(docs.select("doc_id", "text", row_hash().alias("hash")).collect(), limit)
+    expected = brute_force(hashed(docs, limit), limit)
     placed = assign_shards(docs, limit)
     assert set(placed.columns) == {*docs.columns, *PLACE}
     assert in_order(placed.select("doc_id", "text", *PLACE).collect()) == in_order(expected)
@@ -66,3 +77,14 @@ def test_the_query_lists_every_sample_document(spark, samples):
     rows = queries.sharding(spark, str(samples / "sf0.001")).collect()
     assert sorted(row.doc_id for row in rows) == list(range(200))
     assert {(row.shard, row.shard_bytes) for row in rows} == {(1, sum(row.n_bytes for row in rows))}
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_copies_of_one_row_are_spread_over_shards_that_fit(cramped, tmp_path, doc_id):
+    rows = [*numbered(["y" * 10] * 200), *[(doc_id, "x" * 40)] * 100]
+    docs = with_clashes(table(cramped, rows), "path", "bytes")
+    written = write_shards(docs, str(tmp_path / "shards"), max_bytes=500).collect()
+    assert in_order((row.doc_id, row.text) for row in written) == in_order(rows)
+    for row in written:
+        held = sum(len(other.text) for other in written if other.shard == row.shard)
+        assert row.shard_bytes == held <= 500
