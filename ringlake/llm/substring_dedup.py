@@ -34,9 +34,10 @@ from ringlake.llm.arrays import (
     runs,
     shard_of,
 )
+from ringlake.llm.dealing import Deal
 from ringlake.llm.parcels import PARCELS, Records, Route, pick
 from ringlake.llm.suffix_array import suffix_arrays
-from ringlake.llm.texts import SPANS, Texts, annotate, parts_for, span_lists, utf8
+from ringlake.llm.texts import SPANS, Texts, annotate, row_bytes, span_lists, utf8
 
 _PIECE_WINDOWS = 27
 _CROWDED_PIECE_WINDOWS = 3
@@ -62,13 +63,15 @@ def remove_repeated_passages(
 
     However common a passage is, a block sends it for one of its documents only. If an anchor
     occurs in many different surroundings, its windows get anchors of nearly their whole length,
-    which spreads them over all shards.
+    which spreads them over all shards. Many repeats of one row are spread over all blocks.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    search = _Search(min_bytes, parts_for(docs, block_bytes))
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text")).toDF("doc_id", "text")
-    blocks = texts.withColumn("address", F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.parts)))
+    deal = Deal.of(texts, F.xxhash64("doc_id", "text"), row_bytes(), block_bytes // 4)
+    search = _Search(min_bytes, deal.parts(block_bytes))
+    address = F.pmod(deal.key, F.lit(search.parts))
+    blocks = deal.rows.select("doc_id", "text", address.alias("address"))
     # The texts are shuffled once and read three times, and Spark's own codec barely shrinks prose.
     blocks = annotate(blocks, "text", _compressed, "text binary")
 

@@ -43,9 +43,14 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def row_bytes() -> Column:
+    """The room that a row takes with its `text`, which is some even if that is empty."""
+    return F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+
+
 def parts_for(docs: DataFrame, part_bytes: int) -> int:
     """How many parts it takes to hold all rows with their `text`, at about `part_bytes` each."""
-    total = docs.select(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
+    total = docs.select(F.sum(row_bytes())).first()[0] or 0
     return max(1, -(-total // part_bytes))
 
 

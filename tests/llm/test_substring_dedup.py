@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ringlake.llm import queries
 from ringlake.llm.substring_dedup import remove_repeated_passages
@@ -78,6 +79,16 @@ def test_a_string_must_be_whole_and_in_one_earlier_document(spark):
     assert removed == [[], [], [], [], [(1, 51)]]
 
 
+def test_many_repeats_of_one_row_fill_no_single_task(spark):
+    random = Random(2)
+    text = prose(random, 60)
+    rows = [*numbered(prose(random, 60) for _ in range(400)), *[(9, text)] * 200, (10, text)]
+    result = remove_repeated_passages(table(spark, rows), block_bytes=16_000)
+    assert collected(result) == brute_force(rows, 50)
+    tasks = result.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(row["count"] for row in tasks.collect()) < 80
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
 
