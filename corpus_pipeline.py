@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from ringlake.llm.decontamination import find_benchmark_overlap
 from ringlake.llm.near_dedup import NearDuplicates
-from ringlake.llm.packing import pack_pieces, pools_for
+from ringlake.llm.packing import pack_documents
 from ringlake.llm.quality import assess_quality
 from ringlake.llm.secret_scan import scan_secrets
 from ringlake.llm.tables import read_table, spread
-from ringlake.llm.tokens import tokenize_into_pieces
 from ringlake.scratch import materialize
 
 
@@ -41,16 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every row with its token ids and its place. A null text is one end token."""
-    return pack_pieces(tokenize_into_pieces(spread(docs)), pools_for(docs)).select(
-        "doc_id",
-        "piece",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "sequence_id",
-        "offset",
-        "ids",
-    )
+    return pack_documents(spread(docs))
 
 
 STAGES = [

@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.llm.texts import parts_for
+from ringlake.llm.dealing import Deal
+from ringlake.llm.texts import row_bytes
+from ringlake.llm.tokens import tokenize_into_pieces
 from ringlake.llm.workers import prepare_workers
 
 _PLACE = ("sequence_id", "offset")
@@ -63,9 +65,32 @@ class BestFit:
             node, is_open = node // 2, is_open or self.has_room[node ^ 1]
 
 
-def pools_for(docs: DataFrame, pool_bytes: int = 64 * 2**20) -> int:
-    """The pools that some documents need. By default each fills thousands of sequences."""
-    return parts_for(docs, pool_bytes)
+def pack_documents(
+    docs: DataFrame,
+    capacity: int = 4096,
+    end_id: int = 1,
+    tokenizer_file: str | None = None,
+    with_ids: bool = True,
+    pool_bytes: int = 64 * 2**20,
+) -> DataFrame:
+    """Tokenize and pack: the pieces of `tokenize_into_pieces`, in their places by `pack_pieces`.
+
+    `ids_crc32` is the checksum of a piece's `ids`, which are shuffled only `with_ids`. A pool takes
+    about `pool_bytes` of text, however many rows share an id or repeat each other; by default it
+    fills thousands of sequences.
+
+    A null text is only its end, a null id stays null, and each repeat gets a place of its own.
+    Other columns are ignored, and no rows give no rows.
+    """
+    texts = docs.select("doc_id", "text")
+    deal = Deal.of(texts, F.xxhash64("doc_id", "text"), row_bytes(), pool_bytes // 4)
+    pieces = tokenize_into_pieces(deal.rows, capacity, end_id, tokenizer_file, ("doc_id", deal.key))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    shown, ids = ["doc_id", "piece", "start", "length", "ids_crc32"], ["ids"] if with_ids else []
+    packed = pack_pieces(
+        pieces.select(deal.key, *shown, *ids), deal.parts(pool_bytes), capacity, (deal.key, "piece")
+    )
+    return packed.select(*shown, *_PLACE, *ids)
 
 
 def pack_pieces(

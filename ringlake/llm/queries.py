@@ -9,13 +9,12 @@ from ringlake.llm.html_extraction import extract_main_text
 from ringlake.llm.language_model import train_language_model
 from ringlake.llm.license_scan import scan_licenses
 from ringlake.llm.near_dedup import NearDuplicates
-from ringlake.llm.packing import pack_pieces, pools_for
+from ringlake.llm.packing import pack_documents
 from ringlake.llm.quality import assess_quality
 from ringlake.llm.secret_scan import KNOWN_FORMS, scan_secrets
 from ringlake.llm.sharding import write_shards
 from ringlake.llm.substring_dedup import remove_repeated_passages
 from ringlake.llm.tables import read_table, spread
-from ringlake.llm.tokens import tokenize_into_pieces
 from ringlake.scratch import scratch_folder
 
 
@@ -110,13 +109,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
-    docs = read_table(spark, data_dir, "documents")
-    pieces = tokenize_into_pieces(spread(docs)).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.drop("ids"), pools_for(docs))
+    return pack_documents(_documents(spark, data_dir), with_ids=False)
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and whether it is the one that stays."""
+    """Each document's class of near duplicates, and whether its id is the one that stays."""
     classes = NearDuplicates().classes(_documents(spark, data_dir))
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 

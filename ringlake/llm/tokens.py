@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+from collections.abc import Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
@@ -27,9 +28,13 @@ _PROBE = " It's\ta  word,\n\n(and 12 more):\r\ndone. "
 
 
 def tokenize_into_pieces(
-    docs: DataFrame, max_tokens: int = 4096, end_id: int = 1, tokenizer_file: str | None = None
+    docs: DataFrame,
+    max_tokens: int = 4096,
+    end_id: int = 1,
+    tokenizer_file: str | None = None,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """One row per piece of each document: `doc_id`, `piece`, `start`, `length` and `ids`.
+    """One row per piece of each document: its `keys`, `piece`, `start`, `length` and `ids`.
 
     A document is the ids of its whole text and then `end_id`. Only one of more than `max_tokens`
     is cut, into pieces of that size and a rest. `ids` holds little-endian 32-bit numbers. The file
@@ -43,9 +48,9 @@ def tokenize_into_pieces(
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
     cut = partial(_cut, definition, max_tokens, end_id)
-    pieces = annotate(docs.select("doc_id", "text"), "text", cut, "pieces array<binary>")
-    return pieces.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
-        "doc_id",
+    pieces = annotate(docs.select(*keys, "text"), "text", cut, "pieces array<binary>")
+    return pieces.select(*keys, F.posexplode("pieces").alias("piece", "ids")).select(
+        *keys,
         "piece",
         (F.col("piece").cast("long") * max_tokens).alias("start"),
         (F.octet_length("ids") / ID_BYTES).cast("long").alias("length"),

@@ -1,7 +1,7 @@
 """Tokens against the tokenizer itself, and packing against a scan of all open sequences."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
 from zlib import crc32
@@ -15,7 +15,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from ringlake.llm import queries
-from ringlake.llm.packing import BestFit, assemble_sequences, pack_pieces, pools_for
+from ringlake.llm.packing import BestFit, assemble_sequences, pack_documents, pack_pieces
 from ringlake.llm.tokens import DEFAULT_TOKENIZER, tokenize_into_pieces
 from tests.llm.corpus import ODD_TEXTS, in_order, numbered, prose, table, with_clashes
 
@@ -102,10 +102,20 @@ def test_sequences_can_be_taken_apart_again(spark):
     assert in_order(recovered) == pieces_of(rows, 100, tokenizer_file())
 
 
+def test_a_shared_id_and_a_repeated_row_fill_no_single_pool(spark):
+    random = Random(10)
+    texts = [prose(random, 20) for _ in range(1_000)]
+    rows = [*numbered(texts[:500]), *((None, text) for text in texts[500:]), *[(3, texts[3])] * 500]
+    docs = with_clashes(table(spark, rows), "pool", "ids_crc32", "hash")
+    packed = pack_documents(docs, capacity=512, pool_bytes=20_000).collect()
+    pieces = in_order((*row[:4], bytes(row.ids)) for row in packed)
+    assert pieces == pieces_of(rows, 512, tokenizer_file())
+    assert max(filled(packed).values()) <= 512
+    assert max(Counter(row.sequence_id >> 32 for row in packed).values()) < 250
+
+
 def test_no_documents_give_no_sequences(spark):
-    docs = table(spark, [])
-    packed = pack_pieces(tokenize_into_pieces(docs), pools_for(docs))
-    assert assemble_sequences(packed).collect() == []
+    assert assemble_sequences(pack_documents(table(spark, []))).collect() == []
 
 
 def test_the_query_packs_the_sample_documents_tightly(spark, samples):
