@@ -25,6 +25,7 @@ from ringlake.llm.components import class_roots
 from ringlake.llm.probminhash import Bags
 from ringlake.llm.shuffles import releasing_shuffles
 from ringlake.llm.texts import annotate, in_batches, utf8
+from ringlake.operators.bloom import likely_matches
 from ringlake.operators.joins import skew_join
 from ringlake.operators.ranking import first_per_key
 from ringlake.scratch import materialize
@@ -97,7 +98,9 @@ class NearDuplicates:
         with releasing_shuffles(docs.sparkSession):
             members = _in_shared_buckets(by_bag.agg(node, F.any_value("buckets").alias("buckets")))
             wanted = materialize(sketches.select("node", *_ROW).join(members, "node", "semi"))
-            candidates = skew_join(texts, wanted, _ROW, "inner").select("node", "text")
+            # Without this, the join moves every text once `wanted` is too large to broadcast.
+            likely = likely_matches(texts, wanted.select(*_ROW))
+            candidates = skew_join(likely, wanted, _ROW, "inner").select("node", "text")
             roots = class_roots(self._links(members, materialize(candidates.distinct())))
 
         bags = by_bag.agg(node, F.min(F.struct(*_ROW)).alias("first")).join(roots, "node", "left")

@@ -1,5 +1,6 @@
 """Signatures against the similarity they estimate, and classes against comparing all pairs."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -14,6 +15,8 @@ from ringlake.llm import queries
 from ringlake.llm.components import class_roots
 from ringlake.llm.near_dedup import NearDuplicates
 from ringlake.llm.probminhash import Bags, signatures, similarity
+from ringlake.scratch import materialize
+from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, edited, in_order, numbered, prose, table, with_clashes
 
 
@@ -40,6 +43,13 @@ def brute_force(rows: list[tuple]) -> dict[int, int]:
     return classes
 
 
+def shuffled_bytes(rows) -> float:
+    """Run the query, and add up the sizes of the shuffles in its final plan."""
+    rows.collect()
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w)", plan_of(rows))
+    return sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit in sizes)
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_signatures_agree_as_often_as_weighted_bags_are_alike(seed):
     random = Random(seed)
@@ -110,6 +120,22 @@ def test_one_of_many_near_copies_under_one_id_stays(cramped):
     assert NearDuplicates().keep_first(table(cramped, rows[::-1]).coalesce(1)).collect() == [kept]
 
 
+def test_texts_that_share_no_bucket_are_not_shuffled(cramped, monkeypatch):
+    shuffles = []
+
+    def measured(rows):
+        shuffles.append(shuffled_bytes(rows))
+        return materialize(rows)
+
+    random = Random(16)
+    texts = [prose(random, 4000) for _ in range(100)]
+    docs = materialize(table(cramped, numbered([*texts, edited(random, texts[7], 5)])))
+    monkeypatch.setattr("ringlake.llm.near_dedup.materialize", measured)
+    classes = dict(NearDuplicates().classes(docs).collect())
+    assert classes == {doc_id: doc_id for doc_id in range(100)} | {100: 7}
+    assert 0 < sum(shuffles) < sum(map(len, texts)) / 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert NearDuplicates().classes(table(spark, [])).collect() == []
 
